@@ -56,17 +56,36 @@ def engagement_rate_of(engaged: Column, views: Column) -> Column:
     )
 
 
-def user_activity(events: DataFrame, size: str = ONE_MINUTE) -> DataFrame:
+def in_windows(
+    events: DataFrame, size: str, slide: str | None = None, watermark: str | None = None
+) -> DataFrame:
+    """Assigns each event to its windows (column ``w``), one row per (event, window).
+
+    With ``watermark`` (the name of a per-event watermark column), a pair
+    counts only if its window ends after that watermark: the late-data rule
+    of the live job, applied per window, so an event can miss one sliding
+    window and still count in the others. A null watermark drops nothing.
+    """
+    w = F.window("row_time", size, slide) if slide else F.window("row_time", size)
+    assigned = events.withColumn("w", w)
+    if watermark is not None:
+        wm = F.col(watermark)
+        assigned = assigned.filter(wm.isNull() | (F.col("w.end") > wm))
+    return assigned
+
+
+def user_activity(
+    events: DataFrame, size: str = ONE_MINUTE, watermark: str | None = None
+) -> DataFrame:
     """Per user and tumbling window: the partial sums behind click rate and dwell time.
 
     Both user features come from this one aggregate, so a job that needs
     both reads and shuffles the events once. Events with a null user are
     left out: they have no key.
     """
-    w = F.window("row_time", size)
     return (
-        events.filter(F.col("user_id").isNotNull())
-        .groupBy(F.col("user_id"), w.alias("w"))
+        in_windows(events.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
+        .groupBy(F.col("user_id"), F.col("w"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("event_type") == CLICK).alias("clicks"),
@@ -128,17 +147,21 @@ def avg_dwell_time_exact(events: DataFrame, size: str = ONE_MINUTE) -> DataFrame
 
 
 def content_activity(
-    events: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE
+    events: DataFrame,
+    size: str = HOP_SIZE,
+    slide: str = HOP_SLIDE,
+    watermark: str | None = None,
 ) -> DataFrame:
     """Per content item and sliding window: engaged events, views and the latest event time.
 
     Spark assigns each event to its size/slide windows with one Expand
     before the partial aggregate, so no event is copied through a join.
     """
-    w = F.window("row_time", size, slide)
     return (
-        events.filter(F.col("content_id").isNotNull())
-        .groupBy(F.col("content_id"), w.alias("w"))
+        in_windows(
+            events.filter(F.col("content_id").isNotNull()), size, slide, watermark=watermark
+        )
+        .groupBy(F.col("content_id"), F.col("w"))
         .agg(
             F.count_if(F.col("event_type").isin(ENGAGED)).alias("engaged"),
             F.count_if(F.col("event_type") == VIEW).alias("views"),
@@ -168,16 +191,17 @@ def engagement_rate(
     )
 
 
-def category_affinity(enriched: DataFrame, size: str = ONE_MINUTE) -> DataFrame:
+def category_affinity(
+    enriched: DataFrame, size: str = ONE_MINUTE, watermark: str | None = None
+) -> DataFrame:
     """Event count per user, category and tumbling window, neither weighted nor normalised.
 
     ``enriched`` carries a non-null ``category`` per event (see
     ``dimension.with_category``).
     """
-    w = F.window("row_time", size)
     return (
-        enriched.filter(F.col("user_id").isNotNull())
-        .groupBy(F.col("user_id"), F.col("category"), w.alias("w"))
+        in_windows(enriched.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
+        .groupBy(F.col("user_id"), F.col("category"), F.col("w"))
         .agg(
             F.count(F.lit(1)).alias("category_affinity_score"),
             F.max("row_time").alias("computed_at"),
