@@ -110,7 +110,9 @@ def category_intervals(changes: DataFrame) -> DataFrame:
 
 def _day_buckets(start: Column, end: Column) -> Column:
     return F.sequence(
-        F.date_trunc("day", start), F.date_trunc("day", end), F.expr("INTERVAL 1 DAY")
+        F.date_trunc("day", start),
+        F.date_trunc("day", F.greatest(start, end)),
+        F.expr("INTERVAL 1 DAY"),
     )
 
 
