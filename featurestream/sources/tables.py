@@ -22,10 +22,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """Streaming read of Parquet files landing under ``path`` (a file or a folder)."""
+    """Streaming read of the Parquet files of table ``name`` landing in ``folder``.
+
+    With ``file_glob`` only matching file names are read (for a folder that
+    holds several tables, ``f"{name}.parquet"``). New files are picked up
+    as they land; the stream's checkpoint remembers which were consumed.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def read_landed_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of the landed table ``name`` of a table folder."""
+    return read_table_stream(
+        spark, tables_dir, name, max_files_per_trigger, file_glob=f"{name}.parquet"
+    )
