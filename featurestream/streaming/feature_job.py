@@ -81,19 +81,32 @@ class FeatureJob:
     def store_dir(self) -> str:
         return self._path("store")
 
-    def _read_state(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        if batch_id < 0:
-            return None
+    def _last_committed_before(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The newest batch before ``batch_id`` that committed state (empty batches do not)."""
         try:
-            return spark.read.parquet(self._path(f"state/{name}", batch_id))
+            row = (
+                spark.read.parquet(self._path("state/commits"))
+                .filter(F.col("batch_id") < batch_id)
+                .agg(F.max("batch_id"))
+                .first()
+            )
         except AnalysisException:
             return None
+        return None if row[0] is None else int(row[0])
+
+    def _read_state(self, spark: SparkSession, name: str, batch_id: int | None) -> DataFrame | None:
+        if batch_id is None:
+            return None
+        return spark.read.parquet(self._path(f"state/{name}", batch_id))
 
     # -- one micro-batch -------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
+        if batch.isEmpty():
+            # No-data batches only move Spark's own watermark; nothing to emit.
+            return
         cfg = self.config
-        prev = batch_id - 1
+        prev = self._last_committed_before(spark, batch_id)
         front_state = self._read_state(spark, "front", prev)
         initial: Column | None = front_state.select("front").scalar() if front_state else None
 
@@ -115,17 +128,21 @@ class FeatureJob:
         open_user = self._read_state(spark, "open_user", prev)
         open_content = self._read_state(spark, "open_content", prev)
         open_affinity = self._read_state(spark, "open_affinity", prev)
-        user = _merge(user if open_user is None else open_user.unionByName(user), USER_KEYS, USER_SUMS)
-        content = _merge(
-            content if open_content is None else open_content.unionByName(content),
-            CONTENT_KEYS,
-            CONTENT_SUMS,
-        )
-        affinity = _merge(
-            affinity if open_affinity is None else open_affinity.unionByName(affinity),
-            AFFINITY_KEYS,
-            AFFINITY_SUMS,
-        )
+        merged = {
+            "user": _merge(
+                user if open_user is None else open_user.unionByName(user), USER_KEYS, USER_SUMS
+            ),
+            "content": _merge(
+                content if open_content is None else open_content.unionByName(content),
+                CONTENT_KEYS,
+                CONTENT_SUMS,
+            ),
+            "affinity": _merge(
+                affinity if open_affinity is None else open_affinity.unionByName(affinity),
+                AFFINITY_KEYS,
+                AFFINITY_SUMS,
+            ),
+        }
 
         batch_top = tagged.agg(F.max("row_time").alias("front"))
         fronts = batch_top if front_state is None else front_state.unionByName(batch_top)
@@ -137,13 +154,17 @@ class FeatureJob:
         ).scalar()
         closes = F.col("window_end") <= cutoff
 
-        for name, frame in (("user", user), ("content", content), ("affinity", affinity)):
-            frame.filter(closes).write.mode("overwrite").parquet(
-                self._path(f"closed_{name}", batch_id)
-            )
-            frame.filter(~closes | cutoff.isNull()).write.mode("overwrite").parquet(
-                self._path(f"state/open_{name}", batch_id)
-            )
+        for name, frame in merged.items():
+            frame = frame.persist()
+            try:
+                frame.filter(closes).write.mode("overwrite").parquet(
+                    self._path(f"closed_{name}", batch_id)
+                )
+                frame.filter(~closes | cutoff.isNull()).write.mode("overwrite").parquet(
+                    self._path(f"state/open_{name}", batch_id)
+                )
+            finally:
+                frame.unpersist()
 
         closed_rows = records.long_rows(
             spark.read.parquet(self._path("closed_user", batch_id)),
@@ -155,9 +176,17 @@ class FeatureJob:
         emitted = spark.read.parquet(self._path("changelog", batch_id)).withColumn(
             "revision", F.lit(store.LIVE_REVISION)
         )
+        # Batch N writes store version N + 1 on top of the previous committed batch's version.
         store.upsert(
-            spark, self.store_dir, emitted, version=batch_id + 1, base_version=batch_id
+            spark,
+            self.store_dir,
+            emitted,
+            version=batch_id + 1,
+            base_version=0 if prev is None else prev + 1,
         )
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
+            "append"
+        ).parquet(self._path("state/commits"))
 
     def _write_late(self, tagged: DataFrame, batch_id: int) -> None:
         """Side output: every (event, window) pair the watermark kept out."""
