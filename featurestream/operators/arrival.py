@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurestream.session import work_root
+from featurestream.session import new_run_dir
 
 DEFAULT_DELAY_SECONDS = 30
 
@@ -69,6 +69,7 @@ def with_front(
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
     slices: int | None = None,
     initial_front: Column | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Adds ``front`` and ``watermark`` to each distinct event, in arrival order.
 
@@ -76,11 +77,13 @@ def with_front(
     invalid event, which then moves nothing). Copies sharing an event_seq
     collapse to one row. ``initial_front`` is the front carried in from
     earlier input (a live job's previous micro-batches). The scanned slices
-    are checkpointed to the session's checkpoint directory, so the two
-    passes over them (slice maxima, then the combine) see the same slices.
+    are written once as a table under ``work_dir`` (default: a new folder
+    under the session's checkpoint directory) and read back, so the two
+    passes over them (slice maxima, then the combine) see the same slices,
+    also after an executor is lost, and the scan runs only once.
     """
     spark = events.sparkSession
-    work_root(spark)
+    work_dir = work_dir or new_run_dir(spark, "arrival-front")
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     other = [c for c in events.columns if c not in ("row_time", "ingest_time")]
     other_fields = [f for f in events.schema.fields if f.name in other]
@@ -98,12 +101,14 @@ def with_front(
             T.StructField("_slice", T.IntegerType(), False),
         ]
     )
-    scanned = (
+    (
         keyed.repartitionByRange(n, "_arrival_us", "event_seq")
         .sortWithinPartitions("_arrival_us", "event_seq")
         .mapInPandas(_running_front, out_schema)
-        .checkpoint(eager=True)
+        .write.mode("overwrite")
+        .parquet(work_dir)
     )
+    scanned = spark.read.schema(out_schema).parquet(work_dir)
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_fronts = (
         scanned.groupBy("_slice")

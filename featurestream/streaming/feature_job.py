@@ -12,7 +12,8 @@ exactly the operators of the batch and replay jobs:
    the event's watermark; dropped pairs go to a side output table;
 4. add the counted partial aggregates to the open windows carried over;
 5. emit every window that the new watermark closes, once, as four-string
-   records in the changelog, and upsert them into the keyed store.
+   records in the changelog; the keyed store is that changelog compacted
+   (latest record per key), with a snapshot every few batches.
 
 Every output of batch ``N`` is written to its own ``batch_id=N`` folder with
 overwrite, and batch ``N`` reads only the state written by batch ``N-1``, so
@@ -56,6 +57,7 @@ class FeatureJobConfig:
     hop_size: str = features.HOP_SIZE
     hop_slide: str = features.HOP_SLIDE
     dedupe_horizon: str = "10 minutes"
+    compact_every: int = 10
 
 
 def _merge(parts: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
@@ -71,6 +73,9 @@ class FeatureJob:
         self.out_dir = out_dir
         self.dim_path = dim_path
         self.config = config
+        self.store = store.CompactedStore(
+            self._path("store"), self._path("changelog"), config.compact_every
+        )
 
     # -- paths ---------------------------------------------------------------
     def _path(self, name: str, batch_id: int | None = None) -> str:
@@ -173,17 +178,7 @@ class FeatureJob:
         )
         changelog = records.to_records(closed_rows)
         changelog.write.mode("overwrite").parquet(self._path("changelog", batch_id))
-        emitted = spark.read.parquet(self._path("changelog", batch_id)).withColumn(
-            "revision", F.lit(store.LIVE_REVISION)
-        )
-        # Batch N writes store version N + 1 on top of the previous committed batch's version.
-        store.upsert(
-            spark,
-            self.store_dir,
-            emitted,
-            version=batch_id + 1,
-            base_version=0 if prev is None else prev + 1,
-        )
+        self.store.after_batch(spark, batch_id)
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
             "append"
         ).parquet(self._path("state/commits"))
@@ -218,7 +213,7 @@ class FeatureJob:
         return self._all(spark, "late")
 
     def store_view(self, spark: SparkSession) -> DataFrame:
-        return store.read_store(spark, self.store_dir)
+        return self.store.view(spark)
 
     def dropped_counts(self, spark: SparkSession) -> DataFrame:
         """Running late-data counters per window family (always both rows).

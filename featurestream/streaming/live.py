@@ -128,3 +128,65 @@ def stream_late_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row_time",
         "watermark",
     )
+
+
+def events_from_messages(decoded_events: DataFrame) -> DataFrame:
+    """Typed events decoded from the event topic, in the landed-event shape the job reads.
+
+    ``msg_id`` identifies the message, so a redelivered message is a copy.
+    """
+    return decoded_events.select(
+        F.col("msg_id").alias("event_seq"),
+        "user_id",
+        "content_id",
+        "event_type",
+        "dwell_time_ms",
+        "event_ts",
+        "ingest_time",
+    )
+
+
+def start_from_topics(
+    spark: SparkSession,
+    servers: str,
+    events_topic: str,
+    metadata_topic: str,
+    fallback: DataFrame,
+    run_dir: str,
+    config: FeatureJobConfig = FeatureJobConfig(),
+):
+    """Starts the live job on the event topic, enriched from a snapshot of the metadata topic.
+
+    The metadata topic is read once, from its start to its current end,
+    before the stream starts. Needs the Spark Kafka connector.
+    """
+    from featurestream.sources import kafka, messages
+
+    prepare(spark)
+    meta_frames = kafka.read_topic(spark, servers, metadata_topic)
+    meta = F.from_json(
+        F.col("msg_value"),
+        "content_id string, category string, creator_id string, publish_timestamp string",
+    )
+    # The topic is keyed by content id, so one content's changes share a
+    # partition and its offsets give their log order.
+    changes = meta_frames.select(
+        F.col("partition_offset").alias("change_offset"), meta.alias("m")
+    ).select("change_offset", "m.content_id", "m.category")
+    dim = dimension.content_dimension(changes, fallback)
+    frames = kafka.read_topic_stream(spark, servers, events_topic)
+    # A message is identified by (partition, offset); topics have under 1024 partitions.
+    frames = frames.withColumn(
+        "msg_id", F.col("partition_offset") * F.lit(1 << 10) + F.col("topic_partition")
+    )
+    stream = events_from_messages(messages.accepted(messages.decode(frames)))
+    return feature_job.start(
+        spark, stream, dim, f"{run_dir}/out", f"{run_dir}/checkpoint", config, available_now=False
+    )
+
+
+def publish_to_topic(changelog: DataFrame, servers: str, topic: str) -> None:
+    """Writes the job's records to the keyed feature topic (compaction keeps the latest per key)."""
+    from featurestream.sources import kafka
+
+    kafka.write_topic(encode_feature_messages(changelog), servers, topic)

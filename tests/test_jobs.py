@@ -13,6 +13,7 @@ from featurestream.operators.arrival import lateness_seconds
 from featurestream.plans import ingest, lateness, monitor, replay, sql, store
 from featurestream.sources.tables import read_table, read_table_stream
 from featurestream.streaming import folds, live
+from featurestream.streaming.feature_job import FeatureJobConfig
 
 from .conftest import assert_same_rows, data_dir, duck, to_pandas
 
@@ -45,11 +46,12 @@ def test_live_job_resumes_and_replayed_batches_change_nothing(spark):
     parts = _split_landed("user_events", scale, 3, ["ingest_time", "event_seq"])
     landing = _landing_with(parts[:1])
     run_dir = tempfile.mkdtemp(prefix="live-")
-    live.run_live_job(spark, tables, events_path=landing, run_dir=run_dir)
+    config = FeatureJobConfig(compact_every=2)
+    live.run_live_job(spark, tables, config, events_path=landing, run_dir=run_dir)
     for p in parts[1:]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
     job = live.run_live_job(
-        spark, tables, events_path=landing, run_dir=run_dir, max_files_per_trigger=1
+        spark, tables, config, events_path=landing, run_dir=run_dir, max_files_per_trigger=1
     )
     cols = ["entity_id", "feature_name", "feature_value", "computed_at", "window_start", "window_end"]
     expected = replay.replayed_changelog(spark, tables).select(*cols)
