@@ -19,10 +19,10 @@ def content_dimension(changes: DataFrame, fallback: DataFrame) -> DataFrame:
 
     ``max_by`` is an ordinary aggregate, so Spark combines it per partition
     before the exchange on content_id: a content id with many changes costs
-    one partial row per input partition. The fallback rows survive a
-    left-anti join on a constant key against at most one row of the snapshot,
-    so they appear only when the snapshot is empty and are never merged key
-    by key. The plan is declarative; nothing is collected to the driver.
+    one partial row per input partition. The fallback rows pass an
+    uncorrelated NOT EXISTS filter on the snapshot, so they appear only when
+    the snapshot is empty and are never merged key by key. The plan is
+    declarative; nothing is collected to the driver.
     """
     usable = changes.filter(F.col("content_id").isNotNull() & (F.col("content_id") != ""))
     latest = usable.groupBy("content_id").agg(
@@ -31,13 +31,7 @@ def content_dimension(changes: DataFrame, fallback: DataFrame) -> DataFrame:
     snapshot = latest.select(
         "content_id", F.coalesce(F.col("category"), F.lit(UNKNOWN)).alias("category")
     )
-    any_row = snapshot.select(F.lit(1).alias("_present")).limit(1)
-    defaults = (
-        fallback.select("content_id", "category")
-        .withColumn("_present", F.lit(1))
-        .join(F.broadcast(any_row), "_present", "left_anti")
-        .drop("_present")
-    )
+    defaults = fallback.select("content_id", "category").where(~snapshot.exists())
     return snapshot.unionByName(defaults)
 
 
@@ -125,19 +119,27 @@ def with_category_as_arrived(
     logged at or before the event's arrival; null when there is none or the
     content id is null. The as-of join is an equi-join on (content_id, day)
     with a range filter: each change interval is listed under the days it
-    covers (open intervals end at the last arrival), so every event meets
+    covers within the span of arrivals, so every event meets
     only the few intervals of its own content and day. Hot content ids are
     left to adaptive skew-join splitting; no content id is sorted in one task.
     """
     intervals = category_intervals(changes)
+    first_arrival = events.select(F.min(time_col)).scalar()
     last_arrival = events.select(F.max(time_col)).scalar()
-    spans = intervals.select(
+    # Days are listed only where arrivals exist, so an interval that spans a
+    # long history costs at most the event span in days.
+    spans = intervals.filter(
+        F.col("valid_to").isNull() | (F.col("valid_to") > first_arrival)
+    ).select(
         F.col("content_id").alias("_c"),
         "valid_from",
         "valid_to",
         F.col("category").alias("_category"),
         F.explode(
-            _day_buckets(F.col("valid_from"), F.coalesce(F.col("valid_to"), last_arrival))
+            _day_buckets(
+                F.greatest(F.col("valid_from"), first_arrival),
+                F.least(F.coalesce(F.col("valid_to"), last_arrival), last_arrival),
+            )
         ).alias("_span_day"),
     )
     keyed = events.withColumn("_day", F.date_trunc("day", F.col(time_col)))

@@ -26,11 +26,13 @@ EVENT_COLUMNS = [
 def distinct_events(landed: DataFrame) -> DataFrame:
     """One row per event: copies that share an event_seq collapse to one.
 
-    Copies are equal in every column, so any one of them stands for the event.
-    The plan is a partial aggregate per input partition followed by one
-    exchange on event_seq, which spreads evenly however skewed the ids are.
+    Rows that share an event_seq are copies of one message, equal in every
+    column, so removing repeated rows keeps exactly one row per event_seq.
+    As a distinct over whole rows it plans as a hash aggregate (partial per
+    input partition, one exchange, final), with no sort of the event log;
+    the hash of the whole row spreads evenly however skewed the ids are.
     """
-    return landed.dropDuplicates(["event_seq"])
+    return landed.distinct()
 
 
 def with_row_time(events: DataFrame) -> DataFrame:
