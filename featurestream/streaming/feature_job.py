@@ -104,6 +104,21 @@ class FeatureJob:
             return None
         return spark.read.parquet(self._path(f"state/{name}", batch_id))
 
+    def _windows(
+        self, spark: SparkSession, family: str, batch_id: int | None, open_: bool
+    ) -> DataFrame | None:
+        """A batch's merged windows of one family, open (carried over) or closed (emitted)."""
+        if batch_id is None:
+            return None
+        path = self._path(f"windows_{family}", batch_id)
+        try:
+            frame = spark.read.parquet(path)
+        except AnalysisException:
+            return None
+        if "is_open" not in frame.columns:
+            return None
+        return frame.filter(F.col("is_open") == F.lit(open_)).drop("is_open")
+
     # -- one micro-batch -------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
@@ -130,9 +145,9 @@ class FeatureJob:
         )
         affinity = features.category_affinity(enriched, cfg.user_window, watermark="watermark")
 
-        open_user = self._read_state(spark, "open_user", prev)
-        open_content = self._read_state(spark, "open_content", prev)
-        open_affinity = self._read_state(spark, "open_affinity", prev)
+        open_user = self._windows(spark, "user", prev, open_=True)
+        open_content = self._windows(spark, "content", prev, open_=True)
+        open_affinity = self._windows(spark, "affinity", prev, open_=True)
         merged = {
             "user": _merge(
                 user if open_user is None else open_user.unionByName(user), USER_KEYS, USER_SUMS
@@ -159,22 +174,16 @@ class FeatureJob:
         ).scalar()
         closes = F.col("window_end") <= cutoff
 
+        # One write per family: closed windows are emitted, open ones carried over.
         for name, frame in merged.items():
-            frame = frame.persist()
-            try:
-                frame.filter(closes).write.mode("overwrite").parquet(
-                    self._path(f"closed_{name}", batch_id)
-                )
-                frame.filter(~closes | cutoff.isNull()).write.mode("overwrite").parquet(
-                    self._path(f"state/open_{name}", batch_id)
-                )
-            finally:
-                frame.unpersist()
+            frame.withColumn("is_open", F.coalesce(~closes, F.lit(True))).write.mode(
+                "overwrite"
+            ).partitionBy("is_open").parquet(self._path(f"windows_{name}", batch_id))
 
         closed_rows = records.long_rows(
-            spark.read.parquet(self._path("closed_user", batch_id)),
-            spark.read.parquet(self._path("closed_content", batch_id)),
-            spark.read.parquet(self._path("closed_affinity", batch_id)),
+            self._windows(spark, "user", batch_id, open_=False),
+            self._windows(spark, "content", batch_id, open_=False),
+            self._windows(spark, "affinity", batch_id, open_=False),
         )
         changelog = records.to_records(closed_rows)
         changelog.write.mode("overwrite").parquet(self._path("changelog", batch_id))
@@ -207,7 +216,9 @@ class FeatureJob:
         return self._all(spark, "changelog")
 
     def closed(self, spark: SparkSession, family: str) -> DataFrame:
-        return self._all(spark, f"closed_{family}")
+        """All windows of a family emitted so far."""
+        frame = spark.read.parquet(self._path(f"windows_{family}"))
+        return frame.filter(~F.col("is_open")).drop("is_open", "batch_id")
 
     def late_pairs(self, spark: SparkSession) -> DataFrame:
         return self._all(spark, "late")
