@@ -23,10 +23,11 @@ def parse_event_time(text: Column) -> Column:
 
     The shape check runs first so that lenient parsing can never accept a
     fraction or an offset; the parse then rejects impossible calendar times.
+    Past the shape check the first 19 characters are the time without its 'Z'.
     """
     return F.when(
         text.rlike(EVENT_TIME_SHAPE),
-        F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit(EVENT_TIME_FORMAT)),
+        F.try_to_timestamp(F.substring(text, 1, 19), F.lit(EVENT_TIME_FORMAT)),
     )
 
 
