@@ -121,6 +121,15 @@ class FeatureJob:
 
     # -- one micro-batch -------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds several actions; persisting it keeps the
+        # streaming deduplication from running again for each of them.
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
         if batch.isEmpty():
             # No-data batches only move Spark's own watermark; nothing to emit.

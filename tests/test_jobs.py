@@ -143,3 +143,20 @@ def test_lateness_quantiles_rank_error(spark):
         target = p * n
         assert lo - 0.001 * n <= target <= hi + 0.001 * n, (p, got)
     assert q.max_lateness == values[-1]
+
+
+def test_corrections_win_on_their_window_and_rerun_adds_nothing(spark):
+    from featurestream.operators import records
+
+    tables = data_dir("sf0.001")
+    store_dir = tempfile.mkdtemp(prefix="store-")
+    live_records = replay.replayed_changelog(spark, tables).withColumn("revision", F.lit(1))
+    store.upsert(spark, store_dir, live_records)
+    version = replay.apply_corrections(spark, tables, store_dir)
+    assert replay.apply_corrections(spark, tables, store_dir) == version
+    fixes = replay.late_event_correction(spark, tables)
+    current = store.read_store(spark, store_dir)
+    on_window = current.join(fixes.select("entity_id", "window_start"), ["entity_id", "window_start"])
+    assert on_window.filter(F.col("revision") != 2).count() == 0
+    assert current.count() == current.select("entity_id").distinct().count()
+    assert set(current.columns) >= set(records.RECORD_COLUMNS)
