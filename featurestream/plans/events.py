@@ -81,3 +81,22 @@ def encode_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishable messages for every valid event, keyed by user id."""
     prepare(spark)
     return encode_events(events.valid_events(read_table(spark, tables_dir, "user_events")))
+
+
+def encode_content_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata changes as keyed JSON messages for the content topic, keyed by content id.
+
+    Every field of the change is written, nulls kept; change_offset says
+    which message this is. Changes without a content id have no key.
+    """
+    prepare(spark)
+    changes = read_table(spark, tables_dir, "content_changes")
+    value = json_object(
+        F.col("content_id"),
+        F.col("category"),
+        F.col("creator_id"),
+        F.col("publish_ts").alias("publish_timestamp"),
+    )
+    return changes.select(
+        "change_offset", F.col("content_id").alias("msg_key"), value.alias("msg_value")
+    )

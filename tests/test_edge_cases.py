@@ -227,3 +227,20 @@ def test_encoded_messages_round_trip(spark):
     assert out[1].msg_key == "u1"
     two = json.loads(out[2].msg_value)
     assert two["user_id"] is None and "dwell_time_ms" in two and out[2].msg_key is None
+
+
+def test_content_messages_keep_nulls(spark):
+    import os
+
+    from featurestream.plans.events import encode_content_messages
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = encode_content_messages(spark, tables).collect()
+    changes = {r.change_offset: r for r in spark.read.parquet(os.path.join(tables, "content_changes.parquet")).collect()}
+    assert len(out) == len(changes)
+    for r in out:
+        body = json.loads(r.msg_value)
+        src = changes[r.change_offset]
+        assert set(body) == {"content_id", "category", "creator_id", "publish_timestamp"}
+        assert body["category"] == src.category and body["content_id"] == src.content_id
+        assert r.msg_key == src.content_id

@@ -30,3 +30,17 @@ def test_stream_matches_reference_sql(spark, name):
     actual = to_pandas(JOBS[name](spark, data_dir("sf0.001")))
     expected = duck("sf0.001").execute(sql.load(name)).df()
     assert_same_rows(actual, expected, numeric_text={"feature_value"})
+
+
+def test_native_watermark_stream_equals_batch_on_closed_windows(spark):
+    from pyspark.sql import functions as F
+
+    from featurestream.plans import features
+    from featurestream.streaming import native
+
+    tables = data_dir("odd")
+    out = native.run_native_job(spark, tables)
+    valid = features.valid_events_of(spark, tables)
+    cutoff = valid.select(F.max("row_time") - F.expr("INTERVAL 30 SECONDS")).first()[0]
+    batch = features.feature_records(spark, tables).filter(F.col("window_end") <= F.lit(cutoff))
+    assert_same_rows(to_pandas(out.select(*batch.columns)), to_pandas(batch), numeric_text={"feature_value"})
