@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from featurestream.functions.times import whole_seconds_between
 from featurestream.operators import monitor
 from featurestream.session import new_run_dir, prepare
 from featurestream.sources.tables import read_table
@@ -144,9 +145,9 @@ def refresh(
         latest.write.mode("overwrite").parquet(f"{base}/latest")
         offsets.write.mode("overwrite").parquet(f"{base}/offsets")
         counters.write.mode("overwrite").parquet(f"{base}/counters")
-        spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(
-            f"{state_dir}/commits"
-        )
+        spark.range(1).select(F.lit(nxt).cast("int").alias("version")).write.mode(
+            "append"
+        ).parquet(f"{state_dir}/commits")
         return nxt
     finally:
         fresh.unpersist()
@@ -161,7 +162,7 @@ def state_health(spark: SparkSession, state_dir: str, as_of: str | datetime = DE
     base = f"{state_dir}/v={_current_version(spark, state_dir)}"
     counters = spark.read.parquet(f"{base}/counters")
     keys = spark.read.parquet(f"{base}/latest").select(F.count(F.lit(1))).scalar()
-    lag = monitor.whole_seconds_between(_as_of(as_of), F.col("last_update"))
+    lag = whole_seconds_between(_as_of(as_of), F.col("last_update"))
     return counters.select(
         "total_messages",
         keys.alias("tracked_keys"),

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from featurestream.functions import keys
 from featurestream.operators import arrival, dimension, events, features, records
 from featurestream.plans import store
 from featurestream.session import prepare
@@ -338,5 +337,3 @@ def engagement_of(closed_content: DataFrame) -> DataFrame:
         "computed_at",
     )
 
-
-FEATURE_NAMES = keys.TRACKED_FEATURES

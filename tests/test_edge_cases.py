@@ -244,3 +244,15 @@ def test_content_messages_keep_nulls(spark):
         assert set(body) == {"content_id", "category", "creator_id", "publish_timestamp"}
         assert body["category"] == src.category and body["content_id"] == src.content_id
         assert r.msg_key == src.content_id
+
+
+def test_command_line_runner_writes_a_job_result(spark, tmp_path):
+    import os
+
+    from featurestream.__main__ import main
+    from featurestream.plans import features as feature_jobs
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "click_rate")
+    assert main(["click_rate", tables, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == feature_jobs.click_rate(spark, tables).count()
