@@ -23,15 +23,19 @@ EVENT_COLUMNS = [
 ]
 
 
-def distinct_events(landed: DataFrame) -> DataFrame:
+def distinct_events(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per event: copies that share an event_seq collapse to one.
 
     Rows that share an event_seq are copies of one message, equal in every
-    column, so removing repeated rows keeps exactly one row per event_seq.
-    As a distinct over whole rows it plans as a hash aggregate (partial per
-    input partition, one exchange, final), with no sort of the event log;
-    the hash of the whole row spreads evenly however skewed the ids are.
+    column and so in any subset of columns: projecting ``event_seq`` and the
+    ``columns`` a job needs, then removing repeated rows, keeps exactly one
+    row per event_seq. The scan reads only those columns, and the distinct
+    plans as a hash aggregate (partial per input partition, one exchange,
+    final) with no sort of the event log; the hash of the row spreads evenly
+    however skewed the ids are.
     """
+    if columns is not None:
+        landed = landed.select("event_seq", *[c for c in columns if c != "event_seq"])
     return landed.distinct()
 
 
@@ -40,15 +44,23 @@ def with_row_time(events: DataFrame) -> DataFrame:
     return events.withColumn("row_time", parse_event_time(F.col("event_ts")))
 
 
-def valid_events(landed: DataFrame) -> DataFrame:
-    """Typed, distinct events with a readable event time: the input of every feature job."""
-    parsed = with_row_time(distinct_events(landed))
-    return parsed.filter(F.col("row_time").isNotNull()).select(*EVENT_COLUMNS)
+def valid_events(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed, distinct events with a readable event time: the input of every feature job.
+
+    ``columns`` names the landed columns a job needs besides ``event_seq``
+    and the event time (default: all of them).
+    """
+    if columns is None:
+        parsed = with_row_time(distinct_events(landed))
+        return parsed.filter(F.col("row_time").isNotNull()).select(*EVENT_COLUMNS)
+    wanted = [c for c in columns if c not in ("event_seq", "event_ts")]
+    parsed = with_row_time(distinct_events(landed, wanted + ["event_ts"]))
+    return parsed.filter(F.col("row_time").isNotNull()).select("event_seq", *wanted, "row_time")
 
 
 def invalid_events(landed: DataFrame) -> DataFrame:
     """Quarantine: distinct events whose event time cannot be read, with a reason."""
-    parsed = with_row_time(distinct_events(landed))
+    parsed = with_row_time(distinct_events(landed, ["event_ts"]))
     return parsed.filter(F.col("row_time").isNull()).select(
         "event_seq",
         "event_ts",

@@ -80,17 +80,24 @@ def user_activity(
     """Per user and tumbling window: the partial sums behind click rate and dwell time.
 
     Both user features come from this one aggregate, so a job that needs
-    both reads and shuffles the events once. Events with a null user are
-    left out: they have no key.
+    both reads and shuffles the events once; a job that needs one of them
+    may leave out the other's column (``event_type`` or ``dwell_time_ms``)
+    and its partial is then null. Events with a null user are left out:
+    they have no key.
     """
+    has_type = "event_type" in events.columns
+    has_dwell = "dwell_time_ms" in events.columns
+    none = F.lit(None).cast("bigint")
     return (
         in_windows(events.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
         .groupBy(F.col("user_id"), F.col("w"))
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-            F.sum(F.col("dwell_time_ms").cast("bigint")).alias("dwell_sum"),
-            F.count("dwell_time_ms").alias("dwell_count"),
+            (F.count_if(F.col("event_type") == CLICK) if has_type else none).alias("clicks"),
+            (F.sum(F.col("dwell_time_ms").cast("bigint")) if has_dwell else none).alias(
+                "dwell_sum"
+            ),
+            (F.count("dwell_time_ms") if has_dwell else none).alias("dwell_count"),
             F.max("row_time").alias("computed_at"),
         )
         .select(

@@ -27,11 +27,22 @@ HOP_SIZE_SECONDS = 900
 
 
 def tagged_events(
-    spark: SparkSession, tables_dir: str, delay_seconds: int = arrival.DEFAULT_DELAY_SECONDS
+    spark: SparkSession,
+    tables_dir: str,
+    delay_seconds: int = arrival.DEFAULT_DELAY_SECONDS,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Distinct events (valid or not) with ``row_time``, ``front`` and ``watermark``."""
+    """Distinct events (valid or not) with ``row_time``, ``front`` and ``watermark``.
+
+    ``columns`` names the landed columns to carry besides ``event_seq``,
+    ``ingest_time`` and the event time (default: all), so the scan and the
+    arrival-order pass read only what a report uses.
+    """
     prepare(spark)
     landed = read_table(spark, tables_dir, "user_events")
+    if columns is not None:
+        keep = ["event_seq", "ingest_time", "event_ts"]
+        landed = landed.select(*keep, *[c for c in columns if c not in keep])
     return arrival.with_front(events.with_row_time(landed), delay_seconds)
 
 
@@ -56,7 +67,7 @@ def _behind(t: Column, watermark: Column) -> Column:
 
 def lateness_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events bucketed by lateness behind the front: 0-30 s, 31-90 s, over 90 s."""
-    tagged = tagged_events(spark, tables_dir).filter(F.col("row_time").isNotNull())
+    tagged = tagged_events(spark, tables_dir, columns=[]).filter(F.col("row_time").isNotNull())
     t, wm = F.col("row_time"), F.col("watermark")
     late = arrival.lateness_seconds(t, F.col("front"))
     first_hop_end, _ = _hop_ends(t)
@@ -96,7 +107,7 @@ def lateness_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_rate_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late events lost by one-minute, one-hour and 15/5-minute sliding windows."""
-    tagged = tagged_events(spark, tables_dir).filter(F.col("row_time").isNotNull())
+    tagged = tagged_events(spark, tables_dir, columns=[]).filter(F.col("row_time").isNotNull())
     t, wm = F.col("row_time"), F.col("watermark")
     first_hop_end, last_hop_end = _hop_ends(t)
     one_row = tagged.agg(
@@ -130,7 +141,7 @@ def drop_rate_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drops_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: valid events and those kept out of their one-minute window."""
-    tagged = tagged_events(spark, tables_dir).filter(
+    tagged = tagged_events(spark, tables_dir, columns=["user_id"]).filter(
         F.col("row_time").isNotNull() & F.col("user_id").isNotNull()
     )
     per_user = tagged.groupBy("user_id").agg(
@@ -148,7 +159,7 @@ def event_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: distinct events, valid ones, late ones, late percentage, duplicate rows."""
     prepare(spark)
     landed = read_table(spark, tables_dir, "user_events")
-    tagged = arrival.with_front(events.with_row_time(landed))
+    tagged = tagged_events(spark, tables_dir, columns=[])
     rows = landed.select(F.count(F.lit(1))).scalar()
     profile = tagged.agg(
         F.count(F.lit(1)).alias("events"),
@@ -174,7 +185,7 @@ def watermark_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     time) over the minute's arrivals, so no running aggregate across
     minutes is needed.
     """
-    tagged = tagged_events(spark, tables_dir)
+    tagged = tagged_events(spark, tables_dir, columns=[])
     seen = F.greatest(F.col("front"), F.col("row_time"))
     per_minute = tagged.groupBy(F.date_trunc("minute", "ingest_time").alias("arrival_minute")).agg(
         F.count(F.lit(1)).alias("arrived"),
@@ -204,7 +215,7 @@ def lateness_quantiles(
     ``percentile_approx`` keeps a bounded sketch per partition and merges
     them; with accuracy A the rank error is at most N / A.
     """
-    tagged = tagged_events(spark, tables_dir).filter(F.col("row_time").isNotNull())
+    tagged = tagged_events(spark, tables_dir, columns=[]).filter(F.col("row_time").isNotNull())
     late = arrival.lateness_seconds(F.col("row_time"), F.col("front"))
     q = tagged.agg(
         F.percentile_approx(late, [0.5, 0.9, 0.99, 0.999], accuracy).alias("q"),
@@ -224,7 +235,7 @@ def watermark_lag(
 ) -> DataFrame:
     """How far event-time progress (max event time minus the delay) trails ``as_of``."""
     prepare(spark)
-    valid = events.valid_events(read_table(spark, tables_dir, "user_events"))
+    valid = events.valid_events(read_table(spark, tables_dir, "user_events"), [])
     top = valid.agg(F.max("row_time").alias("max_row_time"))
     wm = F.timestamp_micros(
         F.unix_micros("max_row_time") - F.lit(arrival.DEFAULT_DELAY_SECONDS * 1_000_000)

@@ -1,10 +1,10 @@
 """Monitoring jobs over the feature changelog.
 
 The read-only reports take ``(spark, tables_dir)`` and an ``as_of`` time.
-``refresh`` is the incremental monitor: it folds only the messages after
-the offsets it folded last time into a stored latest view and counters,
-and every refresh writes a new state version, so a failed refresh leaves
-the previous state intact.
+``refresh`` is the incremental monitor: it reads only the messages after
+the offsets it folded last time, appends them to a compacted latest view
+and writes new small versions of its offsets and counters; a refresh is
+committed last, so a failed one leaves the previous state intact.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from featurestream.functions.times import whole_seconds_between
 from featurestream.operators import monitor
+from featurestream.plans.compaction import CompactedLog
 from featurestream.session import new_run_dir, prepare
 from featurestream.sources.tables import read_table
 
@@ -84,47 +84,42 @@ def approx_keys_per_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Incremental refresh
 
 
-def _current_version(spark: SparkSession, state_dir: str) -> int:
-    try:
-        row = spark.read.parquet(f"{state_dir}/commits").agg(F.max("version")).first()
-    except AnalysisException:
-        return 0
-    return int(row[0] or 0)
+def monitor_state(state_dir: str, compact_every: int = 10) -> CompactedLog:
+    """The monitor's latest view: decoded messages compacted to the latest per key."""
+    return CompactedLog(f"{state_dir}/latest", monitor.latest_per_key, compact_every)
 
 
 def refresh(
     spark: SparkSession,
     log: DataFrame,
     state_dir: str,
+    compact_every: int = 10,
 ) -> int:
     """Folds new changelog messages into the monitor state under ``state_dir``.
 
     Only messages with an offset above the greatest offset already folded
-    for their topic partition are read. The state is the latest record per
-    key, the folded offsets per partition and the counters (messages,
-    last write). Returns the new state version.
+    for their topic partition are read, and only they are written: the new
+    messages are appended to the compacted latest view, and the folded
+    offsets per partition and the counters (messages, last write) get a new
+    small version. Returns the refresh number.
     """
     prepare(spark)
-    version = _current_version(spark, state_dir)
-    if version:
-        base = f"{state_dir}/v={version}"
-        old_latest = spark.read.parquet(f"{base}/latest")
-        old_offsets = spark.read.parquet(f"{base}/offsets")
-        old_counters = spark.read.parquet(f"{base}/counters")
-        folded = old_offsets.select(
-            "topic_partition", F.col("max_offset").alias("_folded")
-        )
+    view = monitor_state(state_dir, compact_every)
+    last = view.last_committed(spark)
+    n = 0 if last is None else last + 1
+    old_offsets = old_counters = None
+    fresh = log
+    if last is not None:
+        old_offsets = spark.read.parquet(f"{state_dir}/offsets/batch_id={last}")
+        old_counters = spark.read.parquet(f"{state_dir}/counters/batch_id={last}")
+        folded = old_offsets.select("topic_partition", F.col("max_offset").alias("_folded"))
         fresh = log.join(F.broadcast(folded), "topic_partition", "left").filter(
             F.col("_folded").isNull() | (F.col("log_offset") > F.col("_folded"))
         ).drop("_folded")
-    else:
-        fresh = log
-        old_latest = old_offsets = old_counters = None
     fresh = fresh.persist()
     try:
         decoded = monitor.decode_messages(fresh)
-        candidates = decoded if old_latest is None else old_latest.unionByName(decoded)
-        latest = monitor.latest_per_key(candidates)
+        view.append(decoded, n)
         offsets = fresh.groupBy("topic_partition").agg(F.max("log_offset").alias("max_offset"))
         if old_offsets is not None:
             offsets = (
@@ -140,28 +135,25 @@ def refresh(
                 F.sum("total_messages").alias("total_messages"),
                 F.max("last_update").alias("last_update"),
             )
-        nxt = version + 1
-        base = f"{state_dir}/v={nxt}"
-        latest.write.mode("overwrite").parquet(f"{base}/latest")
-        offsets.write.mode("overwrite").parquet(f"{base}/offsets")
-        counters.write.mode("overwrite").parquet(f"{base}/counters")
-        spark.range(1).select(F.lit(nxt).cast("int").alias("version")).write.mode(
-            "append"
-        ).parquet(f"{state_dir}/commits")
-        return nxt
+        offsets.write.mode("overwrite").parquet(f"{state_dir}/offsets/batch_id={n}")
+        counters.write.mode("overwrite").parquet(f"{state_dir}/counters/batch_id={n}")
+        view.commit(spark, n)
+        return n
     finally:
         fresh.unpersist()
 
 
 def state_latest(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/v={_current_version(spark, state_dir)}/latest")
+    """The folded latest record per key."""
+    return monitor_state(state_dir).view(spark)
 
 
 def state_health(spark: SparkSession, state_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """store_health from the folded state: no pass over the whole changelog."""
-    base = f"{state_dir}/v={_current_version(spark, state_dir)}"
-    counters = spark.read.parquet(f"{base}/counters")
-    keys = spark.read.parquet(f"{base}/latest").select(F.count(F.lit(1))).scalar()
+    view = monitor_state(state_dir)
+    last = view.last_committed(spark)
+    counters = spark.read.parquet(f"{state_dir}/counters/batch_id={last}")
+    keys = view.view(spark).select(F.count(F.lit(1))).scalar()
     lag = whole_seconds_between(_as_of(as_of), F.col("last_update"))
     return counters.select(
         "total_messages",

@@ -72,7 +72,7 @@ class FeatureJob:
         self.out_dir = out_dir
         self.dim_path = dim_path
         self.config = config
-        self.store = store.CompactedStore(
+        self.store = store.live_store(
             self._path("store"), self._path("changelog"), config.compact_every
         )
 
@@ -195,7 +195,7 @@ class FeatureJob:
         )
         changelog = records.to_records(closed_rows)
         changelog.write.mode("overwrite").parquet(self._path("changelog", batch_id))
-        self.store.after_batch(spark, batch_id)
+        self.store.commit(spark, batch_id)
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
             "append"
         ).parquet(self._path("state/commits"))

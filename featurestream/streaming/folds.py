@@ -2,10 +2,10 @@
 
 Each job is a Structured Streaming query with a ``foreachBatch`` step that
 writes batch ``N``'s output to its own ``batch_id=N`` folder (overwrite, so a
-retried batch rewrites the same files). Folds that keep state derive
-state ``N`` only from state ``N-1`` and the batch, and commit ``N`` by
-appending it to a small commit table once written; readers use the newest
-committed state. A restart resumes from the query checkpoint.
+retried batch rewrites the same files). Folds that keep a latest value per
+key append each batch to a compacted log (``plans.compaction``), so a batch
+costs its own size; readers see the latest value per key at any time. A
+restart resumes from the query checkpoint.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from featurestream.operators import dimension, monitor
+from featurestream.plans.compaction import CompactedLog
 from featurestream.session import new_run_dir, prepare
 from featurestream.sources import messages
 from featurestream.sources.tables import read_landed_stream, read_table
@@ -34,43 +34,6 @@ def _run(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint:
         raise RuntimeError(str(query.exception()))
 
 
-class StateFold:
-    """A keyed state folded batch by batch: state N = fold(state N-1, batch N)."""
-
-    def __init__(self, out_dir: str, fold: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        self.out_dir = out_dir
-        self.fold = fold
-
-    def _state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if batch_id < 0:
-            return None
-        try:
-            return spark.read.parquet(f"{self.out_dir}/state/batch_id={batch_id}")
-        except AnalysisException:
-            return None
-
-    def committed(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.parquet(f"{self.out_dir}/commits").agg(F.max("batch_id")).first()
-        except AnalysisException:
-            return None
-        return None if row[0] is None else int(row[0])
-
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        last = self.committed(spark)
-        return None if last is None else self._state(spark, last)
-
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        spark = prepare(batch.sparkSession)
-        prev = self._state(spark, batch_id - 1)
-        self.fold(prev, batch).write.mode("overwrite").parquet(
-            f"{self.out_dir}/state/batch_id={batch_id}"
-        )
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{self.out_dir}/commits"
-        )
-
-
 # ----------------------------------------------------------------------------
 # Ingest
 
@@ -115,52 +78,80 @@ def stream_ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Content dimension
 
 
-def fold_changes(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
+def latest_change(changes: DataFrame) -> DataFrame:
     """Latest change per content id (greatest offset), category kept as logged."""
-    usable = batch.filter(F.col("content_id").isNotNull() & (F.col("content_id") != "")).select(
-        "content_id", "category", "change_offset"
+    return changes.groupBy("content_id").agg(
+        F.max_by(F.col("category"), F.col("change_offset")).alias("category"),
+        F.max("change_offset").alias("change_offset"),
     )
-    both = usable if prev is None else prev.unionByName(usable)
-    return both.groupBy("content_id").agg(
-        F.max_by(F.struct("category", "change_offset"), F.col("change_offset")).alias("s")
-    ).select("content_id", F.col("s.category").alias("category"), F.col("s.change_offset").alias("change_offset"))
 
 
-def dimension_view(state: DataFrame | None, fallback: DataFrame) -> DataFrame:
-    """The dimension from the folded state: 'Unknown' for a null category, fallback if empty."""
-    if state is None:
+def dimension_step(view: CompactedLog) -> Callable[[DataFrame, int], None]:
+    """Per batch: append the usable changes to the compacted dimension log."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = prepare(batch.sparkSession)
+        usable = batch.filter(
+            F.col("content_id").isNotNull() & (F.col("content_id") != "")
+        ).select("content_id", "category", "change_offset")
+        view.append(usable, batch_id)
+        view.commit(spark, batch_id)
+
+    return step
+
+
+def dimension_view(latest: DataFrame | None, fallback: DataFrame) -> DataFrame:
+    """The dimension from the folded changes: 'Unknown' for a null category, fallback if empty."""
+    if latest is None:
         return fallback.select("content_id", "category")
-    latest = state.select("content_id", "category", F.lit(0).alias("change_offset"))
     return dimension.content_dimension(latest, fallback)
 
 
 def stream_content_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The content dimension kept current from the metadata log read as a stream."""
+    """The content dimension kept current from the metadata log read as a stream.
+
+    Each micro-batch appends its usable changes; the dimension is the
+    latest change per content id over the newest snapshot and the batches
+    after it, and the fallback only while no usable change has arrived.
+    """
     prepare(spark)
     run_dir = new_run_dir(spark, "dimension")
-    fold = StateFold(f"{run_dir}/out", fold_changes)
-    _run(read_landed_stream(spark, tables_dir, "content_changes"), fold.step, f"{run_dir}/checkpoint")
-    return dimension_view(fold.current(spark), read_table(spark, tables_dir, "fallback_categories"))
+    view = CompactedLog(f"{run_dir}/out", latest_change)
+    _run(
+        read_landed_stream(spark, tables_dir, "content_changes"),
+        dimension_step(view),
+        f"{run_dir}/checkpoint",
+    )
+    return dimension_view(view.view(spark), read_table(spark, tables_dir, "fallback_categories"))
 
 
 # ----------------------------------------------------------------------------
 # Monitor's latest view
 
 
-def fold_latest(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    decoded = monitor.decode_messages(batch)
-    both = decoded if prev is None else prev.unionByName(decoded)
-    return monitor.latest_per_key(both)
+def latest_step(view: CompactedLog) -> Callable[[DataFrame, int], None]:
+    """Per batch: append the decoded messages to the compacted latest view."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = prepare(batch.sparkSession)
+        view.append(monitor.decode_messages(batch), batch_id)
+        view.commit(spark, batch_id)
+
+    return step
 
 
 def stream_feature_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest record per feature key, folded while the changelog streams in."""
+    """The latest record per feature key, folded while the changelog streams in.
+
+    Each micro-batch appends only its own messages; the view (latest per
+    key over the newest snapshot and the batches after it) can be read at
+    any time while the stream runs.
+    """
     prepare(spark)
     run_dir = new_run_dir(spark, "latest")
-    fold = StateFold(f"{run_dir}/out", fold_latest)
-    _run(read_landed_stream(spark, tables_dir, "feature_log"), fold.step, f"{run_dir}/checkpoint")
-    latest = fold.current(spark)
-    return latest.select(
+    view = CompactedLog(f"{run_dir}/out", monitor.latest_per_key)
+    _run(read_landed_stream(spark, tables_dir, "feature_log"), latest_step(view), f"{run_dir}/checkpoint")
+    return view.view(spark).select(
         "entity_id", "feature_name", "feature_value", "computed_at", "log_offset", "written_at"
     )
 
@@ -169,9 +160,6 @@ def stream_feature_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # As-arrived enrichment from two streams
 
 
-ENRICH_FIELDS = "kind string, event_seq long, content_id string, arrived timestamp, category string, change_offset long"
-
-
 def _as_arrival_rows(events: DataFrame, changes: DataFrame) -> DataFrame:
     ev = events.select(
         F.lit("event").alias("kind"),
@@ -193,8 +181,8 @@ def _as_arrival_rows(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def enrich_step(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: add the batch's changes to the metadata seen so far, enrich its events."""
-    seen = StateFold(f"{out_dir}/metadata", lambda prev, b: b if prev is None else prev.unionByName(b))
+    """Per batch: log the batch's metadata changes, then enrich its events with all seen so far."""
+    metadata_dir = f"{out_dir}/metadata"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
@@ -203,8 +191,12 @@ def enrich_step(out_dir: str) -> Callable[[DataFrame, int], None]:
             changes = batch.filter(F.col("kind") == "change").select(
                 "change_offset", "content_id", "category", F.col("arrived").alias("logged_at")
             )
-            seen.step(changes, batch_id)
-            known = seen.current(spark)
+            changes.write.mode("overwrite").parquet(f"{metadata_dir}/batch_id={batch_id}")
+            known = (
+                spark.read.parquet(metadata_dir)
+                .filter(F.col("batch_id") <= batch_id)
+                .drop("batch_id")
+            )
             evs = batch.filter(F.col("kind") == "event").select(
                 "event_seq", "content_id", F.col("arrived").alias("ingest_time")
             ).dropDuplicates(["event_seq"])
