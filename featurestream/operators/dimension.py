@@ -22,7 +22,7 @@ def content_dimension(changes: DataFrame, fallback: DataFrame) -> DataFrame:
     one partial row per input partition. The fallback rows pass an
     uncorrelated NOT EXISTS filter on the snapshot, so they appear only when
     the snapshot is empty and are never merged key by key. The plan is
-    declarative; nothing is collected to the driver.
+    declarative; nothing is collected to Spark's driver.
     """
     usable = changes.filter(F.col("content_id").isNotNull() & (F.col("content_id") != ""))
     latest = usable.groupBy("content_id").agg(

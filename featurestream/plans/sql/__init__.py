@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) that states what some jobs return.
 
 Each file is named after the job it describes and runs over views named
 after the landed tables. Tests run it with DuckDB and compare the Spark job

@@ -1,4 +1,4 @@
-"""Streaming jobs compared with their reference SQL, and their restart behaviour."""
+"""Streaming jobs compared with SQL that states their final result."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_stream_matches_reference_sql(spark, name):
+def test_stream_matches_its_sql(spark, name):
     actual = to_pandas(JOBS[name](spark, data_dir("sf0.001")))
     expected = duck("sf0.001").execute(sql.load(name)).df()
     assert_same_rows(actual, expected, numeric_text={"feature_value"})
