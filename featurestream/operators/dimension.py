@@ -8,9 +8,11 @@ unknown id gets the category 'Unknown'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurestream.operators.scan import segmented_running_max
+
 UNKNOWN = "Unknown"
 
 
@@ -80,26 +82,28 @@ def category_intervals(changes: DataFrame) -> DataFrame:
     """What the metadata log said about each content id over time.
 
     One row per content id and distinct ``logged_at``: from ``valid_from``
-    (that time) to ``valid_to`` (the next change, null if none) the known
-    category is the one of the change with the greatest offset logged so
-    far, 'Unknown' when that category is null. Partitions are per content
-    id over the metadata log, which is small next to the event log.
+    (that time) to ``valid_to`` (the content's next change, null if none)
+    the known category is the one of the change with the greatest offset
+    logged so far, 'Unknown' when that category is null. The changes are
+    first reduced to one row per (content id, time) by a hash aggregate; the
+    running greatest offset per content is then a segmented parallel scan
+    (``scan.segmented_running_max``), so no content id is sorted in one task;
+    its category comes back through an equi-join on the unique offset.
     """
     usable = changes.filter(F.col("content_id").isNotNull())
-    upto = (
-        Window.partitionBy("content_id")
-        .orderBy("logged_at")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    per_time = usable.groupBy("content_id", "logged_at").agg(
+        F.max("change_offset").alias("change_offset")
+    )
+    states = segmented_running_max(per_time, "content_id", "logged_at", "change_offset")
+    categories = usable.select(
+        F.col("change_offset").alias("_offset"), F.col("category").alias("_logged_category")
     )
-    states = usable.select(
+    return states.join(categories, states["running_max"] == categories["_offset"], "left").select(
         "content_id",
         F.col("logged_at").alias("valid_from"),
-        F.max_by(
-            F.coalesce(F.col("category"), F.lit(UNKNOWN)), F.col("change_offset")
-        ).over(upto).alias("category"),
-    ).dropDuplicates(["content_id", "valid_from"])
-    nxt = Window.partitionBy("content_id").orderBy("valid_from")
-    return states.withColumn("valid_to", F.lead("valid_from").over(nxt))
+        F.col("next_order").alias("valid_to"),
+        F.coalesce(F.col("_logged_category"), F.lit(UNKNOWN)).alias("category"),
+    )
 
 
 def _day_buckets(start: Column, end: Column) -> Column:
