@@ -296,7 +296,11 @@ def start(
     ``landed_events`` has the landed event columns (``event_seq``,
     ``user_id``, ``content_id``, ``event_type``, ``dwell_time_ms``,
     ``event_ts``, ``ingest_time``). Copies of a message are dropped with
-    streaming deduplication bounded by ``dedupe_horizon`` of arrival time.
+    streaming deduplication bounded by ``dedupe_horizon`` of arrival time:
+    copies share their arrival time, and Spark discards rows that arrive
+    more than the horizon behind the latest arrival of earlier batches, so
+    the horizon must exceed how far arrival times can step back between
+    micro-batches (files or partitions delivered out of order).
     """
     prepare(spark)
     job = FeatureJob(out_dir, materialise_dimension(spark, dim, f"{out_dir}/dimension"), config)
