@@ -33,7 +33,8 @@ ENGAGED = ["like", "share"]
 
 
 def click_rate_of(clicks: Column, events: Column) -> Column:
-    return (clicks.cast("double") / events.cast("double")).alias("click_rate")
+    """clicks / events as a double; null when there are no events."""
+    return F.try_divide(clicks.cast("double"), events.cast("double")).alias("click_rate")
 
 
 def truncated_mean_of(total: Column, n: Column) -> Column:
