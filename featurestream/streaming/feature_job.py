@@ -43,6 +43,16 @@ USER_SUMS = ["events", "clicks", "dwell_sum", "dwell_count"]
 CONTENT_SUMS = ["engaged", "views"]
 AFFINITY_SUMS = ["category_affinity_score"]
 
+# Schemas of each family's merged windows, for batches that leave a family empty.
+WINDOW_SCHEMAS = {
+    "user": "user_id string, window_start timestamp, window_end timestamp, events bigint, "
+    "clicks bigint, dwell_sum bigint, dwell_count bigint, computed_at timestamp",
+    "content": "content_id string, window_start timestamp, window_end timestamp, "
+    "engaged bigint, views bigint, computed_at timestamp",
+    "affinity": "user_id string, category string, window_start timestamp, window_end timestamp, "
+    "category_affinity_score bigint, computed_at timestamp",
+}
+
 TUMBLE_FAMILY = "tumble_1m"
 HOP_FAMILY = "hop_15m_5m"
 
@@ -106,17 +116,25 @@ class FeatureJob:
     def _windows(
         self, spark: SparkSession, family: str, batch_id: int | None, open_: bool
     ) -> DataFrame | None:
-        """A batch's merged windows of one family, open (carried over) or closed (emitted)."""
+        """A batch's merged windows of one family, open (carried over) or closed (emitted).
+
+        None before the first batch; an empty frame when the batch left the
+        family without windows (a partitioned write of no rows writes no file).
+        """
         if batch_id is None:
             return None
-        path = self._path(f"windows_{family}", batch_id)
+        return self._family(spark, family, self._path(f"windows_{family}", batch_id), open_)
+
+    def _family(self, spark: SparkSession, family: str, path: str, open_: bool) -> DataFrame:
+        schema = WINDOW_SCHEMAS[family]
         try:
             frame = spark.read.parquet(path)
         except AnalysisException:
-            return None
+            return spark.createDataFrame([], schema)
         if "is_open" not in frame.columns:
-            return None
-        return frame.filter(F.col("is_open") == F.lit(open_)).drop("is_open")
+            return spark.createDataFrame([], schema)
+        kept = frame.filter(F.col("is_open") == F.lit(open_))
+        return kept.select(*[c.split(" ")[0] for c in schema.split(", ")])
 
     # -- one micro-batch -------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -225,8 +243,7 @@ class FeatureJob:
 
     def closed(self, spark: SparkSession, family: str) -> DataFrame:
         """All windows of a family emitted so far."""
-        frame = spark.read.parquet(self._path(f"windows_{family}"))
-        return frame.filter(~F.col("is_open")).drop("is_open", "batch_id")
+        return self._family(spark, family, self._path(f"windows_{family}"), open_=False)
 
     def late_pairs(self, spark: SparkSession) -> DataFrame:
         return self._all(spark, "late")

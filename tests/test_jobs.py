@@ -160,3 +160,38 @@ def test_corrections_win_on_their_window_and_rerun_adds_nothing(spark):
     assert on_window.filter(F.col("revision") != 2).count() == 0
     assert current.count() == current.select("entity_id").distinct().count()
     assert set(current.columns) >= set(records.RECORD_COLUMNS)
+
+
+def test_live_batches_that_leave_a_family_empty(spark):
+    from datetime import datetime
+
+    from featurestream.schemas import USER_EVENTS
+    from featurestream.streaming.feature_job import FeatureJob
+
+    def at(minute, second=0):
+        return datetime(2026, 5, 24, 10, minute, second)
+
+    dim_dir = tempfile.mkdtemp(prefix="dim-")
+    spark.createDataFrame([("c1", "Music")], "content_id string, category string").write.mode(
+        "overwrite"
+    ).parquet(dim_dir)
+    job = FeatureJob(tempfile.mkdtemp(prefix="live-"), dim_dir)
+    first = [
+        (1, "u1", "c1", "click", 10, "2026-05-24T10:00:05Z", at(0, 6)),
+        (2, "u1", "c1", "view", 20, "2026-05-24T10:00:30Z", at(0, 31)),
+    ]
+    # No content id at all, so the engagement family has no windows.
+    second = [
+        (3, "u2", None, "view", 5, "2026-05-24T10:05:00Z", at(5, 1)),
+        (4, None, None, "view", 5, "2026-05-24T10:00:10Z", at(5, 2)),
+    ]
+    job.process_batch(spark.createDataFrame(first, USER_EVENTS), 0)
+    job.process_batch(spark.createDataFrame(second, USER_EVENTS), 1)
+    got = {(r.entity_id, r.feature_value) for r in job.changelog(spark).collect()}
+    # The 10:00 user windows close once event time passes 10:01:30; event 4
+    # is behind the watermark and its own minute window has closed.
+    assert ("u1:click_rate", "0.5") in got and ("u1:avg_dwell_time", "15") in got
+    assert ("u1:Music:category_affinity", "2") in got
+    assert not any(e.startswith("u2:") for e, _ in got)
+    late = {(r.event_seq, r.window_family) for r in job.late_pairs(spark).collect()}
+    assert (4, "tumble_1m") in late
