@@ -18,13 +18,20 @@ slice count.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurestream.session import new_run_dir
 
+# The scan functions of this module run in Spark's Python workers. Shipping
+# them by value lets workers run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_DELAY_SECONDS = 30
 
 # Stands for "no event time" in the scan: below any real timestamp.
