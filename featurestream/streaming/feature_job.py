@@ -53,6 +53,8 @@ WINDOW_SCHEMAS = {
     "category_affinity_score bigint, computed_at timestamp",
 }
 
+ROWS_PER_SLICE = 2_000_000
+
 TUMBLE_FAMILY = "tumble_1m"
 HOP_FAMILY = "hop_15m_5m"
 
@@ -148,16 +150,20 @@ class FeatureJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
-        if batch.isEmpty():
+        rows = batch.count()
+        if rows == 0:
             # No-data batches only move Spark's own watermark; nothing to emit.
             return
         cfg = self.config
+        # Arrival slices sized by the batch: about ROWS_PER_SLICE rows each.
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = max(1, min(most, -(-rows // ROWS_PER_SLICE)))
         prev = self._last_committed_before(spark, batch_id)
         front_state = self._read_state(spark, "front", prev)
         initial: Column | None = front_state.select("front").scalar() if front_state else None
 
         tagged = arrival.with_front(
-            events.with_row_time(batch), cfg.delay_seconds, initial_front=initial
+            events.with_row_time(batch), cfg.delay_seconds, slices=slices, initial_front=initial
         ).filter(F.col("row_time").isNotNull())
 
         dim = spark.read.parquet(self.dim_path)
