@@ -38,6 +38,17 @@ DEFAULT_DELAY_SECONDS = 30
 NO_TIME = -(2**63)
 
 
+def default_slices(df: DataFrame) -> int:
+    """Slices for a scan: one per input partition, at most the shuffle partition count.
+
+    The input partition count follows the data size (file splits), so small
+    inputs get few slices and large ones as many as a shuffle would use.
+    Counting partitions only plans the input; it runs no job.
+    """
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, df.rdd.getNumPartitions()))
+
+
 def _running_front(batches):
     """Per arrival slice: exclusive running max of event times, adjacent copies dropped.
 
@@ -91,7 +102,7 @@ def with_front(
     """
     spark = events.sparkSession
     work_dir = work_dir or new_run_dir(spark, "arrival-front")
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or default_slices(events)
     other = [c for c in events.columns if c not in ("row_time", "ingest_time")]
     other_fields = [f for f in events.schema.fields if f.name in other]
     keyed = events.select(

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurestream.operators.arrival import default_slices
 from featurestream.session import new_run_dir
 
 # The scan functions of this module run in Spark's Python workers. Shipping
@@ -102,7 +103,7 @@ def segmented_running_max(
     ``work_dir`` (default: a new folder under the checkpoint directory).
     """
     spark = rows.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or default_slices(rows)
     work_dir = work_dir or new_run_dir(spark, "segment-scan")
     seg_field = next(f for f in rows.schema.fields if f.name == segment)
     keyed = rows.select(
