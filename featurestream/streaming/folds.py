@@ -115,16 +115,23 @@ def stream_content_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     after it, and the fallback only while no usable change has arrived.
     """
     prepare(spark)
-    run_dir = new_run_dir(spark, "dimension")
-    view = CompactedLog(f"{run_dir}/out", latest_change)
-    _run(
-        read_landed_stream(spark, tables_dir, "content_changes"),
-        dimension_step(view),
-        f"{run_dir}/checkpoint",
+    view = run_dimension_stream(
+        spark, read_landed_stream(spark, tables_dir, "content_changes"), new_run_dir(spark, "dimension")
     )
     return dimension_view(view.view(spark), read_table(spark, tables_dir, "fallback_categories"))
 
 
+def run_dimension_stream(spark: SparkSession, changes: DataFrame, run_dir: str) -> CompactedLog:
+    """Folds a stream of metadata changes into the dimension under ``run_dir``.
+
+    Running again with the same ``run_dir`` resumes from its checkpoint and
+    folds only changes that arrived since.
+    """
+    view = CompactedLog(f"{run_dir}/out", latest_change)
+    _run(changes, dimension_step(view), f"{run_dir}/checkpoint")
+    return view
+
+
 # ----------------------------------------------------------------------------
 # Monitor's latest view
 
@@ -148,14 +155,25 @@ def stream_feature_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     any time while the stream runs.
     """
     prepare(spark)
-    run_dir = new_run_dir(spark, "latest")
-    view = CompactedLog(f"{run_dir}/out", monitor.latest_per_key)
-    _run(read_landed_stream(spark, tables_dir, "feature_log"), latest_step(view), f"{run_dir}/checkpoint")
+    view = run_latest_stream(
+        spark, read_landed_stream(spark, tables_dir, "feature_log"), new_run_dir(spark, "latest")
+    )
     return view.view(spark).select(
         "entity_id", "feature_name", "feature_value", "computed_at", "log_offset", "written_at"
     )
 
 
+def run_latest_stream(spark: SparkSession, log: DataFrame, run_dir: str) -> CompactedLog:
+    """Folds a stream of feature messages into the latest view under ``run_dir``.
+
+    Running again with the same ``run_dir`` resumes from its checkpoint and
+    reads only messages that arrived since.
+    """
+    view = CompactedLog(f"{run_dir}/out", monitor.latest_per_key)
+    _run(log, latest_step(view), f"{run_dir}/checkpoint")
+    return view
+
+
 # ----------------------------------------------------------------------------
 # As-arrived enrichment from two streams
 

@@ -195,3 +195,33 @@ def test_live_batches_that_leave_a_family_empty(spark):
     assert not any(e.startswith("u2:") for e, _ in got)
     late = {(r.event_seq, r.window_family) for r in job.late_pairs(spark).collect()}
     assert (4, "tumble_1m") in late
+
+
+def test_dimension_and_latest_folds_resume_without_loss(spark):
+    from featurestream.plans import features as feature_jobs
+
+    scale = "odd"
+    tables = data_dir(scale)
+    fallback = read_table(spark, tables, "fallback_categories")
+
+    parts = _split_landed("content_changes", scale, 3, ["change_offset"])
+    landing = _landing_with(parts[:1])
+    run_dir = tempfile.mkdtemp(prefix="dimension-")
+    folds.run_dimension_stream(spark, read_table_stream(spark, landing, "content_changes"), run_dir)
+    for p in parts[1:]:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+    view = folds.run_dimension_stream(
+        spark, read_table_stream(spark, landing, "content_changes", max_files_per_trigger=1), run_dir
+    )
+    assert_same_rows(
+        to_pandas(folds.dimension_view(view.view(spark), fallback)),
+        to_pandas(feature_jobs.content_dimension_snapshot(spark, tables)),
+    )
+
+    parts = _split_landed("feature_log", scale, 2, ["log_offset"])
+    landing = _landing_with(parts[:1])
+    run_dir = tempfile.mkdtemp(prefix="latest-")
+    folds.run_latest_stream(spark, read_table_stream(spark, landing, "feature_log"), run_dir)
+    os.link(parts[1], os.path.join(landing, os.path.basename(parts[1])))
+    view = folds.run_latest_stream(spark, read_table_stream(spark, landing, "feature_log"), run_dir)
+    assert_same_rows(to_pandas(view.view(spark)), to_pandas(monitor.feature_latest(spark, tables)))
