@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from featurestream.operators import dimension, monitor
 from featurestream.plans.compaction import CompactedLog
@@ -198,23 +199,59 @@ def _as_arrival_rows(events: DataFrame, changes: DataFrame) -> DataFrame:
     return ev.unionByName(ch)
 
 
-def enrich_step(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: log the batch's metadata changes, then enrich its events with all seen so far."""
-    metadata_dir = f"{out_dir}/metadata"
+def compact_metadata(known: DataFrame, low: Column) -> DataFrame:
+    """Metadata that events arriving at or after ``low`` can still be enriched from.
+
+    Changes logged at or before ``low`` collapse to the one with the
+    greatest offset per content id: for any later arrival it is the only
+    one of them that can win. Changes logged after ``low`` are kept; a null
+    ``low`` (no arrival yet) keeps everything.
+    """
+    old = known.filter(low.isNotNull() & (F.col("logged_at") <= low))
+    best = F.max_by(F.struct("change_offset", "category", "logged_at"), F.col("change_offset"))
+    base = old.groupBy("content_id").agg(best.alias("s")).select(
+        F.col("s.change_offset").alias("change_offset"),
+        "content_id",
+        F.col("s.category").alias("category"),
+        F.col("s.logged_at").alias("logged_at"),
+    )
+    return base.unionByName(known.filter(low.isNull() | (F.col("logged_at") > low)))
+
+
+def enrich_step(out_dir: str, horizon_seconds: int = 3600) -> Callable[[DataFrame, int], None]:
+    """Per batch: enrich the batch's events from the metadata known so far, then compact it.
+
+    The metadata state holds, per content id, the best change logged before
+    the low-water mark (latest arrival minus ``horizon_seconds``) and every
+    change after it, so a batch reads a state bounded by the catalogue and
+    the recent changes rather than the whole metadata log. Events must not
+    arrive more than the horizon behind the latest arrival of earlier batches.
+    """
+    state_dir = f"{out_dir}/metadata"
+
+    def last_committed(spark: SparkSession, batch_id: int) -> int | None:
+        try:
+            commits = spark.read.parquet(f"{state_dir}/commits")
+        except AnalysisException:
+            return None
+        row = commits.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()
+        return None if row[0] is None else int(row[0])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
         batch = batch.persist()
         try:
+            prev = last_committed(spark, batch_id)
             changes = batch.filter(F.col("kind") == "change").select(
                 "change_offset", "content_id", "category", F.col("arrived").alias("logged_at")
             )
-            changes.write.mode("overwrite").parquet(f"{metadata_dir}/batch_id={batch_id}")
-            known = (
-                spark.read.parquet(metadata_dir)
-                .filter(F.col("batch_id") <= batch_id)
-                .drop("batch_id")
-            )
+            arrivals = batch.filter(F.col("kind") == "event").agg(F.max("arrived").alias("latest"))
+            if prev is not None:
+                changes = spark.read.parquet(f"{state_dir}/state/batch_id={prev}").unionByName(changes)
+                arrivals = spark.read.parquet(f"{state_dir}/latest/batch_id={prev}").unionByName(arrivals)
+            latest = arrivals.agg(F.max("latest").alias("latest"))
+            latest.write.mode("overwrite").parquet(f"{state_dir}/latest/batch_id={batch_id}")
+            known = changes.persist()
             evs = batch.filter(F.col("kind") == "event").select(
                 "event_seq", "content_id", F.col("arrived").alias("ingest_time")
             ).dropDuplicates(["event_seq"])
@@ -222,19 +259,45 @@ def enrich_step(out_dir: str) -> Callable[[DataFrame, int], None]:
             enriched.select("event_seq", "content_id", "category").write.mode("overwrite").parquet(
                 f"{out_dir}/events/batch_id={batch_id}"
             )
+            low = (
+                spark.read.parquet(f"{state_dir}/latest/batch_id={batch_id}")
+                .select(
+                    F.timestamp_micros(
+                        F.unix_micros("latest") - F.lit(horizon_seconds * 1_000_000)
+                    )
+                )
+                .scalar()
+            )
+            compact_metadata(known, low).write.mode(
+                "overwrite"
+            ).parquet(f"{state_dir}/state/batch_id={batch_id}")
+            known.unpersist()
+            spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
+                "append"
+            ).parquet(f"{state_dir}/commits")
         finally:
             batch.unpersist()
 
     return step
 
 
+def run_enrich_stream(
+    spark: SparkSession,
+    events: DataFrame,
+    changes: DataFrame,
+    run_dir: str,
+    horizon_seconds: int = 3600,
+) -> str:
+    """Enriches a stream of landed events from a stream of metadata changes; returns the output folder."""
+    out_dir = f"{run_dir}/out"
+    _run(_as_arrival_rows(events, changes), enrich_step(out_dir, horizon_seconds), f"{run_dir}/checkpoint")
+    return f"{out_dir}/events"
+
+
 def stream_enrich_as_arrived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events enriched live from the metadata stream; an event ahead of its metadata stays null."""
     prepare(spark)
-    run_dir = new_run_dir(spark, "enrich")
     events = read_landed_stream(spark, tables_dir, "user_events")
     changes = read_landed_stream(spark, tables_dir, "content_changes")
-    stream = _as_arrival_rows(events, changes)
-    out_dir = f"{run_dir}/out"
-    _run(stream, enrich_step(out_dir), f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/events").drop("batch_id").dropDuplicates(["event_seq"])
+    out = run_enrich_stream(spark, events, changes, new_run_dir(spark, "enrich"))
+    return spark.read.parquet(out).drop("batch_id").dropDuplicates(["event_seq"])

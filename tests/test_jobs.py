@@ -225,3 +225,41 @@ def test_dimension_and_latest_folds_resume_without_loss(spark):
     os.link(parts[1], os.path.join(landing, os.path.basename(parts[1])))
     view = folds.run_latest_stream(spark, read_table_stream(spark, landing, "feature_log"), run_dir)
     assert_same_rows(to_pandas(view.view(spark)), to_pandas(monitor.feature_latest(spark, tables)))
+
+
+def test_streaming_enrichment_over_aligned_batches_equals_batch(spark):
+    from featurestream.plans import features as feature_jobs
+
+    scale = "odd"
+    tables = data_dir(scale)
+    events = pq.read_table(os.path.join(tables, "user_events.parquet"))
+    changes = pq.read_table(os.path.join(tables, "content_changes.parquet"))
+    times = sorted(events.column("ingest_time").to_pylist())
+    bounds = [times[len(times) // 3], times[2 * len(times) // 3]]
+
+    def split(table, column, prefix):
+        folder = tempfile.mkdtemp(prefix=prefix)
+        values = table.column(column)
+        masks = [
+            pc.less_equal(values, bounds[0]),
+            pc.and_(pc.greater(values, bounds[0]), pc.less_equal(values, bounds[1])),
+            pc.greater(values, bounds[1]),
+        ]
+        for i, mask in enumerate(masks):
+            path = os.path.join(folder, f"part-{i:03d}.parquet")
+            pq.write_table(table.filter(mask), path)
+            os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        return folder
+
+    event_dir = split(events, "ingest_time", "events-")
+    change_dir = split(changes, "logged_at", "changes-")
+    out = folds.run_enrich_stream(
+        spark,
+        read_table_stream(spark, event_dir, "user_events", max_files_per_trigger=1),
+        read_table_stream(spark, change_dir, "content_changes", max_files_per_trigger=1),
+        tempfile.mkdtemp(prefix="enrich-"),
+        horizon_seconds=600,
+    )
+    got = spark.read.parquet(out).drop("batch_id")
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
+    assert_same_rows(to_pandas(got), to_pandas(feature_jobs.enrich_as_arrived(spark, tables)))
