@@ -256,3 +256,12 @@ def test_command_line_runner_writes_a_job_result(spark, tmp_path):
     out = str(tmp_path / "click_rate")
     assert main(["click_rate", tables, "--out", out]) == 0
     assert spark.read.parquet(out).count() == feature_jobs.click_rate(spark, tables).count()
+
+
+def test_command_line_lists_every_job(capsys):
+    from featurestream.__main__ import main
+    from featurestream.jobs import JOBS
+
+    assert main(["--list"]) == 0
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
+    assert listed == set(JOBS)
