@@ -265,3 +265,22 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
     assert listed == set(JOBS)
+
+
+def test_feature_messages_round_trip(spark):
+    from featurestream.streaming.live import encode_feature_messages
+
+    # Made-up store records for the test, one with a null value.
+    rows = [
+        ("u1:click_rate", "click_rate", "0.5", "2026-03-10 23:59:55"),
+        ("u1:avg_dwell_time", "avg_dwell_time", None, "2026-03-10 23:59:55"),
+        ("u1:Café Culture:category_affinity", "category_affinity_score", "3", "2026-03-10 23:59:55"),
+    ]
+    records = spark.createDataFrame(rows, "entity_id string, feature_name string, feature_value string, computed_at string")
+    out = encode_feature_messages(records).collect()
+    assert len(out) == len(rows)
+    decoded = {json.loads(r.msg_key)["entity_id"]: json.loads(r.msg_value) for r in out}
+    for entity_id, name, value, at in rows:
+        assert decoded[entity_id] == {
+            "entity_id": entity_id, "feature_name": name, "feature_value": value, "computed_at": at
+        }
