@@ -263,3 +263,24 @@ def test_streaming_enrichment_over_aligned_batches_equals_batch(spark):
     got = spark.read.parquet(out).drop("batch_id")
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
     assert_same_rows(to_pandas(got), to_pandas(feature_jobs.enrich_as_arrived(spark, tables)))
+
+
+def test_reports_on_an_empty_event_log(spark):
+    import shutil
+
+    import pyarrow as pa
+
+    from featurestream.plans import features as feature_jobs
+
+    tables = tempfile.mkdtemp(prefix="empty-tables-")
+    src = pq.read_table(os.path.join(data_dir("odd"), "user_events.parquet"))
+    pq.write_table(pa.Table.from_batches([], schema=src.schema), os.path.join(tables, "user_events.parquet"))
+    for name in ("content_changes", "fallback_categories"):
+        shutil.copy(os.path.join(data_dir("odd"), f"{name}.parquet"), tables)
+    buckets = {r.bucket: r.events for r in lateness.lateness_buckets(spark, tables).collect()}
+    assert buckets == {"0-30s": 0, "31-90s": 0, "over 90s": 0}
+    profile = lateness.event_log_profile(spark, tables).first()
+    assert profile.events == 0 and profile.late_pct is None
+    assert lateness.watermark_lag(spark, tables).first().lag_seconds is None
+    assert replay.replay_training_features(spark, tables).count() == 0
+    assert feature_jobs.feature_records(spark, tables).count() == 0
