@@ -53,6 +53,20 @@ WINDOW_SCHEMAS = {
     "category_affinity_score bigint, computed_at timestamp",
 }
 
+# Schemas of the job's outputs, for reading them before any batch wrote one.
+CHANGELOG_SCHEMA = (
+    "entity_id string, feature_name string, feature_value string, computed_at string, "
+    "window_start timestamp, window_end timestamp"
+)
+LATE_SCHEMA = (
+    "event_seq bigint, user_id string, content_id string, row_time timestamp, "
+    "watermark timestamp, window_family string, window_start timestamp, window_end timestamp"
+)
+STORE_SCHEMA = (
+    "entity_id string, feature_name string, feature_value string, computed_at string, "
+    "window_start timestamp, window_end timestamp, revision int"
+)
+
 ROWS_PER_SLICE = 2_000_000
 
 TUMBLE_FAMILY = "tumble_1m"
@@ -241,21 +255,27 @@ class FeatureJob:
         tumble.unionByName(hop).write.mode("overwrite").parquet(self._path("late", batch_id))
 
     # -- outputs ---------------------------------------------------------------
-    def _all(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self._path(name)).drop("batch_id")
+    def _all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """Every batch's output ``name``; empty when no batch wrote one yet."""
+        try:
+            frame = spark.read.parquet(self._path(name))
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+        return frame.select(*[c.split(" ")[0] for c in schema.split(", ")])
 
     def changelog(self, spark: SparkSession) -> DataFrame:
-        return self._all(spark, "changelog")
+        return self._all(spark, "changelog", CHANGELOG_SCHEMA)
 
     def closed(self, spark: SparkSession, family: str) -> DataFrame:
         """All windows of a family emitted so far."""
         return self._family(spark, family, self._path(f"windows_{family}"), open_=False)
 
     def late_pairs(self, spark: SparkSession) -> DataFrame:
-        return self._all(spark, "late")
+        return self._all(spark, "late", LATE_SCHEMA)
 
     def store_view(self, spark: SparkSession) -> DataFrame:
-        return self.store.view(spark)
+        view = self.store.view(spark)
+        return spark.createDataFrame([], STORE_SCHEMA) if view is None else view
 
     def dropped_counts(self, spark: SparkSession) -> DataFrame:
         """Running late-data counters per window family (always both rows).
@@ -264,7 +284,7 @@ class FeatureJob:
         events with at least one dropped window; missed_all those whose every
         window of the family was dropped.
         """
-        late = spark.read.parquet(self._path("late"))
+        late = self.late_pairs(spark)
         per_event = late.groupBy("window_family", "event_seq").agg(
             F.count(F.lit(1)).alias("pairs")
         )

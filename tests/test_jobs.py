@@ -284,3 +284,20 @@ def test_reports_on_an_empty_event_log(spark):
     assert lateness.watermark_lag(spark, tables).first().lag_seconds is None
     assert replay.replay_training_features(spark, tables).count() == 0
     assert feature_jobs.feature_records(spark, tables).count() == 0
+
+
+def test_live_job_on_an_empty_event_log(spark):
+    import pyarrow as pa
+
+    tables = tempfile.mkdtemp(prefix="empty-live-")
+    src = pq.read_table(os.path.join(data_dir("odd"), "user_events.parquet"))
+    pq.write_table(pa.Table.from_batches([], schema=src.schema), os.path.join(tables, "user_events.parquet"))
+    for name in ("content_changes", "fallback_categories"):
+        pq.write_table(pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet")), os.path.join(tables, f"{name}.parquet"))
+    job = live.run_live_job(spark, tables)
+    assert job.changelog(spark).count() == 0
+    assert job.store_view(spark).count() == 0
+    assert job.late_pairs(spark).count() == 0
+    counts = {r.window_family: r.dropped_pairs for r in job.dropped_counts(spark).collect()}
+    assert counts == {"tumble_1m": 0, "hop_15m_5m": 0}
+    assert job.closed(spark, "user").count() == 0
