@@ -9,16 +9,16 @@ segmentations has a perturbed maximum; the set of that maximum's path is
 split, piece by piece, from the sets that leave the path there, whose maxima
 are drawn below the one known; then the best set is opened next.
 
-No piece crosses from a word to the space after it, so the lattice of a text
-is a chain of word lattices. Each distinct word's lattice is built once for a
+A space only ever begins a piece, so the lattice of a text is a chain of word
+lattices. Each distinct word's lattice is built once for a
 batch, and all words of a batch are walked together. Draws come from a hash of
 the row's key, so a rerun on other partitions gives the same rows.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -33,25 +33,42 @@ from featurestream.llm.text_bytes import mix, powers
 
 SPACE, LITERAL, BREAK = "▁", 0x10FFFE, 0x10FFFF
 FIRST_BYTE = 3
-CHUNK = 500_000
+#: Code points whose words share one set of lattices, and those walked at once.
+SHARED, CHUNK = 4_000_000, 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _STEP, _PLACE = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 
 @dataclass
 class Vocabulary:
-    """Pieces by hash, with their ids, log-probabilities and bytes."""
+    """Pieces in the order of their hashes, with ids and probabilities, and the bytes of every id."""
 
     hashes: np.ndarray
     ids: np.ndarray
-    logs: np.ndarray
+    chances: np.ndarray
     longest: int
-    byte_log: float
     content: list[bytes]
 
+    def find(self, coded: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and which pieces they are; ``table`` comes from ``index``."""
+        where = table[(coded >> np.uint64(44)).astype(np.int64)]
+        at = np.flatnonzero(where)
+        where = where[at] - 1
+        crowded = np.flatnonzero(where < 0)
+        where[crowded] = np.minimum(np.searchsorted(self.hashes, coded[at[crowded]]), len(self.hashes) - 1)
+        right = self.hashes[where] == coded[at]
+        return at[right], where[right]
+
+    def index(self) -> np.ndarray:
+        """1 + the piece by the hash's first 20 bits, 0 where there is none and -1 where there are several."""
+        place = (self.hashes >> np.uint64(44)).astype(np.int64)
+        table = np.zeros(1 << 20, np.int32)
+        table[place] = np.arange(1, len(place) + 1)
+        table[place[1:][place[1:] == place[:-1]]] = -1
+        return table
+
 
 def _string_sums(points: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(points) + 1, np.uint64)
@@ -60,7 +77,11 @@ def _string_sums(points: np.ndarray) -> np.ndarray:
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """The vocabulary of a SentencePiece model file with byte fallback, its ids in order of rank."""
+    """The vocabulary of a SentencePiece model file with byte fallback, its ids in order of rank.
+
+    Pieces with a space after their first character, such as runs of spaces,
+    can be decoded but are not drawn.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -73,64 +94,92 @@ def load_vocabulary(path: str) -> Vocabulary:
             content.append(b"")
         else:
             content.append(text.replace(SPACE, " ").encode())
-            found[text] = piece
-    if any(re.search(f"[^{SPACE}]{SPACE}", text) for text in found):
-        raise ValueError("the vocabulary has pieces that span a word and the space after it")
+            if SPACE not in text[1:]:
+                found[text] = piece
     rank = np.arange(1, len(found) + 1)
-    total = np.log((1 / (rank + 1.0)).sum())
     hashes = np.array([_string_sums(np.array([ord(c) for c in text]))[-1] for text in found], np.uint64)
     order = np.argsort(hashes)
-    logs = (-np.log(rank + 1.0) - total)[order]
-    return Vocabulary(hashes[order], np.array(list(found.values()))[order], logs, max(map(len, found)), logs.min(), content)
+    chances = 1 / (rank + 1.0) / (1 / (rank + 1.0)).sum()
+    return Vocabulary(hashes[order], np.array(list(found.values()))[order], chances[order], max(map(len, found)), content)
 
 
 @dataclass
 class Lattices:
-    """Arcs by slot (a place in a word) and length: chances given the slot, and piece ids."""
+    """Word lattices: slot s (a place in a word) has the arcs ``firsts[s]:firsts[s + 1]``.
+
+    An arc has its chance given the slot, the running sum of chances up to it,
+    a piece id and a length.
+    """
 
     starts: np.ndarray
+    firsts: np.ndarray
     chances: np.ndarray
+    sums: np.ndarray
     pieces: np.ndarray
-    ends: np.ndarray
+    lengths: np.ndarray
 
 
 def build(words: np.ndarray, vocabulary: Vocabulary) -> Lattices:
-    """The lattices of distinct words, each followed by a slot where it ends."""
-    points = np.frombuffer((chr(BREAK).join(words) + chr(BREAK)).encode("utf-32-le"), np.uint32)
-    n, longest = len(points), vocabulary.longest
-    sums, back = _string_sums(points), powers(_INVERSE, len(points))
-    filled = np.zeros(1 << 20, bool)
-    filled[(vocabulary.hashes >> np.uint64(44)).astype(np.int64)] = True
-    logs = np.full((n, longest), -np.inf, np.float32)
-    pieces = np.zeros((n, longest), np.int32)
-    for length in range(1, min(longest, n) + 1):
-        coded = (sums[length:] - sums[:-length]) * back[: n + 1 - length]
-        at = np.flatnonzero(filled[(coded >> np.uint64(44)).astype(np.int64)])
-        where = np.minimum(np.searchsorted(vocabulary.hashes, coded[at]), len(vocabulary.hashes) - 1)
-        at, where = (x[vocabulary.hashes[where] == coded[at]] for x in (at, where))
-        logs[at, length - 1], pieces[at, length - 1] = vocabulary.logs[where], vocabulary.ids[where]
-    ends = points == BREAK
-    # a character without a piece is spelt in bytes; several bytes are marked by the negative character
-    bare = np.flatnonzero((pieces[:, 0] == 0) & ~ends)
-    logs[bare, 0] = vocabulary.byte_log
-    pieces[bare, 0] = np.where(points[bare] < 128, points[bare].astype(np.int64) + FIRST_BYTE, -points[bare].astype(np.int64))
-    # sums over all ways to the word's end, by distance from it
-    stops = np.flatnonzero(ends)
-    left = stops[np.searchsorted(stops, np.arange(n))] - np.arange(n)
-    order, total = np.argsort(left, kind="stable"), np.zeros(n + longest)
+    """The lattices of distinct words, each after its space and before a slot without arcs where it ends."""
+    points = np.frombuffer((SPACE + (chr(BREAK) + SPACE).join(words) + chr(BREAK)).encode("utf-32-le"), np.uint32)
+    n = len(points)
+    hashed, back, table = _string_sums(points), powers(_INVERSE, n), vocabulary.index()
+    found, counts, reach = [], np.zeros(n, np.int64), np.arange(1, n + 1)
+    for length in range(1, min(vocabulary.longest, n) + 1):
+        at, piece = vocabulary.find((hashed[length:] - hashed[:-length]) * back[: n + 1 - length], table)
+        if length == 1:
+            # a character without a piece is spelt in bytes
+            bare = np.ones(n, bool)
+            bare[at] = False
+            bare = np.flatnonzero(bare & (points != BREAK))
+            counts[bare] = 1
+        counts[at] += 1
+        reach[at] = at + length
+        found.append((at, piece))
+    firsts = np.append(0, np.cumsum(counts))
+    chances, pieces, lengths = np.zeros(firsts[-1]), np.zeros(firsts[-1], np.int32), np.ones(firsts[-1], np.int8)
+    chances[firsts[bare]] = vocabulary.chances.min()
+    # several bytes are marked by the negative character
+    own = points[bare].astype(np.int32)
+    pieces[firsts[bare]] = np.where(own < 128, own + FIRST_BYTE, -own)
+    upto = firsts[:-1].copy()
+    upto[bare] += 1
+    for length, (at, piece) in enumerate(found, 1):
+        place = upto[at]
+        chances[place], pieces[place], lengths[place] = vocabulary.chances[piece], vocabulary.ids[piece], length
+        upto[at] += 1
+    # Sums over all ways from a slot onwards, as logarithms. Only their ratios matter, so they start
+    # anew at every slot that no arc crosses, and are taken by the distance from the next such slot.
+    free = np.flatnonzero(np.append(True, np.maximum.accumulate(reach)[:-1] <= np.arange(1, n)))
+    gaps = np.diff(free, append=n)
+    left = np.repeat(free + gaps, gaps) - np.arange(n)
+    order, total = np.argsort(left.astype(np.int16 if gaps.max() < 32768 else np.int64), kind="stable"), np.zeros(n + 1)
     edges = np.append(0, np.cumsum(np.bincount(left)))
     for distance in range(1, len(edges) - 1):
-        at, reach = order[edges[distance] : edges[distance + 1]], min(distance, longest)
-        ways = logs[at, :reach] + total[at[:, None] + np.arange(1, reach + 1)]
-        top = ways.max(axis=1)
-        total[at] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
-        logs[at, :reach] = ways - total[at, None]
-    return Lattices(np.append(0, stops[:-1] + 1), np.exp(logs, out=logs), pieces, ends)
+        slots = order[edges[distance] : edges[distance + 1]]
+        slots = slots[counts[slots] > 0]
+        own = counts[slots]
+        begin = np.cumsum(own) - own
+        arcs = np.repeat(firsts[slots] - begin, own) + np.arange(own.sum())
+        if distance > 1 and len(slots):
+            ends = np.repeat(slots, own) + lengths[arcs]
+            further = np.where(lengths[arcs] < distance, total[ends], 0)
+            ways = chances[arcs] * np.exp(further - np.repeat(total[slots + 1], own))
+            sums = np.add.reduceat(ways, begin)
+            total[slots] = total[slots + 1] + np.log(sums)
+            chances[arcs] = ways / np.repeat(sums, own)
+        else:
+            total[slots], chances[arcs] = np.log(chances[arcs]), 1
+    sums = np.cumsum(chances)
+    base = np.repeat(np.append(0, sums)[firsts[:-1]], counts)
+    sums = (sums - base).astype(np.float32)
+    sums[firsts[1:][counts > 0] - 1] = 2  # no draw goes past the last arc
+    return Lattices(np.append(0, np.flatnonzero(points == BREAK)[:-1] + 1), firsts, chances, sums, pieces, lengths)
 
 
 @dataclass
 class Walk:
-    """Steps in text order: word number, slot, arc, log chance, and log chance of all other arcs."""
+    """Steps in text order: word number, slot, arc, log chance, and log chance of the slot's other arcs."""
 
     word: np.ndarray
     slot: np.ndarray
@@ -141,31 +190,32 @@ class Walk:
 
 def walk(lattices: Lattices, slots: np.ndarray, keys: np.ndarray) -> Walk:
     """A random path from each slot to its word's end."""
-    word, steps, step = np.flatnonzero(~lattices.ends[slots]), [], 0
-    slots, counts = slots[word], np.zeros(len(slots), np.int64)
-    while len(word):
-        chance = lattices.chances[slots]
-        draw = (mix(keys[word] + np.uint64(step * int(_STEP) % 2**64)) >> np.uint64(11)) * 2.0**-53
-        sums = np.cumsum(chance, axis=1)
-        arc = (sums <= (draw * sums[:, -1])[:, None]).sum(axis=1)
-        # rounding must not end on an arc that isn't there
-        off = np.flatnonzero(chance[np.arange(len(arc)), np.minimum(arc, chance.shape[1] - 1)] == 0)
-        arc[off] = chance[off].argmax(axis=1)
-        taken = chance[np.arange(len(arc)), arc]
-        chance[np.arange(len(arc)), arc] = 0
-        steps.append((word, slots, arc, taken, chance.sum(axis=1)))
+    firsts, steps, step = lattices.firsts, [], 0
+    counts, word = np.zeros(len(slots), np.int64), np.arange(len(slots))
+    while True:
+        arc = firsts[slots]
+        on = np.flatnonzero(firsts[slots + 1] > arc)
+        if not len(on):
+            break
+        word, slots, keys, arc = word[on], slots[on], keys[on], arc[on]
+        draw = ((mix(keys + np.uint64(step * int(_STEP) % 2**64)) >> np.uint64(40)) * 2.0**-24).astype(np.float32)
+        past = np.flatnonzero(lattices.sums[arc] <= draw)
+        while len(past):
+            arc[past] += 1
+            past = past[lattices.sums[arc[past]] <= draw[past]]
+        steps.append((word, slots, arc))
         counts[word] += 1
-        slots = slots + arc + 1
-        on = ~lattices.ends[slots]
-        word, slots, step = word[on], slots[on], step + 1
-    firsts = np.append(0, np.cumsum(counts))
-    parts = [np.zeros(firsts[-1], t) for t in (np.int64, np.int64, np.int64, np.float64, np.float64)]
+        slots, step = slots + lattices.lengths[arc], step + 1
+    begin = np.append(0, np.cumsum(counts))
+    parts = [np.zeros(begin[-1], np.int64) for _ in range(3)]
     for step, found in enumerate(steps):
-        at = firsts[found[0]] + step
+        at = begin[found[0]] + step
         for part, values in zip(parts, found):
             part[at] = values
+    chance = lattices.chances[parts[2]]
+    others = np.where(firsts[parts[1] + 1] - firsts[parts[1]] > 1, np.maximum(1 - chance, 1e-12), 0)
     with np.errstate(divide="ignore"):
-        return Walk(*parts[:3], np.log(parts[3]), np.log(parts[4]))
+        return Walk(*parts, np.log(chance), np.log(others))
 
 
 def below(top: float, places: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -183,73 +233,98 @@ class Path:
     used: dict[int, list[int]]
 
 
-def sample_batch(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+Sample = list[tuple[np.ndarray, float, float]]
+
+
+def runs(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
+    """Stretches of items whose sizes come to the limit at most, or single larger items."""
+    first = held = 0
+    for k, size in enumerate(sizes):
+        if k > first and held + size > limit:
+            yield first, k
+            first, held = k, 0
+        held += size
+    if first < len(sizes):
+        yield first, len(sizes)
+
+
+def sample_batch(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> Iterator[Sample]:
     """For each text up to k of (piece ids, log-probability, log inclusion probability), best first."""
-    split = [_WORD.findall(SPACE + t.replace(SPACE, chr(LITERAL)).replace(" ", SPACE)) if t else [] for t in texts]
+    split = [t.replace(SPACE, chr(LITERAL)).split(" ") if t else [] for t in texts]
     firsts = np.append(0, np.cumsum([len(w) for w in split]))
-    if not firsts[-1]:
-        return [[(np.zeros(0, np.int32), 0.0, 0.0)] for _ in texts]
     which, distinct = pd.factorize(np.array([w for words in split for w in words], dtype=object))
-    lattices = build(distinct, vocabulary)
-    starts, row = lattices.starts[which], np.repeat(np.arange(len(texts)), np.diff(firsts))
+    lattices = build(distinct, vocabulary) if len(distinct) else None
+    for a, b in runs([len(t) for t in texts], CHUNK):
+        if firsts[a] == firsts[b]:
+            yield from ([(np.zeros(0, np.int32), 0.0, 0.0)] for _ in range(a, b))
+        else:
+            yield from draw_paths(lattices, lattices.starts[which[firsts[a] : firsts[b]]], firsts[a : b + 1] - firsts[a], seeds[a:b], k)
+
+
+def draw_paths(lattices: Lattices, starts: np.ndarray, firsts: np.ndarray, seeds: np.ndarray, k: int) -> list[Sample]:
+    """The k best perturbed segmentations of each text; text t has the words ``firsts[t]:firsts[t + 1]``."""
+    row = np.repeat(np.arange(len(seeds)), np.diff(firsts))
     place = (np.arange(firsts[-1]) - firsts[row]).astype(np.uint64)
-    paths: list[list[Path]] = [[] for _ in texts]
-    tops: list[list[float]] = [[] for _ in texts]
-    from_slot, live, opened = starts.copy(), np.ones(len(starts), bool), [None] * len(texts)
+    paths: list[list[Path]] = [[] for _ in seeds]
+    tops, opened = [0.0] * len(seeds), [None] * len(seeds)
+    slots, live = starts, np.ones(len(starts), bool)
     for draw in range(k):
-        keys = mix(seeds[row] + place * _PLACE + np.uint64((draw + 1) * int(_STEP) % 2**64))
         words = np.flatnonzero(live)
-        steps = walk(lattices, from_slot[words], keys[words])
+        keys = mix(seeds[row[words]] + place[words] * _PLACE + np.uint64((draw + 1) * int(_STEP) % 2**64))
+        steps = walk(lattices, slots[words], keys)
         steps.word = words[steps.word]
         cuts = np.searchsorted(steps.word, firsts)
-        from_slot, live = starts.copy(), np.zeros(len(starts), bool)
-        for t in range(len(texts)):
+        slots, live = starts.copy(), np.zeros(len(starts), bool)
+        for t in range(len(seeds)):
             if firsts[t] == firsts[t + 1] or (draw and opened[t] is None):
                 continue
             new = Walk(*(x[cuts[t] : cuts[t + 1]] for x in vars(steps).values()))
             random = np.random.default_rng([int(seeds[t]), draw])
             kept, used = 0, {}
             if draw:
-                parent, kept, arc, log, top = opened[t]
-                old, slot = parent.steps, parent.steps.slot[kept]
+                # the new path follows its parent up to where it leaves it
+                parent, kept, arc, top = opened[t]
+                old = parent.steps
                 used = {kept: [*parent.used.get(kept, [old.arc[kept]]), arc]}
-                others = lattices.chances[slot].astype(float)
-                others[used[kept]] = 0
-                rest = np.log(others.sum()) if others.any() else -np.inf
-                joint = (old.word[kept], slot, arc, log, rest)
+                chance, rest = lattices.chances[arc], others(lattices, old.slot[kept], used[kept]).sum()
+                joint = (old.word[kept], old.slot[kept], arc, np.log(chance), np.log(rest) if rest else -np.inf)
                 new = Walk(*(np.concatenate([a[:kept], [b], c]) for a, b, c in zip(vars(old).values(), joint, vars(new).values())))
             else:
                 top = -np.log(-np.log(random.uniform(1e-300, 1)))
             before = np.append(0, np.cumsum(new.log))
             maxima = np.full(len(new.log), -np.inf)
-            maxima[kept:] = below(top, before[kept:-1] + new.rest[kept:], random.uniform(1e-300, 1, len(maxima) - kept))
+            maxima[kept:] = below(top, before[kept:-1] + new.rest[kept:], 1 - random.random(len(maxima) - kept))
             paths[t].append(Path(new, before, maxima, used))
             # the set to open next, over all paths
             best = max(paths[t], key=lambda p: p.maxima.max())
             at = int(best.maxima.argmax())
-            top = float(best.maxima[at])
-            tops[t].append(top)
-            best.maxima[at] = -np.inf
-            opened[t] = None
-            if top > -np.inf and draw + 1 < k:
+            tops[t], best.maxima[at], opened[t] = float(best.maxima[at]), -np.inf, None
+            if tops[t] > -np.inf and draw + 1 < k:
                 slot, word = best.steps.slot[at], best.steps.word[at]
-                others = lattices.chances[slot].astype(float)
-                others[best.used.get(at, [best.steps.arc[at]])] = 0
-                arc = int(random.choice(len(others), p=others / others.sum()))
-                opened[t] = (best, at, arc, np.log(lattices.chances[slot, arc]), top)
+                left = others(lattices, slot, best.used.get(at, [best.steps.arc[at]]))
+                arc = int(lattices.firsts[slot] + random.choice(len(left), p=left / left.sum()))
+                opened[t] = (best, at, arc, tops[t])
                 live[word : firsts[t + 1]] = True
-                from_slot[word] = slot + arc + 1
+                slots[word] = slot + lattices.lengths[arc]
     out = []
-    for t, found in enumerate(paths):
+    for found, top in zip(paths, tops):
         rows = [] if found else [(np.zeros(0, np.int32), 0.0, 0.0)]
         for path in found:
-            gap = path.before[-1] - tops[t][-1]
+            gap = path.before[-1] - top
             inclusion = gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700)))))
-            rows.append((_spell(lattices.pieces[path.steps.slot, path.steps.arc]), float(path.before[-1]), inclusion))
+            rows.append((_spell(lattices.pieces[path.steps.arc]), float(path.before[-1]), inclusion))
         out.append(rows)
     return out
 
 
+def others(lattices: Lattices, slot: int, used: list[int]) -> np.ndarray:
+    """The chances of a slot's arcs, without those used."""
+    first = lattices.firsts[slot]
+    chances = lattices.chances[first : lattices.firsts[slot + 1]].copy()
+    chances[np.array(used) - first] = 0
+    return chances
+
+
 def _spell(pieces: np.ndarray) -> np.ndarray:
     """Piece ids with characters of several bytes spelt out."""
     marked = np.flatnonzero(pieces < 0)
@@ -268,31 +343,30 @@ def decode_ids(ids: list[int], content: list[bytes]) -> str:
     return b"".join([content[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
+def _rows(keys: pa.Array, texts: list[str], first: int, samples: list[Sample], content: list[bytes]) -> pa.RecordBatch:
+    """The output rows of the texts from ``first`` on."""
+    row = np.repeat(np.arange(first, first + len(samples)), [len(s) for s in samples])
+    flat = [one for sample in samples for one in sample]
+    ends = np.append(0, np.cumsum([len(ids) for ids, _, _ in flat])).astype(np.int32)
+    exact = [decode_ids(ids.tolist(), content) == texts[r] for r, (ids, _, _) in zip(row, flat)]
+    return pa.RecordBatch.from_arrays(
+        [keys.take(pa.array(row)),
+         pa.array(np.concatenate([np.arange(1, len(s) + 1) for s in samples]).astype(np.int32)),
+         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([ids for ids, _, _ in flat]).astype(np.int32))),
+         pa.array([log for _, log, _ in flat]), pa.array([log for _, _, log in flat]), pa.array(exact)],
+        names=["key", "draw", "pieces", "log_prob", "log_inclusion", "restored"],
+    )
+
+
 def _sampler(vocabulary: Vocabulary, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = np.asarray(batch.column(1)).view(np.uint64)
             texts = batch.column(2).fill_null("").to_pylist()
-            first = 0
-            while first < len(texts):
-                last, held = first + 1, len(texts[first])
-                while last < len(texts) and held + len(texts[last]) <= CHUNK:
-                    held += len(texts[last])
-                    last += 1
-                rows = sample_batch(texts[first:last], seeds[first:last], vocabulary, k)
-                counts = [len(r) for r in rows]
-                flat = [x for r in rows for x in r]
-                ends = np.append(0, np.cumsum([len(x[0]) for x in flat])).astype(np.int32)
-                pieces = pa.array(np.concatenate([x[0] for x in flat]).astype(np.int32))
-                exact = [decode_ids(x[0].tolist(), vocabulary.content) == t for r, t in zip(rows, texts[first:last]) for x in r]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.repeat(np.arange(first, last), counts))),
-                     pa.array(np.concatenate([np.arange(1, c + 1) for c in counts]).astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(ends), pieces),
-                     pa.array([x[1] for x in flat]), pa.array([x[2] for x in flat]), pa.array(exact)],
-                    names=["key", "draw", "pieces", "log_prob", "log_inclusion", "restored"],
-                )
-                first = last
+            for first, last in runs([len(t) for t in texts], SHARED):
+                found = sample_batch(texts[first:last], seeds[first:last], vocabulary, k)
+                for a, b in runs([len(t) for t in texts[first:last]], CHUNK):
+                    yield _rows(batch.column(0), texts, first + a, list(itertools.islice(found, b - a)), vocabulary.content)
 
     return run
 

@@ -20,7 +20,7 @@ def vocabulary() -> subwords.Vocabulary:
 
 def all_segmentations(text: str, vocabulary: subwords.Vocabulary) -> dict[tuple[int, ...], float]:
     """Every segmentation of a text whose characters all have pieces, with its probability."""
-    logs = dict(zip(vocabulary.ids.tolist(), vocabulary.logs.tolist()))
+    logs = dict(zip(vocabulary.ids.tolist(), np.log(vocabulary.chances).tolist()))
     ids = {vocabulary.content[i].decode(): i for i in logs}
     text = " " + text
     ways: list[dict] = [{(): 0.0}] + [{} for _ in text]
@@ -34,7 +34,7 @@ def all_segmentations(text: str, vocabulary: subwords.Vocabulary) -> dict[tuple[
 
 def test_samples_follow_the_lattice(vocabulary):
     chances, n, k = all_segmentations("a cat", vocabulary), 6000, 3
-    drawn = subwords.sample_batch(["a cat"] * n, np.arange(n).astype(np.uint64), vocabulary, k)
+    drawn = list(subwords.sample_batch(["a cat"] * n, np.arange(n).astype(np.uint64), vocabulary, k))
     firsts, joint = Counter(), Counter()
     for rows in drawn:
         keys = [tuple(r[0].tolist()) for r in rows]
@@ -53,7 +53,7 @@ def test_samples_follow_the_lattice(vocabulary):
 def test_inclusion_weights_are_unbiased(vocabulary):
     """Weighting by the inclusion score estimates any sum over all segmentations, here of 1."""
     n = 4000
-    drawn = subwords.sample_batch(["a cat"] * n, np.arange(n).astype(np.uint64), vocabulary, 3)
+    drawn = list(subwords.sample_batch(["a cat"] * n, np.arange(n).astype(np.uint64), vocabulary, 3))
     sums = [sum(math.exp(log - inclusion) for _, log, inclusion in rows) for rows in drawn]
     assert abs(np.mean(sums) - 1) < 5 * np.std(sums) / math.sqrt(n)
 
@@ -72,7 +72,7 @@ def test_round_trip_and_odd_rows(spark):
     found = subwords.sample_segmentations(docs, model, k=2).withColumn("text", subwords.decode(F.col("pieces"), model))
     rows = found.collect()
     assert all(r.restored and r.text == (texts[r.doc_id] or "") for r in rows)
-    assert Counter(r.doc_id for r in rows) == {0: 1, 1: 1} | dict.fromkeys(range(2, 9), 2)
+    assert Counter(r.doc_id for r in rows) == {0: 1, 1: 1, 2: 1} | dict.fromkeys(range(3, 9), 2)
     again = subwords.sample_segmentations(docs.repartition(3), model, k=2).collect()
     key = lambda r: (r.doc_id, r.draw, r.pieces, round(r.log_prob, 3))
     assert sorted(map(key, again)) == sorted(map(key, rows))
