@@ -177,7 +177,8 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = tables.read(spark, tables_dir, "documents").select("doc_id", F.col("text").cast("string").alias("text"))
     labels = tables.read(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    model = fit(docs.where(~held_out()).join(labels, "doc_id"))
+    # labels grow with the documents, so they are hashed by partition and never sent out whole
+    model = fit(docs.where(~held_out()).join(labels.hint("shuffle_hash"), "doc_id"))
     return docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= LIMIT).cast("int")
     )
