@@ -5,9 +5,9 @@ is an arc. Arcs are weighted by Zipf's law from the piece's rank, so every
 segmentation has a probability. The operator draws the ``k`` segmentations
 with the highest Gumbel-perturbed log-probabilities, which is a sample without
 replacement. It finds them by a best-first search from the top down: a set of
-segmentations has a perturbed maximum; the set of that maximum's path is
-split, piece by piece, from the sets that leave the path there, whose maxima
-are drawn below the one known; then the best set is opened next.
+segmentations has a perturbed maximum; that maximum's path is split off, and
+the maximum of those that leave it somewhere is drawn below the one known; then
+the best set is opened next, where its maximum leaves the path.
 
 A space only ever begins a piece, so the lattice of a text is a chain of word
 lattices. Each distinct word's lattice is built once for a
@@ -18,6 +18,7 @@ the row's key, so a rerun on other partitions gives the same rows.
 from __future__ import annotations
 
 import itertools
+import math
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -34,7 +35,7 @@ from featurestream.llm.text_bytes import mix, powers
 SPACE, LITERAL, BREAK = "▁", 0x10FFFE, 0x10FFFF
 FIRST_BYTE = 3
 #: Code points whose words share one set of lattices, and those walked at once.
-SHARED, CHUNK = 4_000_000, 500_000
+SHARED, CHUNK = 6_000_000, 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -43,17 +44,24 @@ _STEP, _PLACE = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 @dataclass
 class Vocabulary:
-    """Pieces in the order of their hashes, with ids and probabilities, and the bytes of every id."""
+    """Pieces in the order of their hashes, with ids and probabilities, and the bytes of every id.
+
+    ``begun`` tells by a hash's first 20 bits whether a longer piece may begin so.
+    """
 
     hashes: np.ndarray
+    begun: np.ndarray
     ids: np.ndarray
     chances: np.ndarray
     longest: int
     content: list[bytes]
 
-    def find(self, coded: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are pieces, and which pieces they are; ``table`` comes from ``index``."""
-        where = table[(coded >> np.uint64(44)).astype(np.int64)]
+    def find(self, coded: np.ndarray, short: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and which pieces they are.
+
+        ``short`` holds the hashes' first 20 bits, and ``table`` comes from ``index``.
+        """
+        where = table[short]
         at = np.flatnonzero(where)
         where = where[at] - 1
         crowded = np.flatnonzero(where < 0)
@@ -97,10 +105,13 @@ def load_vocabulary(path: str) -> Vocabulary:
             if SPACE not in text[1:]:
                 found[text] = piece
     rank = np.arange(1, len(found) + 1)
-    hashes = np.array([_string_sums(np.array([ord(c) for c in text]))[-1] for text in found], np.uint64)
+    sums = [_string_sums(np.array([ord(c) for c in text]))[1:] for text in found]
+    hashes = np.array([own[-1] for own in sums], np.uint64)
+    begun = np.zeros(1 << 20, bool)
+    begun[(np.concatenate([own[:-1] for own in sums]) >> np.uint64(44)).astype(np.int64)] = True
     order = np.argsort(hashes)
     chances = 1 / (rank + 1.0) / (1 / (rank + 1.0)).sum()
-    return Vocabulary(hashes[order], np.array(list(found.values()))[order], chances[order], max(map(len, found)), content)
+    return Vocabulary(hashes[order], begun, np.array(list(found.values()))[order], chances[order], max(map(len, found)), content)
 
 
 @dataclass
@@ -125,8 +136,13 @@ def build(words: np.ndarray, vocabulary: Vocabulary) -> Lattices:
     n = len(points)
     hashed, back, table = _string_sums(points), powers(_INVERSE, n), vocabulary.index()
     found, counts, reach = [], np.zeros(n, np.int64), np.arange(1, n + 1)
+    alive = np.arange(n)
     for length in range(1, min(vocabulary.longest, n) + 1):
-        at, piece = vocabulary.find((hashed[length:] - hashed[:-length]) * back[: n + 1 - length], table)
+        alive = alive[: np.searchsorted(alive, n - length, side="right")]
+        coded = (hashed[alive + length] - hashed[alive]) * back[alive]
+        short = (coded >> np.uint64(44)).astype(np.int64)
+        at, piece = vocabulary.find(coded, short, table)
+        at, alive = alive[at], alive[vocabulary.begun[short]]
         if length == 1:
             # a character without a piece is spelt in bytes
             bare = np.ones(n, bool)
@@ -179,7 +195,7 @@ def build(words: np.ndarray, vocabulary: Vocabulary) -> Lattices:
 
 @dataclass
 class Walk:
-    """Steps in text order: word number, slot, arc, log chance, and log chance of the slot's other arcs."""
+    """Steps in text order: word number, slot, arc, log chance, and chance of the slot's other arcs."""
 
     word: np.ndarray
     slot: np.ndarray
@@ -214,22 +230,28 @@ def walk(lattices: Lattices, slots: np.ndarray, keys: np.ndarray) -> Walk:
             part[at] = values
     chance = lattices.chances[parts[2]]
     others = np.where(firsts[parts[1] + 1] - firsts[parts[1]] > 1, np.maximum(1 - chance, 1e-12), 0)
-    with np.errstate(divide="ignore"):
-        return Walk(*parts, np.log(chance), np.log(others))
+    return Walk(*parts, np.log(chance), others)
 
 
-def below(top: float, places: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Gumbel values at ``places`` on condition that they are below ``top``; ``draws`` are uniform."""
-    return -np.logaddexp(-top, np.log(-np.log(draws)) - places)
+def below(top: float, mass: float, draw: float) -> float:
+    """The perturbed maximum of a set with this probability, on condition that it is below ``top``.
+
+    ``draw`` is uniform between 0 and 1.
+    """
+    if mass <= 0:
+        return -math.inf
+    one, two = -top, math.log(-math.log(draw)) - math.log(mass)
+    return -max(one, two) - math.log1p(math.exp(-abs(one - two)))
 
 
 @dataclass
 class Path:
-    """One drawn segmentation, and the sets of segmentations that leave it at each step."""
+    """One drawn segmentation, and the segmentations that leave it: their chance by step, and their maximum."""
 
     steps: Walk
-    before: np.ndarray
-    maxima: np.ndarray
+    log: float
+    leaving: np.ndarray
+    maximum: float
     used: dict[int, list[int]]
 
 
@@ -274,35 +296,42 @@ def draw_paths(lattices: Lattices, starts: np.ndarray, firsts: np.ndarray, seeds
         steps = walk(lattices, slots[words], keys)
         steps.word = words[steps.word]
         cuts = np.searchsorted(steps.word, firsts)
+        # four numbers between 0 and 1 for each text
+        random = mix(mix(seeds)[:, None] + np.arange(4 * draw + 1, 4 * draw + 5, dtype=np.uint64))
+        random = (((random >> np.uint64(12)) + 0.5) * 2.0**-52).tolist()
         slots, live = starts.copy(), np.zeros(len(starts), bool)
         for t in range(len(seeds)):
             if firsts[t] == firsts[t + 1] or (draw and opened[t] is None):
                 continue
             new = Walk(*(x[cuts[t] : cuts[t + 1]] for x in vars(steps).values()))
-            random = np.random.default_rng([int(seeds[t]), draw])
             kept, used = 0, {}
             if draw:
                 # the new path follows its parent up to where it leaves it
                 parent, kept, arc, top = opened[t]
                 old = parent.steps
                 used = {kept: [*parent.used.get(kept, [old.arc[kept]]), arc]}
-                chance, rest = lattices.chances[arc], others(lattices, old.slot[kept], used[kept]).sum()
-                joint = (old.word[kept], old.slot[kept], arc, np.log(chance), np.log(rest) if rest else -np.inf)
+                rest = others(lattices, old.slot[kept], used[kept]).sum()
+                joint = (old.word[kept], old.slot[kept], arc, np.log(lattices.chances[arc]), rest)
                 new = Walk(*(np.concatenate([a[:kept], [b], c]) for a, b, c in zip(vars(old).values(), joint, vars(new).values())))
             else:
-                top = -np.log(-np.log(random.uniform(1e-300, 1)))
+                top = -math.log(-math.log(random[t][0]))
             before = np.append(0, np.cumsum(new.log))
-            maxima = np.full(len(new.log), -np.inf)
-            maxima[kept:] = below(top, before[kept:-1] + new.rest[kept:], 1 - random.random(len(maxima) - kept))
-            paths[t].append(Path(new, before, maxima, used))
+            leaving = np.exp(before[:-1]) * new.rest
+            leaving[:kept] = 0
+            paths[t].append(Path(new, float(before[-1]), leaving, below(top, float(leaving.sum()), random[t][1]), used))
             # the set to open next, over all paths
-            best = max(paths[t], key=lambda p: p.maxima.max())
-            at = int(best.maxima.argmax())
-            tops[t], best.maxima[at], opened[t] = float(best.maxima[at]), -np.inf, None
+            best = max(paths[t], key=lambda p: p.maximum)
+            tops[t], opened[t] = best.maximum, None
             if tops[t] > -np.inf and draw + 1 < k:
+                sums = np.cumsum(best.leaving)
+                at = int(np.searchsorted(sums, random[t][2] * sums[-1], side="right"))
+                best.leaving[at] = 0
+                best.maximum = below(tops[t], float(best.leaving.sum()), random[t][3])
                 slot, word = best.steps.slot[at], best.steps.word[at]
                 left = others(lattices, slot, best.used.get(at, [best.steps.arc[at]]))
-                arc = int(lattices.firsts[slot] + random.choice(len(left), p=left / left.sum()))
+                # how far the draw is into its step's share is a draw of its own
+                within = (random[t][2] * sums[-1] - (sums[at - 1] if at else 0)) / (sums[at] - (sums[at - 1] if at else 0))
+                arc = int(lattices.firsts[slot] + np.searchsorted(np.cumsum(left), within * left.sum(), side="right"))
                 opened[t] = (best, at, arc, tops[t])
                 live[word : firsts[t + 1]] = True
                 slots[word] = slot + lattices.lengths[arc]
@@ -310,9 +339,9 @@ def draw_paths(lattices: Lattices, starts: np.ndarray, firsts: np.ndarray, seeds
     for found, top in zip(paths, tops):
         rows = [] if found else [(np.zeros(0, np.int32), 0.0, 0.0)]
         for path in found:
-            gap = path.before[-1] - top
+            gap = path.log - top
             inclusion = gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700)))))
-            rows.append((_spell(lattices.pieces[path.steps.arc]), float(path.before[-1]), inclusion))
+            rows.append((_spell(lattices.pieces[path.steps.arc]), path.log, inclusion))
         out.append(rows)
     return out
 
@@ -340,7 +369,7 @@ def _spell(pieces: np.ndarray) -> np.ndarray:
 
 def decode_ids(ids: list[int], content: list[bytes]) -> str:
     """The text of a piece sequence, without the space that encoding puts first."""
-    return b"".join([content[i] for i in ids])[1:].decode("utf-8", "replace")
+    return b"".join(map(content.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def _rows(keys: pa.Array, texts: list[str], first: int, samples: list[Sample], content: list[bytes]) -> pa.RecordBatch:
