@@ -1,23 +1,14 @@
-"""Reading tables and cutting lineage for the operators of this package."""
+"""Reading tables for the operators of this package."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurestream.session import work_root
+from featurestream.session import settle
+
+__all__ = ["read", "settle"]
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder, with whatever columns it has."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def settle(frame: DataFrame) -> DataFrame:
-    """The frame written once to the shared checkpoint folder and read from there.
-
-    Later steps neither repeat its work nor depend on executors that may be
-    lost. Spark removes the files when the frame is no longer referenced, if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    work_root(frame.sparkSession)
-    return frame.checkpoint()
