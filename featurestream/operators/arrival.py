@@ -6,149 +6,49 @@ the valid events that arrived before it (none for the first), and its
 *watermark* is the front minus the allowed delay. A (event, window) pair is
 dropped when the window ends at or before the event's watermark.
 
-The front is a running maximum over a total order, a prefix scan. A window
-function without a partition would run it in one task; instead the events
-are range-partitioned on the arrival order into evenly sized slices, each
-slice computes its own running maximum (an Arrow-batched ``mapInPandas``
-pass over its sorted rows), and the maxima of earlier slices, one row per
-slice, are broadcast back and combined. The work is parallel however the
-arrivals are distributed in time, and the broadcast side is bounded by the
-slice count.
+The front is a running maximum over a total order, a prefix scan; ``scan``
+spreads it over slices of the arrival order.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from featurestream.session import new_run_dir
 
-# The scan functions of this module run in Spark's Python workers. Shipping
-# them by value lets workers run them without this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from featurestream.operators.scan import slice_rows, with_earlier_slices
 
 DEFAULT_DELAY_SECONDS = 30
 
-# Stands for "no event time" in the scan: below any real timestamp.
-NO_TIME = -(2**63)
-
-
-def default_slices(df: DataFrame) -> int:
-    """Slices for a scan: one per input partition, at most the shuffle partition count.
-
-    The input partition count follows the data size (file splits), so small
-    inputs get few slices and large ones as many as a shuffle would use.
-    Counting partitions only plans the input; it runs no job.
-    """
-    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, df.rdd.getNumPartitions()))
-
-
-def _running_front(batches):
-    """Per arrival slice: exclusive running max of event times, adjacent copies dropped.
-
-    Rows arrive sorted by (arrival micros, event_seq); copies of one message
-    share both, so they are adjacent and only the first is kept.
-    """
-    from pyspark import TaskContext
-
-    slice_id = TaskContext.get().partitionId()
-    running = NO_TIME
-    last_key = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        arrival = pdf["_arrival_us"].to_numpy()
-        seq = pdf["event_seq"].to_numpy()
-        copy = np.zeros(len(pdf), dtype=bool)
-        copy[1:] = (arrival[1:] == arrival[:-1]) & (seq[1:] == seq[:-1])
-        if last_key is not None:
-            copy[0] = arrival[0] == last_key[0] and seq[0] == last_key[1]
-        last_key = (arrival[-1], seq[-1])
-        pdf = pdf[~copy]
-        if pdf.empty:
-            continue
-        times = pdf["_time_us"].to_numpy(dtype=np.int64)
-        inclusive = np.maximum.accumulate(np.maximum(times, running))
-        exclusive = np.empty_like(inclusive)
-        exclusive[0] = running
-        exclusive[1:] = inclusive[:-1]
-        running = int(inclusive[-1])
-        yield pdf.assign(_local_front=exclusive, _slice=np.int32(slice_id))
-
 
 def with_front(
     events: DataFrame,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
     slices: int | None = None,
     initial_front: Column | None = None,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """Adds ``front`` and ``watermark`` to each distinct event, in arrival order.
 
     ``events`` has ``event_seq``, ``ingest_time`` and ``row_time`` (null for an
     invalid event, which then moves nothing). Copies sharing an event_seq
     collapse to one row. ``initial_front`` is the front carried in from
-    earlier input (a live job's previous micro-batches). The scanned slices
-    are written once as a table under ``work_dir`` (default: a new folder
-    under the session's checkpoint directory) and read back, so the two
-    passes over them (slice maxima, then the combine) see the same slices,
-    also after an executor is lost, and the scan runs only once.
+    earlier input (a live job's previous micro-batches).
     """
-    spark = events.sparkSession
-    work_dir = work_dir or new_run_dir(spark, "arrival-front")
-    n = slices or default_slices(events)
-    other = [c for c in events.columns if c not in ("row_time", "ingest_time")]
-    other_fields = [f for f in events.schema.fields if f.name in other]
-    keyed = events.select(
-        *other,
-        F.coalesce(F.unix_micros("row_time"), F.lit(NO_TIME)).alias("_time_us"),
-        F.unix_micros("ingest_time").alias("_arrival_us"),
-    )
-    out_schema = T.StructType(
-        other_fields
-        + [
-            T.StructField("_time_us", T.LongType(), False),
-            T.StructField("_arrival_us", T.LongType()),
-            T.StructField("_local_front", T.LongType(), False),
-            T.StructField("_slice", T.IntegerType(), False),
-        ]
-    )
-    (
-        keyed.repartitionByRange(n, "_arrival_us", "event_seq")
-        .sortWithinPartitions("_arrival_us", "event_seq")
-        .mapInPandas(_running_front, out_schema)
-        .write.mode("overwrite")
-        .parquet(work_dir)
-    )
-    scanned = spark.read.schema(out_schema).parquet(work_dir)
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_fronts = (
-        scanned.groupBy("_slice")
-        .agg(F.max("_time_us").alias("_slice_max"))
-        .select("_slice", F.max("_slice_max").over(earlier).alias("_before"))
-    )
-    combined = scanned.join(F.broadcast(slice_fronts), "_slice", "left")
-    parts = [F.col("_local_front"), F.coalesce(F.col("_before"), F.lit(NO_TIME))]
+    order = ["ingest_time", "event_seq"]
+    sliced = with_earlier_slices(slice_rows(events, order, slices), [], "row_time")
+    arrived = Window.partitionBy("_slice").orderBy(*order)
+    fronts = [F.max("row_time").over(arrived.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carried")]
     if initial_front is not None:
-        parts.append(F.coalesce(F.unix_micros(initial_front), F.lit(NO_TIME)))
-    front_us = F.greatest(*parts)
-    known = front_us > F.lit(NO_TIME)
-    front = F.when(known, F.timestamp_micros(front_us))
-    watermark = F.when(known, F.timestamp_micros(front_us - F.lit(delay_seconds * 1_000_000)))
-    return combined.select(
-        *other,
-        F.when(F.col("_time_us") > F.lit(NO_TIME), F.timestamp_micros("_time_us")).alias(
-            "row_time"
-        ),
-        F.timestamp_micros("_arrival_us").alias("ingest_time"),
-        front.alias("front"),
-        watermark.alias("watermark"),
+        fronts.append(initial_front)
+    # copies of a message share its arrival time, so they are neighbours
+    copy = (F.lag("event_seq").over(arrived) == F.col("event_seq")) & (
+        F.lag("ingest_time").over(arrived) == F.col("ingest_time")
+    )
+    return (
+        sliced.withColumn("front", F.greatest(*fronts))
+        .withColumn("_copy", F.coalesce(copy, F.lit(False)))
+        .where(~F.col("_copy"))
+        .withColumn("watermark", F.col("front") - F.make_dt_interval(secs=F.lit(delay_seconds)))
+        .drop("_copy", "_slice", "_carried")
     )
 
 

@@ -8,10 +8,10 @@ unknown id gets the category 'Unknown'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurestream.operators.scan import segmented_running_max
+from featurestream.operators.scan import carry_forward
 
 UNKNOWN = "Unknown"
 
@@ -78,82 +78,16 @@ def register_category_function(
     return function_name
 
 
-def category_intervals(changes: DataFrame) -> DataFrame:
-    """What the metadata log said about each content id over time.
-
-    One row per content id and distinct ``logged_at``: from ``valid_from``
-    (that time) to ``valid_to`` (the content's next change, null if none)
-    the known category is the one of the change with the greatest offset
-    logged so far, 'Unknown' when that category is null. The changes are
-    first reduced to one row per (content id, time) by a hash aggregate; the
-    running greatest offset per content is then a segmented parallel scan
-    (``scan.segmented_running_max``), so no content id is sorted in one task;
-    its category comes back through an equi-join on the unique offset.
-    """
-    usable = changes.filter(F.col("content_id").isNotNull())
-    per_time = usable.groupBy("content_id", "logged_at").agg(
-        F.max("change_offset").alias("change_offset")
-    )
-    states = segmented_running_max(per_time, "content_id", "logged_at", "change_offset")
-    categories = usable.select(
-        F.col("change_offset").alias("_offset"), F.col("category").alias("_logged_category")
-    )
-    return states.join(categories, states["running_max"] == categories["_offset"], "left").select(
-        "content_id",
-        F.col("logged_at").alias("valid_from"),
-        F.col("next_order").alias("valid_to"),
-        F.coalesce(F.col("_logged_category"), F.lit(UNKNOWN)).alias("category"),
-    )
-
-
-def _day_buckets(start: Column, end: Column) -> Column:
-    return F.sequence(
-        F.date_trunc("day", start),
-        F.date_trunc("day", F.greatest(start, end)),
-        F.expr("INTERVAL 1 DAY"),
-    )
-
-
 def with_category_as_arrived(
     events: DataFrame, changes: DataFrame, time_col: str = "ingest_time"
 ) -> DataFrame:
     """Adds ``category`` as known when each event arrived (an as-of join).
 
     The category is that of the metadata change with the greatest offset
-    logged at or before the event's arrival; null when there is none or the
-    content id is null. The as-of join is an equi-join on (content_id, day)
-    with a range filter: each change interval is listed under the days it
-    covers within the span of arrivals, so every event meets
-    only the few intervals of its own content and day. Hot content ids are
-    left to adaptive skew-join splitting; no content id is sorted in one task.
+    logged at or before the event's arrival, 'Unknown' if that category is
+    null; null when there is no such change or the content id is null.
     """
-    intervals = category_intervals(changes)
-    first_arrival = events.select(F.min(time_col)).scalar()
-    last_arrival = events.select(F.max(time_col)).scalar()
-    # Days are listed only where arrivals exist, so an interval that spans a
-    # long history costs at most the event span in days.
-    spans = intervals.filter(
-        F.col("valid_to").isNull() | (F.col("valid_to") > first_arrival)
-    ).select(
-        F.col("content_id").alias("_c"),
-        "valid_from",
-        "valid_to",
-        F.col("category").alias("_category"),
-        F.explode(
-            _day_buckets(
-                F.greatest(F.col("valid_from"), first_arrival),
-                F.least(F.coalesce(F.col("valid_to"), last_arrival), last_arrival),
-            )
-        ).alias("_span_day"),
-    )
-    keyed = events.withColumn("_day", F.date_trunc("day", F.col(time_col)))
-    cond = (
-        (keyed["content_id"] == spans["_c"])
-        & (keyed["_day"] == spans["_span_day"])
-        & (keyed[time_col] >= spans["valid_from"])
-        & (spans["valid_to"].isNull() | (keyed[time_col] < spans["valid_to"]))
-    )
-    joined = keyed.join(spans, cond, "left")
-    return joined.withColumn("category", F.col("_category")).drop(
-        "_c", "_day", "_span_day", "valid_from", "valid_to", "_category"
-    )
+    change = F.struct("change_offset", "category")
+    known = carry_forward(events, F.col(time_col), changes, F.col("logged_at"), change, ["content_id"], "_change")
+    category = F.when(F.col("_change").isNotNull(), F.coalesce(F.col("_change.category"), F.lit(UNKNOWN)))
+    return known.withColumn("category", category).drop("_change")

@@ -1,174 +1,87 @@
-"""Segmented running maximum in a total order, as a parallel scan.
-
-For rows with a segment key (a content id) and an order key (a time), this
-adds the running maximum of a value within the segment, up to and including
-each row, and the order key of the segment's next row. A window function
-partitioned by the segment would sort a whole segment in one task, however
-large; here the rows are range-partitioned on (segment, order) into evenly
-sized slices, each slice is scanned in order (Arrow batches through
-``mapInPandas``), and the slice boundaries are stitched from a summary of at
-most two rows per slice, so a segment that holds a third of all rows spans
-many slices and tasks.
+"""Running maxima in a total order, spread evenly over tasks.
+
+A window function over the whole order, or over one large segment of it (a
+popular content id), would run in one task. Here the rows are range-partitioned
+on the order into slices of equal size. A window function runs within each
+slice, and the best value of the earlier slices, one row for each slice and
+segment, is joined to it. Everything stays on the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from featurestream.operators.arrival import default_slices
-from featurestream.session import new_run_dir
-
-# The scan functions of this module run in Spark's Python workers. Shipping
-# them by value lets workers run them without this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NONE = -(2**63)
-
-
-def _scan_slice(segment: str):
-    def scan(batches):
-        from pyspark import TaskContext
-
-        slice_id = TaskContext.get().partitionId()
-        held = None
-        carry_seg, carry_max = None, None
-        emitted_first = False
-
-        def frame(rows, run, nxt, last):
-            nonlocal emitted_first
-            first = np.zeros(len(rows), dtype=bool)
-            if not emitted_first and len(rows):
-                first[0] = True
-                emitted_first = True
-            flags = np.zeros(len(rows), dtype=bool)
-            if last and len(rows):
-                flags[-1] = True
-            return rows.assign(
-                _run=run, _next=nxt, _first=first, _last=flags, _slice=np.int32(slice_id)
-            )
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            seg = pdf[segment].to_numpy(dtype=object)
-            val = pdf["_value"].to_numpy(dtype=np.int64)
-            order = pdf["_order"].to_numpy(dtype=np.int64)
-            starts = np.ones(len(pdf), dtype=bool)
-            starts[1:] = seg[1:] != seg[:-1]
-            if carry_seg is not None and seg[0] == carry_seg:
-                starts[0] = False
-            groups = np.cumsum(starts)
-            run = pd.Series(val).groupby(groups).cummax().to_numpy()
-            if not starts[0]:
-                first_group = groups == groups[0]
-                run[first_group] = np.maximum(run[first_group], carry_max)
-            nxt = np.full(len(pdf), NONE, dtype=np.int64)
-            nxt[:-1] = np.where(seg[1:] == seg[:-1], order[1:], NONE)
-            if len(pdf) > 1:
-                yield frame(pdf.iloc[:-1], run[:-1], nxt[:-1], last=False)
-                carry_seg, carry_max = seg[-2], int(run[-2])
-            held = pdf.iloc[-1:].reset_index(drop=True)
-        if held is not None:
-            value = int(held["_value"].iloc[0])
-            if carry_seg is not None and held[segment].iloc[0] == carry_seg:
-                value = max(value, carry_max)
-            yield frame(held, np.array([value]), np.array([NONE]), last=True)
-
-    return scan
-
-
-def segmented_running_max(
-    rows: DataFrame,
-    segment: str,
-    order: str,
-    value: str,
-    slices: int | None = None,
-    work_dir: str | None = None,
+
+from featurestream.session import settle
+
+SMALLEST_SLICE = 4 << 20
+
+
+def default_slices(rows: DataFrame) -> int:
+    """As many slices as Spark would cut the tables behind ``rows`` into; runs no job."""
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = [leaves.apply(k) for k in range(leaves.size())]
+    # frames that were written in between have partitions already, but no size to go by
+    ready = [leaf for leaf in leaves if leaf.getClass().getSimpleName() == "LogicalRDD"]
+    size = sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves if leaf not in ready)
+    largest = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    each = max(SMALLEST_SLICE, min(largest, size // spark.sparkContext.defaultParallelism))
+    return max(1, -(-size // each) + sum(leaf.rdd().getNumPartitions() for leaf in ready))
+
+
+def slice_rows(rows: DataFrame, order: list[str], slices: int | None = None) -> DataFrame:
+    """``rows`` with ``_slice``, rising in ``order``; rows that tie in the order share a slice.
+
+    The slices are settled: later steps see the same ones, also after an
+    executor is lost.
+    """
+    ranged = rows.repartitionByRange(slices or default_slices(rows), *order)
+    return settle(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def with_earlier_slices(sliced: DataFrame, segment: list[str], value: str) -> DataFrame:
+    """``sliced`` with ``_carried``: the greatest ``value`` of the row's segment in earlier slices."""
+    earlier = Window.partitionBy(*segment).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    best = sliced.groupBy(*segment, "_slice").agg(F.max(value).alias("_slice_max"))
+    carried = best.select(*segment, "_slice", F.max("_slice_max").over(earlier).alias("_carried"))
+    if not segment:
+        return sliced.join(F.broadcast(carried), "_slice")  # one row for each slice
+    names = {c: f"_of_{c}" for c in segment}
+    carried = carried.where("_carried is not null").withColumnsRenamed(names | {"_slice": "_in"})
+    same = [sliced[c] == carried[n] for c, n in names.items()]
+    return sliced.join(carried, [*same, sliced["_slice"] == carried["_in"]], "left").drop("_in", *names.values())
+
+
+def running_max(
+    rows: DataFrame, segment: list[str], order: list[str], value: str, slices: int | None = None, earlier: bool = False
 ) -> DataFrame:
-    """Adds ``running_max`` and ``next_order`` to rows unique per (segment, order).
+    """``rows`` with ``running_max``: the greatest ``value`` of the segment up to the row.
 
-    ``order`` is a timestamp and ``value`` a non-null long. ``running_max``
-    is the greatest value of the segment's rows up to and including this
-    one in ``order``; ``next_order`` is the order of the segment's next row,
-    null for its last. The scanned slices are written once under
-    ``work_dir`` (default: a new folder under the checkpoint directory).
+    The row itself counts unless only ``earlier`` ones are asked for.
     """
-    spark = rows.sparkSession
-    n = slices or default_slices(rows)
-    work_dir = work_dir or new_run_dir(spark, "segment-scan")
-    seg_field = next(f for f in rows.schema.fields if f.name == segment)
-    keyed = rows.select(
-        F.col(segment),
-        F.unix_micros(F.col(order)).alias("_order"),
-        F.col(value).cast("bigint").alias("_value"),
-    )
-    out_schema = T.StructType(
-        [
-            seg_field,
-            T.StructField("_order", T.LongType()),
-            T.StructField("_value", T.LongType()),
-            T.StructField("_run", T.LongType()),
-            T.StructField("_next", T.LongType()),
-            T.StructField("_first", T.BooleanType()),
-            T.StructField("_last", T.BooleanType()),
-            T.StructField("_slice", T.IntegerType()),
-        ]
-    )
-    (
-        keyed.repartitionByRange(n, segment, "_order")
-        .sortWithinPartitions(segment, "_order")
-        .mapInPandas(_scan_slice(segment), out_schema)
-        .write.mode("overwrite")
-        .parquet(work_dir)
-    )
-    scanned = spark.read.schema(out_schema).parquet(work_dir)
+    tagged = with_earlier_slices(slice_rows(rows, [*segment, *order], slices), segment, value)
+    upto = Window.partitionBy("_slice", *segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, -int(earlier))
+    best = F.greatest(F.max(value).over(upto), F.col("_carried"))
+    return tagged.withColumn("running_max", best).drop("_slice", "_carried")
 
-    # At most two rows per slice: its first row and its last row.
-    firsts = scanned.filter("_first").select(
-        "_slice", F.col(segment).alias("_first_seg"), F.col("_order").alias("_first_order")
-    )
-    lasts = scanned.filter("_last").select(
-        "_slice", F.col(segment).alias("_last_seg"), F.col("_run").alias("_last_run")
-    )
-    # The carry into a slice: the best of earlier slices that end in its first segment.
-    earlier = lasts.alias("e")
-    carry = (
-        firsts.alias("f")
-        .join(
-            earlier,
-            (F.col("e._last_seg") == F.col("f._first_seg")) & (F.col("e._slice") < F.col("f._slice")),
-        )
-        .groupBy(F.col("f._slice").alias("_slice"))
-        .agg(F.max("e._last_run").alias("_carry"))
-    )
-    # The row after a slice's last row: the first row of the next slice.
-    following = Window.orderBy("_slice")
-    nexts = firsts.select(
-        F.col("_slice"),
-        F.lead("_first_seg").over(following).alias("_next_seg"),
-        F.lead("_first_order").over(following).alias("_next_first"),
-    )
-    info = firsts.join(carry, "_slice", "left").join(nexts, "_slice", "left")
 
-    joined = scanned.join(F.broadcast(info), "_slice", "left")
-    in_carried = (F.col(segment) == F.col("_first_seg")) & F.col("_carry").isNotNull()
-    running = F.when(in_carried, F.greatest("_run", "_carry")).otherwise(F.col("_run"))
-    nxt = F.when(F.col("_next") != F.lit(NONE), F.col("_next")).when(
-        F.col("_last") & (F.col(segment) == F.col("_next_seg")), F.col("_next_first")
-    )
-    return joined.select(
-        F.col(segment),
-        F.timestamp_micros("_order").alias(order),
-        F.col("_value").alias(value),
-        running.alias("running_max"),
-        F.timestamp_micros(nxt).alias("next_order"),
+def carry_forward(
+    rows: DataFrame, at: Column, states: DataFrame, since: Column, value: Column, segment: list[str], name: str
+) -> DataFrame:
+    """``rows`` with ``name``: the greatest ``value`` of the segment's states since ``at`` or before.
+
+    An as-of join in linear time: rows and states of a segment (none: all) are
+    put in one order, states first where they tie, and the best state is
+    carried forward. Null where there is no state yet or a segment column is
+    null.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("_row")
+    both = rows.select(*segment, at.alias("_at"), F.lit(1).alias("_kind"), row).unionByName(
+        states.dropna(subset=segment or None, how="any" if segment else "all").select(
+            *segment, since.alias("_at"), F.lit(0).alias("_kind"), value.alias("_value")
+        ),
+        allowMissingColumns=True,
     )
+    found = running_max(both, segment, ["_at", "_kind"], "_value").where("_kind = 1")
+    return found.select("_row.*", F.col("running_max").alias(name))

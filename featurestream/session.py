@@ -11,28 +11,31 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "featurestream",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session configured for this library (AQE on, UTC, no web UI)."""
+    """A session configured for this library (UTC, no web UI, checkpoints cleaned up).
+
+    The master and the number of shuffle partitions are left to the cluster's
+    settings, such as those that ``spark-submit`` passes, unless given here.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return prepare(builder.getOrCreate())
@@ -69,3 +72,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def settle(frame: DataFrame) -> DataFrame:
+    """The frame written once to the shared checkpoint folder and read from there.
+
+    Later steps neither repeat its work nor depend on executors that may be
+    lost. Spark removes the files when the frame is no longer referenced, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    work_root(frame.sparkSession)
+    return frame.checkpoint()

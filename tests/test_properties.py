@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from featurestream.plans import features as feature_jobs
@@ -36,12 +39,18 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_no_unpartitioned_window_over_events(spark):
     """The only unpartitioned window in the lateness plan ranks slice maxima, not events."""
-    plan = _plan(lateness.lateness_buckets(spark, data_dir("sf0.001")))
-    for line in plan.splitlines():
-        if "Window [" in line and "windowspecdefinition(" in line:
-            spec = line.split("windowspecdefinition(")[1]
-            if spec.startswith("_slice"):
-                assert "_slice_max" in line
+    frame = lateness.lateness_buckets(spark, data_dir("sf0.001"))
+    specs = [s for line in _plan(frame).splitlines() if "Window [" in line for s in line.split("windowspecdefinition(")[1:]]
+    whole = [s for s in specs if re.match(r"\w+#\d+L? (ASC|DESC)", s)]
+    assert specs and all(s.startswith("_slice#") for s in whole)
+    tops = frame.sparkSession.range(1)  # an unpartitioned window over rows is told apart
+    bad = _plan(tops.select(F.max("id").over(Window.orderBy("id"))))
+    assert re.search(r"windowspecdefinition\(id#\d+L? ASC", bad)
+
+
+def test_lateness_plans_stay_on_the_jvm(spark):
+    for job in (lateness.lateness_buckets, lateness.drop_rate_by_window, replay.feature_skew_report):
+        assert "Python" not in (plan := _plan(job(spark, data_dir("sf0.001")))) and "Pandas" not in plan
 
 
 def test_kept_and_dropped_pairs_cover_every_pair(spark):

@@ -1,4 +1,4 @@
-"""The segmented running maximum against a sequential brute force."""
+"""The running maximum over slices against a sequential brute force."""
 
 from __future__ import annotations
 
@@ -7,47 +7,47 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from featurestream.operators.scan import segmented_running_max
+from featurestream.operators import dimension, scan
 
 BASE = datetime(2026, 3, 9)
 
 
 def _rows(seed: int, n: int):
+    """Distinct (segment, time) rows; one segment holds about a third of them."""
     rng = random.Random(seed)
-    # One segment holds about a third of the rows.
     segments = ["hot"] * 6 + [f"s{i}" for i in range(12)]
-    seen, rows = set(), []
-    while len(rows) < n:
-        seg = rng.choice(segments)
-        t = BASE + timedelta(seconds=rng.randint(0, 500))
-        if (seg, t) in seen:
-            continue
-        seen.add((seg, t))
-        rows.append((seg, t, rng.randint(0, 1000)))
-    return rows
-
-
-def _brute(rows):
-    out = {}
-    by_seg = {}
-    for seg, t, v in rows:
-        by_seg.setdefault(seg, []).append((t, v))
-    for seg, items in by_seg.items():
-        items.sort()
-        best = None
-        for i, (t, v) in enumerate(items):
-            best = v if best is None else max(best, v)
-            nxt = items[i + 1][0] if i + 1 < len(items) else None
-            out[(seg, t)] = (best, nxt)
-    return out
+    keys = {(rng.choice(segments), BASE + timedelta(seconds=rng.randint(0, 500))) for _ in range(n)}
+    return [(*key, rng.choice([None, rng.randint(0, 1000)])) for key in sorted(keys)]
 
 
 @pytest.mark.parametrize("seed,slices", [(1, 1), (2, 3), (3, 6), (4, 9)])
-def test_segmented_running_max(spark, seed, slices):
+def test_running_max(spark, seed, slices):
     rows = _rows(seed, 300)
     df = spark.createDataFrame(rows, "seg string, t timestamp, v long")
-    got = {
-        (r.seg, r.t): (r.running_max, r.next_order)
-        for r in segmented_running_max(df, "seg", "t", "v", slices=slices).collect()
-    }
-    assert got == _brute(rows)
+    got = {(r.seg, r.t): r.running_max for r in scan.running_max(df, ["seg"], ["t"], "v", slices=slices).collect()}
+    best: dict[str, int | None] = {}
+    for seg, t, v in rows:
+        best[seg] = max((x for x in (best.get(seg), v) if x is not None), default=None)
+        assert got.pop((seg, t)) == best[seg]
+    assert not got
+
+
+def test_slices_grow_with_the_input(spark):
+    small, large = (scan.default_slices(spark.range(n)) for n in (1000, 10**10))
+    assert small == 1 and large > 100
+
+
+def test_busy_content_is_enriched_as_of_arrival(spark):
+    rng = random.Random(7)
+    at = lambda: BASE + timedelta(seconds=rng.randint(0, 3000))
+    changes = [(n, rng.choice(["hot", "hot", "c1", None]), rng.choice(["a", "b", None]), at()) for n in range(2000)]
+    events = [(n, rng.choice(["hot", "hot", "c1", "c2", None]), at()) for n in range(3000)]
+    enriched = dimension.with_category_as_arrived(
+        spark.createDataFrame(events, "event_seq long, content_id string, ingest_time timestamp"),
+        spark.createDataFrame(changes, "change_offset long, content_id string, category string, logged_at timestamp"),
+    )
+    assert "BETWEEN" not in (plan := enriched._jdf.queryExecution().toString()).upper() and "NestedLoop" not in plan
+    got = {r.event_seq: r.category for r in enriched.collect()}
+    for seq, content, arrived in events:
+        known = [(n, category) for n, c, category, logged in changes if c == content and c is not None and logged <= arrived]
+        assert got[seq] == ((max(known, key=lambda k: k[0])[1] or "Unknown") if known else None)
