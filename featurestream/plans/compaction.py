@@ -15,10 +15,12 @@ earlier data, so a retried batch or compaction rewrites the same files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from featurestream.sources.tables import read_if_written
 
 
 class CompactedLog:
@@ -46,14 +48,35 @@ class CompactedLog:
         rows.write.mode("overwrite").parquet(f"{self.log_dir}/batch_id={batch_id}")
 
     def commit(self, spark: SparkSession, batch_id: int) -> None:
-        """Marks ``batch_id`` complete and compacts when it closes an interval."""
-        if (batch_id + 1) % self.compact_every == 0:
+        """Marks ``batch_id`` complete; compacts once enough batches follow the last snapshot.
+
+        Batches are counted, not their numbers, as some batches are empty and
+        never get here.
+        """
+        base = self._last(spark, "snapshots", batch_id - 1)
+        marks = read_if_written(spark, f"{self.root}/commits")
+        since = F.col("batch_id").between(-1 if base is None else base + 1, batch_id - 1)
+        done = 0 if marks is None else marks.where(since).select("batch_id").distinct().count()
+        if done + 1 >= self.compact_every:
             self.view(spark, upto=batch_id).write.mode("overwrite").parquet(
                 f"{self.root}/snapshot_batch={batch_id}"
             )
             self._mark(spark, "snapshots", batch_id)
         self._mark(spark, "commits", batch_id)
 
+    def amend(self, spark: SparkSession, rows: DataFrame) -> bool:
+        """Adds rows from outside the batches; writes nothing if they change no key of the view."""
+        view = self.view(spark)
+        if view is not None:
+            merged = self.latest(view.unionByName(rows, allowMissingColumns=True))
+            if merged.exceptAll(view.select(merged.columns)).isEmpty():
+                return False
+        number = self._last(spark, "amendments", None)
+        number = 0 if number is None else number + 1
+        rows.write.mode("overwrite").parquet(f"{self.root}/amendment_batch={number}")
+        self._mark(spark, "amendments", number)
+        return True
+
     def _mark(self, spark: SparkSession, table: str, batch_id: int) -> None:
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
             "append"
@@ -61,9 +84,8 @@ class CompactedLog:
 
     # -- reading ---------------------------------------------------------------
     def _last(self, spark: SparkSession, table: str, upto: int | None) -> int | None:
-        try:
-            marks = spark.read.parquet(f"{self.root}/{table}")
-        except AnalysisException:
+        marks = read_if_written(spark, f"{self.root}/{table}")
+        if marks is None:
             return None
         if upto is not None:
             marks = marks.filter(F.col("batch_id") <= upto)
@@ -76,17 +98,17 @@ class CompactedLog:
     def view(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """Latest row per key over all batches up to ``upto`` (default: all)."""
         base = self._last(spark, "snapshots", upto)
-        try:
-            rows = spark.read.parquet(self.log_dir)
-        except AnalysisException:
-            rows = None
-        if rows is not None:
+        parts = [] if base is None else [spark.read.parquet(f"{self.root}/snapshot_batch={base}")]
+        log = read_if_written(spark, self.log_dir)
+        if log is not None:
             if base is not None:
-                rows = rows.filter(F.col("batch_id") > base)
+                log = log.filter(F.col("batch_id") > base)
             if upto is not None:
-                rows = rows.filter(F.col("batch_id") <= upto)
-            rows = rows.drop("batch_id")
-        if base is not None:
-            snapshot = spark.read.parquet(f"{self.root}/snapshot_batch={base}")
-            rows = snapshot if rows is None else snapshot.unionByName(rows, allowMissingColumns=True)
-        return None if rows is None else self.latest(rows)
+                log = log.filter(F.col("batch_id") <= upto)
+            parts.append(log.drop("batch_id"))
+        amendments = self._last(spark, "amendments", None)
+        if amendments is not None:
+            parts += [spark.read.parquet(f"{self.root}/amendment_batch={n}") for n in range(amendments + 1)]
+        if not parts:
+            return None
+        return self.latest(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))

@@ -34,13 +34,20 @@ def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     return _frames(raw)
 
 
-def read_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The topic as a stream, from the earliest offset on first start."""
+def read_topic_stream(
+    spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int = 50_000_000
+) -> DataFrame:
+    """The topic as a stream, from the earliest offset on first start.
+
+    A micro-batch takes ``max_offsets_per_trigger`` messages at most, so the
+    first start works through a long topic in steps.
+    """
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .load()
     )
     return _frames(raw)

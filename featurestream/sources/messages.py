@@ -15,9 +15,8 @@ from pyspark.sql import types as T
 from featurestream.functions.times import parse_event_time
 from featurestream.schemas import EVENT_MESSAGE_BODY
 
-CORRUPT = "_corrupt"
-_BODY = T.StructType(EVENT_MESSAGE_BODY.fields + [T.StructField(CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_BODIES = T.ArrayType(EVENT_MESSAGE_BODY)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A usable dwell time: a JSON integer or a string of digits, with an optional sign.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -46,10 +45,17 @@ def decode(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     reason is 'malformed' when the value is null or not a JSON object,
     'missing_timestamp' when the timestamp field is absent or null, and
     'bad_timestamp' when it is not a readable wire event time.
+
+    Spark's parser stops at the end of an object and ignores what follows. As
+    the single element of an array the value must be one object and nothing
+    else. The generator around the parser keeps Catalyst from repeating it in
+    every expression that uses a field.
     """
-    body = F.from_json(F.col(value_col), _BODY, _JSON_OPTIONS)
-    parsed = messages.withColumn("_body", body)
-    is_object = F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT}").isNull()
+    bodies = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")), _BODIES, _STRICT)
+    parsed = messages.select("*", F.explode(F.array(bodies)).alias("_bodies")).withColumn(
+        "_body", F.when(F.size("_bodies") == 1, F.get("_bodies", F.lit(0)))
+    )
+    is_object = F.col("_body").isNotNull()
     ts = F.col("_body.timestamp")
     row_time = parse_event_time(ts)
     reason = (
@@ -66,7 +72,7 @@ def decode(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
         ts.alias("event_ts"),
         row_time.alias("row_time"),
         reason.alias("reason"),
-    ).drop("_body")
+    ).drop("_body", "_bodies")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

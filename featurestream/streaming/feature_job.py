@@ -1,10 +1,12 @@
 """The live feature job: events in, four windowed features out, upserted by key.
 
-One Structured Streaming query reads the event stream with a fixed schema,
-drops copies of a message with Spark's own streaming deduplication, and
+One Structured Streaming query reads the event stream with a fixed schema and
 hands each micro-batch to ``FeatureJob.process_batch``. That step applies
 exactly the operators of the batch and replay jobs:
 
+0. drop copies of messages that earlier batches had. Their ids are kept by day
+   of arrival, which copies share, so a batch looks only at its own days and
+   an event may be delivered at any time without being lost;
 1. validate: unreadable event times are skipped (they never fail the job);
 2. tag each event with its watermark in arrival order, starting from the
    front carried over from earlier batches;
@@ -19,21 +21,22 @@ Every output of batch ``N`` is written to its own ``batch_id=N`` folder with
 overwrite, and batch ``N`` reads only the state written by batch ``N-1``, so
 a retried batch rewrites the same files: replaying a batch changes nothing,
 and a restart resumes from the query checkpoint without loss or double
-counting. The content dimension is materialised once at start.
+counting. The content dimension is materialised once, when the job first starts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from featurestream.operators import arrival, dimension, events, features, records
 from featurestream.plans import store
 from featurestream.session import prepare
+from featurestream.sources.tables import read_if_written
 
 USER_KEYS = ["user_id", "window_start", "window_end"]
 CONTENT_KEYS = ["content_id", "window_start", "window_end"]
@@ -67,10 +70,13 @@ STORE_SCHEMA = (
     "window_start timestamp, window_end timestamp, revision int"
 )
 
-ROWS_PER_SLICE = 2_000_000
+SEEN_SCHEMA = "event_seq bigint, arrival_day date, batch_id bigint"
 
-TUMBLE_FAMILY = "tumble_1m"
-HOP_FAMILY = "hop_15m_5m"
+
+def _short(interval: str) -> str:
+    """An interval as used in a window family's name: '15 minutes' is '15m'."""
+    seconds = int(pd.Timedelta(interval).total_seconds())
+    return next(f"{seconds // size}{unit}" for size, unit in ((3600, "h"), (60, "m"), (1, "s")) if seconds % size == 0)
 
 
 @dataclass(frozen=True)
@@ -81,9 +87,16 @@ class FeatureJobConfig:
     user_window: str = features.ONE_MINUTE
     hop_size: str = features.HOP_SIZE
     hop_slide: str = features.HOP_SLIDE
-    dedupe_horizon: str = "10 minutes"
     compact_every: int = 10
 
+    @property
+    def tumble_family(self) -> str:
+        return f"tumble_{_short(self.user_window)}"
+
+    @property
+    def hop_family(self) -> str:
+        return f"hop_{_short(self.hop_size)}_{_short(self.hop_slide)}"
+
 
 def _merge(parts: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
     return parts.groupBy(*key).agg(
@@ -98,7 +111,7 @@ class FeatureJob:
         self.out_dir = out_dir
         self.dim_path = dim_path
         self.config = config
-        self.store = store.live_store(
+        self.store = store.keyed_store(
             self._path("store"), self._path("changelog"), config.compact_every
         )
 
@@ -113,15 +126,10 @@ class FeatureJob:
 
     def _last_committed_before(self, spark: SparkSession, batch_id: int) -> int | None:
         """The newest batch before ``batch_id`` that committed state (empty batches do not)."""
-        try:
-            row = (
-                spark.read.parquet(self._path("state/commits"))
-                .filter(F.col("batch_id") < batch_id)
-                .agg(F.max("batch_id"))
-                .first()
-            )
-        except AnalysisException:
+        commits = read_if_written(spark, self._path("state/commits"))
+        if commits is None:
             return None
+        row = commits.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()
         return None if row[0] is None else int(row[0])
 
     def _read_state(self, spark: SparkSession, name: str, batch_id: int | None) -> DataFrame | None:
@@ -143,41 +151,50 @@ class FeatureJob:
 
     def _family(self, spark: SparkSession, family: str, path: str, open_: bool) -> DataFrame:
         schema = WINDOW_SCHEMAS[family]
-        try:
-            frame = spark.read.parquet(path)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
-        if "is_open" not in frame.columns:
+        frame = read_if_written(spark, path)
+        if frame is None or "is_open" not in frame.columns:
             return spark.createDataFrame([], schema)
         kept = frame.filter(F.col("is_open") == F.lit(open_))
         return kept.select(*[c.split(" ")[0] for c in schema.split(", ")])
 
     # -- one micro-batch -------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several actions; persisting it keeps the
-        # streaming deduplication from running again for each of them.
-        batch = batch.persist()
+        batch = batch.persist()  # it feeds several actions
         try:
             self._process(batch, batch_id)
         finally:
             batch.unpersist()
 
+    def _unseen(self, batch: DataFrame, batch_id: int, first_day, last_day) -> DataFrame:
+        """The batch without messages of earlier batches; remembers the others."""
+        spark = batch.sparkSession
+        dated = batch.withColumn("arrival_day", F.to_date("ingest_time"))
+        if read_if_written(spark, self._path("state/seen")) is not None:
+            # its own entries are not earlier ones, so a retried batch keeps its messages
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(self._path("state/seen")).where(
+                (F.col("batch_id") < batch_id) & F.col("arrival_day").between(first_day, last_day)
+            )
+            dated = dated.join(seen, ["event_seq", "arrival_day"], "left_anti")
+        dated.select("event_seq", "arrival_day").distinct().write.mode("overwrite").partitionBy(
+            "arrival_day"
+        ).parquet(self._path("state/seen", batch_id))
+        return dated.drop("arrival_day")
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
-        rows = batch.count()
+        day = F.to_date("ingest_time")
+        rows, first_day, last_day = batch.agg(F.count("*"), F.min(day), F.max(day)).first()
         if rows == 0:
             # No-data batches only move Spark's own watermark; nothing to emit.
             return
         cfg = self.config
-        # Arrival slices sized by the batch: about ROWS_PER_SLICE rows each.
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = max(1, min(most, -(-rows // ROWS_PER_SLICE)))
+        batch = self._unseen(batch, batch_id, first_day, last_day)
         prev = self._last_committed_before(spark, batch_id)
         front_state = self._read_state(spark, "front", prev)
         initial: Column | None = front_state.select("front").scalar() if front_state else None
 
         tagged = arrival.with_front(
-            events.with_row_time(batch), cfg.delay_seconds, slices=slices, initial_front=initial
+            events.with_row_time(batch), cfg.delay_seconds, initial_front=initial
         ).filter(F.col("row_time").isNotNull())
 
         dim = spark.read.parquet(self.dim_path)
@@ -245,11 +262,11 @@ class FeatureJob:
         closed = wm.isNotNull() & (F.col("w.end") <= wm)
         cols = ["event_seq", "user_id", "content_id", "row_time", "watermark"]
         tumble = features.in_windows(tagged, cfg.user_window).filter(closed).select(
-            *cols, F.lit(TUMBLE_FAMILY).alias("window_family"),
+            *cols, F.lit(cfg.tumble_family).alias("window_family"),
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         )
         hop = features.in_windows(tagged, cfg.hop_size, cfg.hop_slide).filter(closed).select(
-            *cols, F.lit(HOP_FAMILY).alias("window_family"),
+            *cols, F.lit(cfg.hop_family).alias("window_family"),
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         )
         tumble.unionByName(hop).write.mode("overwrite").parquet(self._path("late", batch_id))
@@ -257,9 +274,8 @@ class FeatureJob:
     # -- outputs ---------------------------------------------------------------
     def _all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """Every batch's output ``name``; empty when no batch wrote one yet."""
-        try:
-            frame = spark.read.parquet(self._path(name))
-        except AnalysisException:
+        frame = read_if_written(spark, self._path(name))
+        if frame is None:
             return spark.createDataFrame([], schema)
         return frame.select(*[c.split(" ")[0] for c in schema.split(", ")])
 
@@ -284,31 +300,34 @@ class FeatureJob:
         events with at least one dropped window; missed_all those whose every
         window of the family was dropped.
         """
-        late = self.late_pairs(spark)
+        cfg, late = self.config, self.late_pairs(spark)
         per_event = late.groupBy("window_family", "event_seq").agg(
-            F.count(F.lit(1)).alias("pairs")
+            F.count(F.lit(1)).alias("pairs"), F.max("row_time").alias("row_time")
         )
-        tumble = F.col("window_family") == TUMBLE_FAMILY
-        hop = F.col("window_family") == HOP_FAMILY
-        windows_per_hop_event = 3
+        tumble = F.col("window_family") == cfg.tumble_family
+        hop = F.col("window_family") == cfg.hop_family
+        # sliding windows that hold the event: those that start after it minus their size, up to it
+        size, slide = (int(pd.Timedelta(x).total_seconds() * 1e6) for x in (cfg.hop_size, cfg.hop_slide))
+        at = F.unix_micros("row_time")
+        hops = F.floor(at / slide) - F.floor((at - size) / slide)
         one_row = per_event.agg(
             F.coalesce(F.sum(F.when(tumble, F.col("pairs"))), F.lit(0)).cast("bigint").alias("tp"),
             F.count_if(tumble).alias("ta"),
             F.coalesce(F.sum(F.when(hop, F.col("pairs"))), F.lit(0)).cast("bigint").alias("hp"),
             F.count_if(hop).alias("ha"),
-            F.count_if(hop & (F.col("pairs") >= windows_per_hop_event)).alias("hl"),
+            F.count_if(hop & (F.col("pairs") >= hops)).alias("hl"),
         )
         return one_row.select(
             F.inline(
                 F.array(
                     F.struct(
-                        F.lit(TUMBLE_FAMILY).alias("window_family"),
+                        F.lit(cfg.tumble_family).alias("window_family"),
                         F.col("tp").alias("dropped_pairs"),
                         F.col("ta").alias("missed_any"),
                         F.col("ta").alias("missed_all"),
                     ),
                     F.struct(
-                        F.lit(HOP_FAMILY).alias("window_family"),
+                        F.lit(cfg.hop_family).alias("window_family"),
                         F.col("hp").alias("dropped_pairs"),
                         F.col("ha").alias("missed_any"),
                         F.col("hl").alias("missed_all"),
@@ -319,8 +338,13 @@ class FeatureJob:
 
 
 def materialise_dimension(spark: SparkSession, dim: DataFrame, path: str) -> str:
-    """Writes the dimension snapshot once; the job reads this fixed copy every batch."""
-    dim.write.mode("overwrite").parquet(path)
+    """Writes the dimension snapshot unless it is there; every batch reads this copy.
+
+    A restart finds the first start's snapshot, so a retried batch gets the
+    categories that it had.
+    """
+    if read_if_written(spark, path) is None:
+        dim.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -338,19 +362,13 @@ def start(
 
     ``landed_events`` has the landed event columns (``event_seq``,
     ``user_id``, ``content_id``, ``event_type``, ``dwell_time_ms``,
-    ``event_ts``, ``ingest_time``). Copies of a message are dropped with
-    streaming deduplication bounded by ``dedupe_horizon`` of arrival time:
-    copies share their arrival time, and Spark discards rows that arrive
-    more than the horizon behind the latest arrival of earlier batches, so
-    the horizon must exceed how far arrival times can step back between
-    micro-batches (files or partitions delivered out of order).
+    ``event_ts``, ``ingest_time``). Messages may be delivered in any order and
+    any number of times.
     """
     prepare(spark)
     job = FeatureJob(out_dir, materialise_dimension(spark, dim, f"{out_dir}/dimension"), config)
-    deduped = landed_events.withWatermark("ingest_time", config.dedupe_horizon)
-    deduped = deduped.dropDuplicatesWithinWatermark(["event_seq"])
     writer = (
-        deduped.writeStream.foreachBatch(job.process_batch)
+        landed_events.writeStream.foreachBatch(job.process_batch)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )

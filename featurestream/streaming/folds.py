@@ -14,13 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from featurestream.operators import dimension, monitor
 from featurestream.plans.compaction import CompactedLog
 from featurestream.session import new_run_dir, prepare
 from featurestream.sources import messages
-from featurestream.sources.tables import read_landed_stream, read_table
+from featurestream.sources.tables import read_if_written, read_landed_stream, read_table
 
 
 def _run(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -224,54 +223,46 @@ def enrich_step(out_dir: str, horizon_seconds: int = 3600) -> Callable[[DataFram
     The metadata state holds, per content id, the best change logged before
     the low-water mark (latest arrival minus ``horizon_seconds``) and every
     change after it, so a batch reads a state bounded by the catalogue and
-    the recent changes rather than the whole metadata log. Events must not
-    arrive more than the horizon behind the latest arrival of earlier batches.
+    the recent changes rather than the whole metadata log. Events that arrived
+    before the mark, delivered late, are enriched from the whole log instead.
     """
     state_dir = f"{out_dir}/metadata"
 
-    def last_committed(spark: SparkSession, batch_id: int) -> int | None:
-        try:
-            commits = spark.read.parquet(f"{state_dir}/commits")
-        except AnalysisException:
-            return None
-        row = commits.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()
-        return None if row[0] is None else int(row[0])
+    def low_mark(latest: DataFrame) -> Column:
+        return latest.select(F.col("latest") - F.make_dt_interval(secs=F.lit(horizon_seconds))).scalar()
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
+        commits = read_if_written(spark, f"{state_dir}/commits")
+        prev = None if commits is None else commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         batch = batch.persist()
         try:
-            prev = last_committed(spark, batch_id)
             changes = batch.filter(F.col("kind") == "change").select(
                 "change_offset", "content_id", "category", F.col("arrived").alias("logged_at")
             )
-            arrivals = batch.filter(F.col("kind") == "event").agg(F.max("arrived").alias("latest"))
-            if prev is not None:
-                changes = spark.read.parquet(f"{state_dir}/state/batch_id={prev}").unionByName(changes)
-                arrivals = spark.read.parquet(f"{state_dir}/latest/batch_id={prev}").unionByName(arrivals)
-            latest = arrivals.agg(F.max("latest").alias("latest"))
-            latest.write.mode("overwrite").parquet(f"{state_dir}/latest/batch_id={batch_id}")
-            known = changes.persist()
+            changes.write.mode("overwrite").parquet(f"{state_dir}/log/batch_id={batch_id}")
             evs = batch.filter(F.col("kind") == "event").select(
                 "event_seq", "content_id", F.col("arrived").alias("ingest_time")
             ).dropDuplicates(["event_seq"])
-            enriched = dimension.with_category_as_arrived(evs, known)
+            latest = evs.agg(F.max("ingest_time").alias("latest"))
+            if prev is None:
+                enriched = dimension.with_category_as_arrived(evs, changes)
+            else:
+                before = spark.read.parquet(f"{state_dir}/latest/batch_id={prev}")
+                changes = spark.read.parquet(f"{state_dir}/state/batch_id={prev}").unionByName(changes)
+                late = F.coalesce(F.col("ingest_time") < low_mark(before), F.lit(False))
+                enriched = dimension.with_category_as_arrived(evs.where(~late), changes)
+                delayed = evs.where(late)
+                if not delayed.isEmpty():
+                    log = spark.read.parquet(f"{state_dir}/log").where(F.col("batch_id") <= batch_id).drop("batch_id")
+                    enriched = enriched.unionByName(dimension.with_category_as_arrived(delayed, log))
+                latest = latest.unionByName(before).agg(F.max("latest").alias("latest"))
+            latest.write.mode("overwrite").parquet(f"{state_dir}/latest/batch_id={batch_id}")
             enriched.select("event_seq", "content_id", "category").write.mode("overwrite").parquet(
                 f"{out_dir}/events/batch_id={batch_id}"
             )
-            low = (
-                spark.read.parquet(f"{state_dir}/latest/batch_id={batch_id}")
-                .select(
-                    F.timestamp_micros(
-                        F.unix_micros("latest") - F.lit(horizon_seconds * 1_000_000)
-                    )
-                )
-                .scalar()
-            )
-            compact_metadata(known, low).write.mode(
-                "overwrite"
-            ).parquet(f"{state_dir}/state/batch_id={batch_id}")
-            known.unpersist()
+            low = low_mark(spark.read.parquet(f"{state_dir}/latest/batch_id={batch_id}"))
+            compact_metadata(changes, low).write.mode("overwrite").parquet(f"{state_dir}/state/batch_id={batch_id}")
             spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
                 "append"
             ).parquet(f"{state_dir}/commits")

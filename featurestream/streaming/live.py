@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurestream.functions.codecs import json_object
 from featurestream.operators import dimension, features, records
+from featurestream.plans import replay, store
 from featurestream.session import new_run_dir, prepare
 from featurestream.sources.tables import read_landed_stream, read_table, read_table_stream
 from featurestream.streaming import feature_job
@@ -146,6 +147,17 @@ def events_from_messages(decoded_events: DataFrame) -> DataFrame:
     )
 
 
+def message_id(partition: Column, offset: Column) -> Column:
+    """One number for a topic partition and an offset in it, different for each pair.
+
+    It has room for half a million partitions of 17 trillion messages; beyond
+    that it fails instead of giving two messages one number.
+    """
+    fits = (partition < (1 << 19)) & (offset < (1 << 44))
+    number = F.shiftleft(partition.cast("long"), 44).bitwiseOR(offset)
+    return F.when(fits, number).otherwise(F.raise_error(F.lit("partition or offset out of range")).cast("long"))
+
+
 def start_from_topics(
     spark: SparkSession,
     servers: str,
@@ -175,18 +187,31 @@ def start_from_topics(
     ).select("change_offset", "m.content_id", "m.category")
     dim = dimension.content_dimension(changes, fallback)
     frames = kafka.read_topic_stream(spark, servers, events_topic)
-    # A message is identified by (partition, offset); topics have under 1024 partitions.
-    frames = frames.withColumn(
-        "msg_id", F.col("partition_offset") * F.lit(1 << 10) + F.col("topic_partition")
-    )
+    frames = frames.withColumn("msg_id", message_id(F.col("topic_partition"), F.col("partition_offset")))
     stream = events_from_messages(messages.accepted(messages.decode(frames)))
     return feature_job.start(
         spark, stream, dim, f"{run_dir}/out", f"{run_dir}/checkpoint", config, available_now=False
     )
 
 
+def latest_messages(changelog: DataFrame) -> DataFrame:
+    """A batch's messages for the keyed feature topic: of each key only the latest window.
+
+    Spark writes the rows of a batch in any order, so with two windows of one
+    key compaction might keep the older.
+    """
+    return encode_feature_messages(store.live_latest(changelog))
+
+
 def publish_to_topic(changelog: DataFrame, servers: str, topic: str) -> None:
-    """Writes the job's records to the keyed feature topic (compaction keeps the latest per key)."""
+    """Writes a batch's records to the keyed feature topic (compaction keeps the latest per key)."""
     from featurestream.sources import kafka
 
-    kafka.write_topic(encode_feature_messages(changelog), servers, topic)
+    kafka.write_topic(latest_messages(changelog), servers, topic)
+
+
+def correction_store_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live job's keyed store after late events are folded back in: one record per key."""
+    job = run_live_job(spark, tables_dir)
+    replay.apply_corrections(spark, tables_dir, job.store)
+    return job.store_view(spark).select(*store.STORE_COLUMNS)

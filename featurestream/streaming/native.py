@@ -37,15 +37,15 @@ def windowed_features(
 ) -> DataFrame:
     """All four features as store records over a stream of landed events.
 
-    Copies of a message are removed by Spark's streaming deduplication on
-    the same watermark (which also drops rows already behind it). The three
-    aggregates share the deduplicated input; their union is one append-mode
-    stream of four-string records with their windows.
+    Copies of a message are removed before the watermark is set, as a
+    deduplication on the watermark would drop every event behind it, its
+    windows open or not. Its state keeps the id of every event, so the state
+    store must be one that spills, such as RocksDB, on a long-running topic.
+    The three aggregates share the deduplicated input; their union is one
+    append-mode stream of four-string records with their windows.
     """
-    valid = events.with_row_time(landed_events).filter(F.col("row_time").isNotNull())
-    watermarked = valid.withWatermark("row_time", delay).dropDuplicatesWithinWatermark(
-        ["event_seq"]
-    )
+    valid = events.with_row_time(landed_events.dropDuplicates(["event_seq"])).filter(F.col("row_time").isNotNull())
+    watermarked = valid.withWatermark("row_time", delay)
     user = features.user_activity(watermarked, user_window)
     content = features.content_activity(watermarked, hop_size, hop_slide)
     affinity = features.category_affinity(dimension.with_category(watermarked, dim), user_window)

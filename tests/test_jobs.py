@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from featurestream.operators.arrival import lateness_seconds
+from featurestream.plans import features as feature_jobs
 from featurestream.plans import ingest, lateness, monitor, replay, sql, store
+from featurestream.plans.compaction import CompactedLog
 from featurestream.sources.tables import read_table, read_table_stream
 from featurestream.streaming import folds, live
 from featurestream.streaming.feature_job import FeatureJobConfig
@@ -68,15 +70,15 @@ def test_live_job_resumes_and_replayed_batches_change_nothing(spark):
     assert_same_rows(to_pandas(job.changelog(spark)), before, numeric_text={"feature_value"})
 
 
-def test_backfill_rerun_commits_nothing_new(spark):
+def test_backfill_rerun_adds_nothing_to_the_store(spark):
     out = tempfile.mkdtemp(prefix="backfill-")
     tables = data_dir("sf0.001")
     paths = store.run_backfill(spark, tables, out)
-    first = store.current_version(spark, paths["store"])
-    rows = to_pandas(store.read_store(spark, paths["store"]))
+    files = sorted(os.listdir(paths["store"]))
+    rows = to_pandas(store.keyed_store(paths["store"]).view(spark))
     store.run_backfill(spark, tables, out)
-    assert store.current_version(spark, paths["store"]) == first
-    assert_same_rows(to_pandas(store.read_store(spark, paths["store"])), rows)
+    assert sorted(os.listdir(paths["store"])) == files
+    assert_same_rows(to_pandas(store.keyed_store(paths["store"]).view(spark)), rows)
 
 
 def test_monitor_refresh_reads_only_new_messages(spark):
@@ -89,6 +91,9 @@ def test_monitor_refresh_reads_only_new_messages(spark):
     assert_same_rows(
         to_pandas(monitor.state_latest(spark, state)), to_pandas(monitor.feature_latest(spark, tables))
     )
+    assert_same_rows(
+        to_pandas(monitor.state_board(spark, state)), to_pandas(monitor.freshness_board(spark, tables))
+    )
     assert_same_rows(
         to_pandas(monitor.state_health(spark, state)), to_pandas(monitor.store_health(spark, tables))
     )
@@ -145,21 +150,31 @@ def test_lateness_quantiles_rank_error(spark):
     assert q.max_lateness == values[-1]
 
 
-def test_corrections_win_on_their_window_and_rerun_adds_nothing(spark):
-    from featurestream.operators import records
-
+def test_corrections_reach_the_live_store_and_a_rerun_adds_nothing(spark):
     tables = data_dir("sf0.001")
-    store_dir = tempfile.mkdtemp(prefix="store-")
-    live_records = replay.replayed_changelog(spark, tables).withColumn("revision", F.lit(1))
-    store.upsert(spark, store_dir, live_records)
-    version = replay.apply_corrections(spark, tables, store_dir)
-    assert replay.apply_corrections(spark, tables, store_dir) == version
+    job = live.run_live_job(spark, tables)
+    before = {r.entity_id for r in job.store_view(spark).collect()}
+    assert replay.apply_corrections(spark, tables, job.store)
+    assert not replay.apply_corrections(spark, tables, job.store)
+    current = job.store_view(spark)
+    assert before <= {r.entity_id for r in current.collect()}
     fixes = replay.late_event_correction(spark, tables)
-    current = store.read_store(spark, store_dir)
     on_window = current.join(fixes.select("entity_id", "window_start"), ["entity_id", "window_start"])
-    assert on_window.filter(F.col("revision") != 2).count() == 0
-    assert current.count() == current.select("entity_id").distinct().count()
-    assert set(current.columns) >= set(records.RECORD_COLUMNS)
+    assert on_window.count() > 0 and on_window.filter(F.col("revision") != 2).count() == 0
+    # the standing records are those of a batch computation over all events
+    cutoff = lateness.tagged_events(spark, tables).select(F.max("row_time") - F.expr("INTERVAL 30 SECONDS")).first()[0]
+    batch = feature_jobs.feature_records(spark, tables).filter(F.col("window_end") <= F.lit(cutoff))
+    expected = store.live_latest(batch).drop("revision")
+    assert_same_rows(to_pandas(current.drop("revision")), to_pandas(expected), numeric_text={"feature_value"})
+
+
+def test_log_is_compacted_though_every_second_batch_is_missing(spark):
+    log = CompactedLog(tempfile.mkdtemp(prefix="log-"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 3)
+    for batch in range(0, 14, 2):
+        log.append(spark.createDataFrame([("a", batch), (str(batch), 1)], "k string, v long"), batch)
+        log.commit(spark, batch)
+    assert [r.batch_id for r in spark.read.parquet(f"{log.root}/snapshots").orderBy("batch_id").collect()] == [4, 10]
+    assert {r.k: r.v for r in log.view(spark).collect()} == {"a": 12} | {str(n): 1 for n in range(0, 14, 2)}
 
 
 def test_live_batches_that_leave_a_family_empty(spark):
