@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurestream.plans import events, features, ingest, lateness, monitor, replay, store
+from featurestream.plans import events, features, ingest, lateness, monitor, replay, serving, store
 from featurestream.streaming import folds, live, native
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -50,6 +50,9 @@ JOBS: dict[str, Job] = {
     "feature_skew_report": replay.feature_skew_report,
     "skew_summary": replay.skew_summary,
     "late_event_correction": replay.late_event_correction,
+    "features_at_event": serving.features_at_event,
+    "live_feature_lag": serving.live_feature_lag,
+    "delay_tradeoff": serving.delay_tradeoff,
     # Monitor
     "decode_feature_messages": monitor.decode_feature_messages,
     "feature_latest": monitor.feature_latest,
@@ -58,12 +61,14 @@ JOBS: dict[str, Job] = {
     "feature_newest_computed": monitor.feature_newest_computed,
     "freshness_board": monitor.freshness_board,
     "store_health": monitor.store_health,
+    "freshness_history": monitor.freshness_history,
     "approx_keys_per_feature": monitor.approx_keys_per_feature,
     "monitor_refresh": monitor.monitor_refresh,
     # Streaming
     "stream_feature_changelog": live.stream_feature_changelog,
     "stream_feature_store": live.stream_feature_store,
     "publish_feature_messages": live.publish_feature_messages,
+    "correction_store_view": live.correction_store_view,
     "stream_user_features": live.stream_user_features,
     "stream_user_features_hourly": live.stream_user_features_hourly,
     "stream_engagement": live.stream_engagement,

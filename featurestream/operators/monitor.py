@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from featurestream.functions.keys import TRACKED_FEATURES
 from featurestream.functions.times import STORE_TIME_SHAPE, parse_store_time, whole_seconds_between
+from featurestream.operators.scan import running_max
 
 MESSAGE_FIELDS = ["entity_id", "feature_name", "feature_value", "computed_at"]
 
@@ -114,21 +115,51 @@ def newest_computed(latest: DataFrame) -> DataFrame:
     )
 
 
-def board(latest: DataFrame, as_of: Column) -> DataFrame:
+def minutes_held(records: DataFrame, first: int, minutes: int) -> DataFrame:
+    """(feature_name, level, node, newest_computed_at, records): which records were current when.
+
+    A record is its key's latest from when it is written until one with a
+    greater offset is. The minutes of that stretch, counted from ``first`` (in
+    minutes since the epoch), are covered by blocks of 1, 2, 4, ... minutes, at
+    most two of each size, so a record costs a few rows however long it was
+    current. Block ``node`` of ``level`` starts at minute ``node * 2 ** level``.
+    """
+    minute = 60 * 1_000_000
+    order = records.withColumn("_back", -F.col("log_offset")).withColumn("_sooner", -F.unix_micros("written_at"))
+    held = running_max(order, ["entity_id"], ["_back"], "_sooner", earlier=True)
+    start = F.greatest(F.ceil(F.unix_micros("written_at") / minute) - first, F.lit(0))
+    stop = F.least(F.coalesce(F.ceil(-F.col("running_max") / minute) - first, F.lit(minutes)), F.lit(minutes))
+    levels = F.sequence(F.lit(0), F.lit(minutes.bit_length()))
+    held = held.select("feature_name", "computed_at", start.alias("a"), stop.alias("b"), F.explode(levels).alias("level"))
+    size = F.pow(F.lit(2.0), F.col("level"))
+    ends = held.where("a < b").select(
+        "feature_name", "computed_at", "level", F.ceil(F.col("a") / size).alias("a"), F.floor(F.col("b") / size).alias("b")
+    )
+    inner = F.col("a") + F.col("a") % 2
+    left = F.when((F.col("a") % 2 == 1) & (F.col("a") < F.col("b")), F.col("a"))
+    right = F.when((F.col("b") % 2 == 1) & (inner < F.col("b")), F.col("b") - 1)
+    blocks = ends.select("feature_name", "computed_at", "level", F.explode(F.array(left, right)).alias("node"))
+    well_formed = F.when(F.col("computed_at").rlike(STORE_TIME_SHAPE), F.col("computed_at"))
+    return blocks.where("node is not null").groupBy("feature_name", "level", "node").agg(
+        F.max(well_formed).alias("newest_computed_at"), F.count("*").alias("records")
+    )
+
+
+def board(newest: DataFrame, as_of: Column) -> DataFrame:
     """One row per tracked feature: newest computed_at, freshness, colour and status.
 
-    A single global aggregate holds one slot per tracked name, so all four
-    rows exist even when the store is empty.
+    ``newest`` comes from ``newest_computed``. A single global aggregate holds
+    one slot per tracked name, so all four rows exist even when the store is
+    empty.
     """
-    well_formed = F.col("computed_at").rlike(STORE_TIME_SHAPE)
     slots = []
     for i, name in enumerate(TRACKED_FEATURES):
         mine = F.col("feature_name") == name
         slots += [
-            F.max(F.when(mine & well_formed, F.col("computed_at"))).alias(f"n{i}"),
-            F.count_if(mine).alias(f"c{i}"),
+            F.max(F.when(mine, F.col("newest_computed_at"))).alias(f"n{i}"),
+            F.coalesce(F.sum(F.when(mine, F.col("records"))), F.lit(0)).alias(f"c{i}"),
         ]
-    one_row = latest.agg(*slots)
+    one_row = newest.agg(*slots)
     rows = one_row.select(
         F.inline(
             F.array(
@@ -143,10 +174,19 @@ def board(latest: DataFrame, as_of: Column) -> DataFrame:
             )
         )
     )
+    return with_status(rows, as_of)
+
+
+def with_status(rows: DataFrame, as_of: Column, keep: list[str] | None = None) -> DataFrame:
+    """The board's columns from (feature_name, newest_computed_at, records), at a time that may differ by row.
+
+    Columns to ``keep`` come first.
+    """
     age = age_seconds(F.col("newest_computed_at"), as_of)
     present = F.col("records") > 0
     colour = F.when(present, freshness_colour(age))
     return rows.select(
+        *(keep or []),
         "feature_name",
         "newest_computed_at",
         F.when(present, freshness_label(age)).alias("freshness"),

@@ -9,11 +9,12 @@ committed last, so a failed one leaves the previous state intact.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurestream.functions.keys import TRACKED_FEATURES
 from featurestream.functions.times import whole_seconds_between
 from featurestream.operators import monitor
 from featurestream.plans.compaction import CompactedLog
@@ -65,7 +66,30 @@ def freshness_board(
     spark: SparkSession, tables_dir: str, as_of: str | datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The four tracked features: fresh, stale or awaiting data."""
-    return monitor.board(feature_latest(spark, tables_dir), _as_of(as_of))
+    return monitor.board(monitor.newest_computed(feature_latest(spark, tables_dir)), _as_of(as_of))
+
+
+def freshness_history(
+    spark: SparkSession, tables_dir: str, start: str = "2026-03-09 00:00:00", end: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """The freshness board of every whole minute after ``start`` up to ``end``, as it stood then."""
+    messages = _messages(spark, tables_dir)
+    minute = lambda at: int(datetime.fromisoformat(at).replace(tzinfo=timezone.utc).timestamp()) // 60
+    first = minute(start) + 1
+    minutes = max(0, minute(end) + 1 - first)
+    held = monitor.minutes_held(messages, first, minutes)
+    levels = F.sequence(F.lit(0), F.lit(minutes.bit_length()))
+    asked = (
+        spark.range(minutes)
+        .withColumn("feature_name", F.explode(F.array(*map(F.lit, TRACKED_FEATURES))))
+        .withColumn("level", F.explode(levels))
+        .withColumn("node", F.floor(F.col("id") / F.pow(F.lit(2.0), F.col("level"))))
+    )
+    rows = asked.join(held, ["feature_name", "level", "node"], "left").groupBy("id", "feature_name").agg(
+        F.max("newest_computed_at").alias("newest_computed_at"), F.coalesce(F.sum("records"), F.lit(0)).alias("records")
+    )
+    as_of = F.timestamp_seconds((F.col("id") + first) * 60)
+    return monitor.with_status(rows.withColumn("as_of", as_of), F.col("as_of"), keep=["as_of"])
 
 
 def store_health(
@@ -101,7 +125,9 @@ def refresh(
     for their topic partition are read, and only they are written: the new
     messages are appended to the compacted latest view, and the folded
     offsets per partition and the counters (messages, last write) get a new
-    small version. Returns the refresh number.
+    small version. The newest computed_at of each feature, from which the
+    freshness board follows at any time, is kept likewise. Returns the refresh
+    number.
     """
     prepare(spark)
     view = monitor_state(state_dir, compact_every)
@@ -113,6 +139,11 @@ def refresh(
         old_offsets = spark.read.parquet(f"{state_dir}/offsets/batch_id={last}")
         old_counters = spark.read.parquet(f"{state_dir}/counters/batch_id={last}")
         folded = old_offsets.select("topic_partition", F.col("max_offset").alias("_folded"))
+        # a literal bound reaches the Parquet scan; the exact one of each partition follows. A
+        # partition that is new since the last refresh can start below the bound.
+        least = old_offsets.agg(F.min("max_offset")).first()[0]
+        known = [r.topic_partition for r in old_offsets.select("topic_partition").collect()]
+        log = log.where((F.col("log_offset") > least) | ~F.col("topic_partition").isin(known))
         fresh = log.join(F.broadcast(folded), "topic_partition", "left").filter(
             F.col("_folded").isNull() | (F.col("log_offset") > F.col("_folded"))
         ).drop("_folded")
@@ -137,6 +168,7 @@ def refresh(
             )
         offsets.write.mode("overwrite").parquet(f"{state_dir}/offsets/batch_id={n}")
         counters.write.mode("overwrite").parquet(f"{state_dir}/counters/batch_id={n}")
+        monitor.newest_computed(view.view(spark)).write.mode("overwrite").parquet(f"{state_dir}/newest/batch_id={n}")
         view.commit(spark, n)
         return n
     finally:
@@ -164,6 +196,12 @@ def state_health(spark: SparkSession, state_dir: str, as_of: str | datetime = DE
     )
 
 
+def state_board(spark: SparkSession, state_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """freshness_board from what the last refresh kept: a row per feature, no pass over the keys."""
+    last = monitor_state(state_dir).last_committed(spark)
+    return monitor.board(spark.read.parquet(f"{state_dir}/newest/batch_id={last}"), _as_of(as_of))
+
+
 def monitor_refresh(
     spark: SparkSession, tables_dir: str, as_of: str | datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -146,6 +146,14 @@ def test_message_decoding(spark):
         9: '{"user_id":"u1","timestamp":null}',
         10: '{"user_id":"u1","timestamp":"2026-05-24T10:00:00.250Z"}',
         11: "",
+        12: '{"timestamp":"2026-05-24T10:00:00Z"} trailing',
+        13: '{"timestamp":"2026-05-24T10:00:00Z"}{"a":1}',
+        14: "{'timestamp':'2026-05-24T10:00:00Z'}",
+        15: '{"timestamp":"2026-05-24T10:00:00Z","dwell_time_ms":NaN}',
+        16: '{"timestamp":"2026-05-24T10:00:00Z"},{"timestamp":"2026-05-24T10:00:00Z"}',
+        17: '[{"timestamp":"2026-05-24T10:00:00Z"}]',
+        18: '"text"',
+        19: " ",
     }
     frames = spark.createDataFrame(
         [(k, 0, k, "u1", v, T0) for k, v in values.items()], EVENT_MESSAGES
@@ -155,10 +163,11 @@ def test_message_decoding(spark):
     assert set(ok) == {1, 2, 3}
     assert ok[1].dwell_time_ms == 12 and ok[2].dwell_time_ms is None and ok[3].dwell_time_ms is None
     reasons = {r.msg_id: r.reason for r in messages.rejected(decoded).collect()}
-    assert reasons == {
-        4: "malformed", 5: "malformed", 6: "malformed", 7: "malformed", 11: "malformed",
+    assert reasons == dict.fromkeys([4, 5, 6, 7, *range(11, 20)], "malformed") | {
         8: "missing_timestamp", 9: "missing_timestamp", 10: "bad_timestamp",
     }
+    plan = messages.accepted(decoded)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
 
 
 def _log(spark, rows):
@@ -203,7 +212,7 @@ def test_board_and_lag_thresholds(spark):
                        (2, 0, "c1:engagement_rate", "engagement_rate", "1", "bad", w)])
     latest = monitor.latest_per_key(monitor.decode_messages(log))
     as_of = F.lit("2026-03-11 00:00:00").cast("timestamp")
-    board = {r.feature_name: (r.freshness, r.colour, r.status) for r in monitor.board(latest, as_of).collect()}
+    board = {r.feature_name: (r.freshness, r.colour, r.status) for r in monitor.board(monitor.newest_computed(latest), as_of).collect()}
     assert board["click_rate"] == ("1s ago", "green", "fresh")
     assert board["engagement_rate"] == ("unknown", "orange", "stale")
     assert board["avg_dwell_time"] == (None, None, "awaiting data")
@@ -267,6 +276,42 @@ def test_command_line_lists_every_job(capsys):
     assert listed == set(JOBS)
 
 
+def test_command_line_takes_parameters(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from featurestream.__main__ import main, parse_settings
+    from featurestream.plans import events
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "found")
+    text = "u0000000042"
+    assert main(["entity_search", tables, f"q= {text.upper()} ", "--out", out]) == 0
+    found = [r.entity_id for r in spark.read.parquet(out).collect()]
+    assert found and all(text.lower() in e.lower() for e in found)
+    assert parse_settings(events.event_snapshot, ["n=7"]) == {"n": 7}
+    with pytest.raises(ValueError, match="n=..."):
+        parse_settings(events.event_snapshot, ["size=7"])
+
+
+def test_session_keeps_outside_settings():
+    """In a process of its own, as a session here would be shared."""
+    import os
+    import subprocess
+    import sys
+
+    code = (
+        "from featurestream.session import build_session; s = build_session();"
+        "print('SET', s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'))"
+    )
+    args = "--master local[3] --conf spark.sql.shuffle.partitions=77 pyspark-shell"
+    done = subprocess.run(
+        [sys.executable, "-c", code], env=os.environ | {"PYSPARK_SUBMIT_ARGS": args}, capture_output=True, text=True, check=True
+    )
+    assert "SET local[3] 77" in done.stdout
+
+
 def test_feature_messages_round_trip(spark):
     from featurestream.streaming.live import encode_feature_messages
 
