@@ -12,7 +12,7 @@ the lengths: a text is the gaps between matches and the matches in turn.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurestream.llm import tables
@@ -119,10 +119,13 @@ def secret_report(spark: SparkSession, tables_dir: str, ledger: str | None = Non
     names = F.array(*(F.lit(kind) for kind, _, _, _ in RULES))
     listed = F.transform("findings", lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"]))
     spans = F.array_join(listed, ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *(F.size(F.filter("findings", lambda x, n=n: x["kind"] == n)).cast("long").alias(f"n_{rule[0]}")
-          for n, rule in enumerate(RULES)),
+        *(count(n).alias(f"n_{rule[0]}") for n, rule in enumerate(RULES)),
         F.sha2(spans, 256).alias("base_sha256"),
         spans.alias("spans"),
     )
