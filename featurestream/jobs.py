@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "stream_feature_store": live.stream_feature_store,
     "publish_feature_messages": live.publish_feature_messages,
     "correction_store_view": live.correction_store_view,
+    "topic_feature_store": live.topic_feature_store,
     "stream_user_features": live.stream_user_features,
     "stream_user_features_hourly": live.stream_user_features_hourly,
     "stream_engagement": live.stream_engagement,

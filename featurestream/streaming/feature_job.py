@@ -26,6 +26,7 @@ counting. The content dimension is materialised once, when the job first starts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -107,7 +108,14 @@ def _merge(parts: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
 class FeatureJob:
     """State layout and per-batch logic of the live job under ``out_dir``."""
 
-    def __init__(self, out_dir: str, dim_path: str, config: FeatureJobConfig = FeatureJobConfig()):
+    def __init__(
+        self,
+        out_dir: str,
+        dim_path: str,
+        config: FeatureJobConfig = FeatureJobConfig(),
+        publish: Callable[[DataFrame, int], None] | None = None,
+    ):
+        self.publish = publish
         self.out_dir = out_dir
         self.dim_path = dim_path
         self.config = config
@@ -250,6 +258,8 @@ class FeatureJob:
         )
         changelog = records.to_records(closed_rows)
         changelog.write.mode("overwrite").parquet(self._path("changelog", batch_id))
+        if self.publish:
+            self.publish(spark.read.parquet(self._path("changelog", batch_id)), batch_id)
         self.store.commit(spark, batch_id)
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
             "append"
@@ -357,18 +367,26 @@ def start(
     config: FeatureJobConfig = FeatureJobConfig(),
     available_now: bool = True,
     query_name: str | None = None,
+    decode: Callable[[DataFrame, int], DataFrame] | None = None,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> tuple[StreamingQuery, FeatureJob]:
     """Starts the live job on a streaming DataFrame of landed events.
 
     ``landed_events`` has the landed event columns (``event_seq``,
     ``user_id``, ``content_id``, ``event_type``, ``dwell_time_ms``,
     ``event_ts``, ``ingest_time``). Messages may be delivered in any order and
-    any number of times.
+    any number of times. A stream of another form is given with ``decode``,
+    which makes events of each batch. ``publish`` gets the records that each
+    batch emits; a retried batch publishes the same ones again.
     """
     prepare(spark)
-    job = FeatureJob(out_dir, materialise_dimension(spark, dim, f"{out_dir}/dimension"), config)
+    job = FeatureJob(out_dir, materialise_dimension(spark, dim, f"{out_dir}/dimension"), config, publish)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        job.process_batch(decode(batch, batch_id) if decode else batch, batch_id)
+
     writer = (
-        landed_events.writeStream.foreachBatch(job.process_batch)
+        landed_events.writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )

@@ -8,6 +8,7 @@ go to a fresh folder under the session's checkpoint directory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from featurestream.functions.codecs import json_object
 from featurestream.operators import dimension, features, records
 from featurestream.plans import replay, store
 from featurestream.session import new_run_dir, prepare
-from featurestream.sources.tables import read_landed_stream, read_table, read_table_stream
+from featurestream.sources import messages
+from featurestream.sources.tables import read_if_written, read_landed_stream, read_table, read_table_stream
 from featurestream.streaming import feature_job
 from featurestream.streaming.feature_job import FeatureJob, FeatureJobConfig
 
@@ -147,6 +149,17 @@ def events_from_messages(decoded_events: DataFrame) -> DataFrame:
     )
 
 
+def decode_step(out_dir: str) -> Callable[[DataFrame, int], DataFrame]:
+    """Per batch: events from raw messages; rejected ones go to a quarantine under ``out_dir``."""
+
+    def decode(batch: DataFrame, batch_id: int) -> DataFrame:
+        decoded = messages.decode(batch)
+        messages.rejected(decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        return events_from_messages(messages.accepted(decoded))
+
+    return decode
+
+
 def message_id(partition: Column, offset: Column) -> Column:
     """One number for a topic partition and an offset in it, different for each pair.
 
@@ -163,16 +176,19 @@ def start_from_topics(
     servers: str,
     events_topic: str,
     metadata_topic: str,
+    features_topic: str,
     fallback: DataFrame,
     run_dir: str,
     config: FeatureJobConfig = FeatureJobConfig(),
 ):
-    """Starts the live job on the event topic, enriched from a snapshot of the metadata topic.
+    """Starts the live job from the event topic to the keyed feature topic.
+
+    Events are enriched from a snapshot of the metadata topic.
 
     The metadata topic is read once, from its start to its current end,
     before the stream starts. Needs the Spark Kafka connector.
     """
-    from featurestream.sources import kafka, messages
+    from featurestream.sources import kafka
 
     prepare(spark)
     meta_frames = kafka.read_topic(spark, servers, metadata_topic)
@@ -188,9 +204,10 @@ def start_from_topics(
     dim = dimension.content_dimension(changes, fallback)
     frames = kafka.read_topic_stream(spark, servers, events_topic)
     frames = frames.withColumn("msg_id", message_id(F.col("topic_partition"), F.col("partition_offset")))
-    stream = events_from_messages(messages.accepted(messages.decode(frames)))
     return feature_job.start(
-        spark, stream, dim, f"{run_dir}/out", f"{run_dir}/checkpoint", config, available_now=False
+        spark, frames, dim, f"{run_dir}/out", f"{run_dir}/checkpoint", config, available_now=False,
+        decode=decode_step(f"{run_dir}/out"),
+        publish=lambda records, _: publish_to_topic(records, servers, features_topic),
     )
 
 
@@ -210,6 +227,46 @@ def publish_to_topic(changelog: DataFrame, servers: str, topic: str) -> None:
     kafka.write_topic(latest_messages(changelog), servers, topic)
 
 
+def run_from_messages(
+    spark: SparkSession,
+    frames: DataFrame,
+    dim: DataFrame,
+    run_dir: str,
+    config: FeatureJobConfig = FeatureJobConfig(),
+) -> str:
+    """The live job from raw messages to a keyed feature topic kept as a table; returns its folder.
+
+    For pipelines without a message broker: each batch appends the messages
+    that it would publish. Running again with the same ``run_dir`` resumes.
+    """
+    topic = f"{run_dir}/features"
+    query, _ = feature_job.start(
+        spark, frames, dim, f"{run_dir}/out", f"{run_dir}/checkpoint", config,
+        decode=decode_step(f"{run_dir}/out"),
+        publish=lambda records, n: latest_messages(records).write.mode("overwrite").parquet(f"{topic}/batch_id={n}"),
+    )
+    query.awaitTermination()
+    return topic
+
+
+def compacted_topic(spark: SparkSession, topic: str) -> DataFrame:
+    """The latest record of each key of a topic kept as a table, decoded from its messages."""
+    sent = read_if_written(spark, topic)
+    fields = ", ".join(f"{c} string" for c in records.RECORD_COLUMNS)
+    if sent is None:
+        return spark.createDataFrame([], fields)
+    latest = sent.groupBy("msg_key").agg(F.max_by("msg_value", "batch_id").alias("msg_value"))
+    return latest.select(F.from_json("msg_value", fields).alias("record")).select("record.*")
+
+
+def topic_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the keyed feature topic holds after the live job has read all raw event messages."""
+    prepare(spark)
+    dim = replay.dimension_of(spark, tables_dir)
+    frames = read_landed_stream(spark, tables_dir, "event_messages")
+    return compacted_topic(spark, run_from_messages(spark, frames, dim, new_run_dir(spark, "topic")))
+
+
 def correction_store_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job's keyed store after late events are folded back in: one record per key."""
     job = run_live_job(spark, tables_dir)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurestream.plans import features as feature_jobs
+from featurestream.plans import ingest
 from featurestream.sources.tables import read_table_stream
 from featurestream.streaming import folds, live
 
@@ -75,3 +76,15 @@ def test_late_delivered_events_get_the_category_of_their_arrival(spark, tmp_path
         )
     got = spark.read.parquet(out).drop("batch_id").dropDuplicates(["event_seq"])
     assert_same_rows(to_pandas(got), to_pandas(feature_jobs.enrich_as_arrived(spark, tables)))
+
+
+def test_topic_holds_what_the_store_holds(spark, tmp_path):
+    """Raw messages to the feature topic, against the store of the same events landed as a table."""
+    tables = data_dir("sf0.001")
+    for name in ("content_changes", "fallback_categories"):
+        os.symlink(os.path.join(tables, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    accepted = ingest.ingest_event_messages(spark, tables)
+    live.events_from_messages(accepted).write.parquet(str(tmp_path / "user_events.parquet"))
+    expected = to_pandas(live.stream_feature_store(spark, str(tmp_path)))
+    assert len(expected)
+    assert_same_rows(to_pandas(live.topic_feature_store(spark, tables)), expected, numeric_text={"feature_value"})
