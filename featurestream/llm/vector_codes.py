@@ -108,6 +108,21 @@ def close_pairs(
     return i[exact >= threshold], j[exact >= threshold]
 
 
+def joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The first member of each item's group, once links i-j join the groups that ``root`` tells."""
+    # what linked an item to its group so far holds on, so groups are lowered as a whole
+    i, j = np.append(i, np.arange(len(root))), np.append(j, root)
+    root = root.copy()
+    while np.any(root[i] != root[j]):
+        least = np.minimum(root[i], root[j])
+        np.minimum.at(root, root[i], least)
+        np.minimum.at(root, root[j], least)
+        root = root[root]
+        np.minimum.at(root, i, root[j])
+        np.minimum.at(root, j, root[i])
+    return root
+
+
 def _matcher(threshold: float) -> Callable[[pa.Table], pa.Table]:
     def run(block: pa.Table) -> pa.Table:
         table, size = block.column("table")[0].as_py(), block.column("size")[0].as_py()
@@ -131,13 +146,7 @@ def _matcher(threshold: float) -> Callable[[pa.Table], pa.Table]:
             i, j = i[new], j[new]
             links += np.bincount(i, copies[j], len(rows)).astype(np.int64)
             links += np.bincount(j, copies[i], len(rows)).astype(np.int64)
-            while np.any(root[i] != root[j]):
-                least = np.minimum(root[i], root[j])
-                np.minimum.at(root, root[i], least)
-                np.minimum.at(root, root[j], least)
-                root = root[root]
-                np.minimum.at(root, i, root[j])
-                np.minimum.at(root, j, root[i])
+            root = joined(root, i, j)
         met = np.flatnonzero(links)
         ids = block.column("rep").to_numpy()
         return pa.table({"rep": ids[met], "links": links[met], "root": ids[root[met]]})

@@ -51,6 +51,23 @@ def test_large_buckets_are_split_without_loss(spark, monkeypatch):
     assert sorted(whole) == sorted(vector_codes.near_vectors(rows).collect())
 
 
+def test_groups_hold_together_in_blocks_of_many_rows(spark):
+    """Points on a sphere, dense enough for long chains of links, a thousand to a bucket."""
+    rows = vector_codes.unit(np.random.default_rng(9).standard_normal((2000, 3)))
+    table = spark.createDataFrame([(k, v, "x") for k, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, score string")
+    found = {r.vec_id: r.component_id for r in vector_codes.near_vectors(table, 0.9955).collect()}
+    near, group = rows @ rows.T >= 0.9955, np.arange(len(rows))
+    while (lower := np.where(near, group, len(rows)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    assert [found[k] for k in range(len(rows))] == group.tolist()
+
+
+def test_a_link_lowers_whole_groups():
+    # 0-7, 1-4 and 2-3-5 are groups; 3-4 and 5-7 then join all of them
+    root = np.array([0, 1, 2, 2, 1, 2, 6, 0])
+    assert vector_codes.joined(root, np.array([3, 5]), np.array([4, 7])).tolist() == [0, 0, 0, 0, 0, 0, 6, 0]
+
+
 def test_estimates_are_unbiased():
     rng = np.random.default_rng(5)
     rows = vector_codes.unit(rng.standard_normal((2000, 64)))
