@@ -7,11 +7,14 @@ least 80 %. The join runs in three steps:
    shingle hashes under many hash functions; classes that agree in one of the
    bands of minima meet, and connected meetings form a cluster. Two sets at
    the threshold miss each other in all bands with a chance below 1e-5.
-2. Within a cluster every document is a point: its shingles are hashed into
+2. A cluster that fits one task is a block. A larger one has a block for each
+   key that its classes share, and a key with too many of them is cut into
+   parts, with a block for every two. So no task grows with the corpus.
+3. Within a block every document is a point: its shingles are hashed into
    groups, and the coordinates are the group counts. The points stand in a
    packed R-tree. The sum of coordinate minima with a box bounds the overlap
    with every document in the box, which rules out most pairs.
-3. Surviving pairs are compared exactly.
+4. Surviving pairs are compared exactly, and the links of all blocks joined.
 
 A tree over the whole corpus could not rule out anything: with dozens of
 coordinates of near-equal spread all boxes overlap. The bands therefore carry
@@ -24,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurestream.llm import tables
@@ -34,6 +38,8 @@ from featurestream.llm.text_bytes import mix, shingle_sets
 BANDS, ROWS = 30, 5
 GROUPS = 64
 FANOUT = 16
+#: Sets, and bytes of their texts, that are compared in one task.
+BLOCK_SETS, BLOCK_BYTES = 1 << 14, 1 << 25
 
 _rng = np.random.default_rng(5)
 _FLIPS = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1)).astype(np.uint32)
@@ -55,6 +61,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, high, low, bands = [], [], [], []
+        widths = pc.binary_length(batch.column(1)).cast(pa.int64()).fill_null(0)
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
             high.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
@@ -62,8 +69,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append(band_keys(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()),
-             pa.array(low, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+             pa.array(low, pa.int64()), pa.array(bands, pa.list_(pa.int64())), widths],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "width"],
         )
 
 
@@ -119,11 +126,43 @@ def link_groups(sets: list[np.ndarray]) -> np.ndarray:
     return group
 
 
-def _resolve(cluster: pa.Table) -> pa.Table:
-    cluster = cluster.sort_by("rep")
-    ids = cluster.column("rep")
-    group = link_groups(list(shingle_sets(cluster.column("text"))))
-    return pa.table({"rep": ids, "component_id": ids.take(pa.array(group))})
+def _resolve(block: pa.Table) -> pa.Table:
+    block = block.sort_by("rep")
+    ids = block.column("rep")
+    group = link_groups(list(shingle_sets(block.column("text"))))
+    apart = np.flatnonzero(group != np.arange(len(group)))
+    return pa.table({"u": ids.take(pa.array(apart)), "v": ids.take(pa.array(group[apart]))})
+
+
+def _blocks_needed() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("width") / BLOCK_BYTES))
+
+
+def blocks(keys: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(rep, block, low, high): the blocks in which each set is compared.
+
+    ``keys`` (rep, width, key) has the shared band keys, ``clusters`` (rep,
+    component) what they connect. Any two sets with a common key share a block.
+    """
+    widths = keys.groupBy("rep").agg(F.max("width").alias("width"))
+    large = tables.settle(
+        clusters.join(widths, "rep").groupBy("component").agg(_blocks_needed().alias("n")).where("n > 1").select("component")
+    )
+    whole = clusters.join(large, "component", "left_anti").select(
+        "rep", F.col("component").alias("block"), F.lit(-1).cast("long").alias("low"), F.lit(-1).cast("long").alias("high")
+    )
+    split = keys.join(clusters.join(large, "component", "left_semi").select("rep"), "rep", "left_semi")
+    # two parts make a block, so each is half as large
+    needed = split.groupBy("key").agg(_blocks_needed().alias("n")).select("key", F.when(F.col("n") > 1, 2 * F.col("n")).otherwise(1).alias("parts"))
+    pairs = (
+        split.join(needed, "key")
+        .withColumn("part", F.pmod(F.xxhash64("rep"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .where("part != other or parts = 1")
+    )
+    return whole.unionByName(
+        pairs.select("rep", F.col("key").alias("block"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -137,26 +176,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = tables.settle(
         docs.mapInArrow(
-            _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+            _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, width long"
         )
     )
     classes = (
         signed.where("n_shingles > 0")
         .groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"))
+        .agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"), F.max("width").alias("width"))
     )
-    keys = classes.select("rep", F.explode("bands").alias("key"))
+    keys = classes.select("rep", "width", F.explode("bands").alias("key"))
     meetings = keys.groupBy("key").agg(F.min("rep").alias("v"), F.max("rep").alias("top")).where("v < top")
-    clusters = components(keys.join(meetings, "key").select(F.col("rep").alias("u"), "v"))
-    members = docs.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").select(
-        "component", F.col("doc_id").alias("rep"), "text"
-    )
-    resolved = (
-        members.groupBy("component")
-        .applyInArrow(_resolve, "rep long, component_id long")
-        .groupBy("rep")
-        .agg(F.min("component_id").alias("component_id"))
-    )
+    shared = tables.settle(keys.join(meetings.select("key", "v"), "key"))
+    clusters = components(shared.select(F.col("rep").alias("u"), "v")).withColumnRenamed("node", "rep")
+    members = docs.withColumnRenamed("doc_id", "rep").join(blocks(shared.drop("v"), clusters), "rep")
+    links = members.groupBy("block", "low", "high").applyInArrow(_resolve, "u long, v long")
+    resolved = components(links).select(F.col("node").alias("rep"), F.col("component").alias("component_id"))
     found = classes.select("set_a", "set_b", "rep").join(resolved, "rep", "left")
     return signed.join(found, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "rep", "doc_id").alias("component_id")

@@ -40,6 +40,29 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert [found[k].component_id for k in range(len(texts))] == expected_groups(texts)
 
 
+def test_large_clusters_are_split_without_loss(spark, monkeypatch):
+    """Texts on one template, some of them near copies, which all meet but mustn't all come to one task."""
+    rng = random.Random(5)
+    base, texts = words(rng, 100), []
+    for k in range(90):
+        text = base[:70] + words(rng, 30) if k % 3 else list(texts[k - 3]) if k else list(base)
+        text[rng.randrange(100)] = "changed"
+        texts.append(text)
+    joined = [" ".join(t) for t in texts]
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 12)
+    sizes, blocks = [], shingle_join.blocks
+
+    def counted(keys, clusters):
+        placed = blocks(keys, clusters)
+        sizes.extend(r["count"] for r in placed.groupBy("block", "low", "high").count().collect())
+        return placed
+
+    monkeypatch.setattr(shingle_join, "blocks", counted)
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(documents(spark, joined)).collect()}
+    assert [found[k] for k in range(90)] == expected_groups(joined)
+    assert len(sizes) > 1 and max(sizes) <= 30
+
+
 def test_empty_table_and_repeated_rows(spark):
     none = documents(spark, ["a"]).where("false")
     assert shingle_join.near_duplicates(none).count() == 0
