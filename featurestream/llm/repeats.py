@@ -15,6 +15,10 @@ order, but only suffixes that can have an equal are sorted at all:
    none has an equal across a boundary. A bucket sorts its suffixes on two
    keys, the first eight bytes and a 64-bit fingerprint of the others, and
    compares neighbours.
+4. A leading gram with more bytes than a bucket, such as a common phrase, is
+   dealt out further. Its windows are parted by where the gram stands in them,
+   and those of one part share a longer string around the gram. Where that
+   string occurs again, the windows are grouped by the two keys.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ from featurestream.llm.text_bytes import chunks, range_hash, range_sums
 
 LENGTH = 400
 GRAM = 32
-#: Bytes of segments that are sorted together, unless one leading gram has more.
+#: Bytes of segments that are sorted together.
 BUCKET = 2_000_000
+#: Parts of the windows of a very common leading gram.
+PARTS = 4
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,15 +93,20 @@ def _segment_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Starts of the windows in ``data`` that have an equal at another start; none crosses a bound."""
+def window_keys(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, first bytes, fingerprint of the others) of the windows in ``data``; none crosses a bound."""
     sums = range_sums(data)
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(bounds[:-1], bounds[1:])])
     head = min(8, length)
     first = np.zeros(len(starts), np.uint64)
     for k in range(head):
         first = first << np.uint64(8) | data[starts + k]
-    rest = range_hash(sums, starts + head, starts + length)
+    return starts, first, range_hash(sums, starts + head, starts + length)
+
+
+def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Starts of the windows in ``data`` that have an equal at another start; none crosses a bound."""
+    starts, first, rest = window_keys(data, bounds, length)
     order = np.lexsort((rest, first))
     same = (first[order[1:]] == first[order[:-1]]) & (rest[order[1:]] == rest[order[:-1]])
     found = np.zeros(len(starts), bool)
@@ -153,6 +164,70 @@ def _sorted_buckets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
+def _parted(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Segments cut into PARTS by the place of the leading gram in their windows.
+
+    ``core`` hashes the string around the gram that all windows of a part hold.
+    """
+    gram = min(GRAM, length)
+    edges = np.unique(np.linspace(0, length - gram + 1, PARTS + 1).astype(int)).tolist()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, cores, cut = [], [], [], []
+            for row, (lead, start, text) in enumerate(zip(*(batch.column(n).to_pylist() for n in ("lead", "start", "bytes")))):
+                sums, places = range_sums(np.frombuffer(text, np.uint8)), np.arange(len(text) - gram + 1)
+                at = int(np.argmax(range_hash(sums, places, places + gram).view(np.int64) == lead))
+                for low, high in zip(edges[:-1], edges[1:]):
+                    first, last = max(0, at - high + 1), min(len(text) - length, at - low)
+                    if first <= last:
+                        core = range_hash(sums, np.array([at - low]), np.array([at - high + 1 + length]))
+                        rows.append(row)
+                        starts.append(start + first)
+                        cores.append(core.view(np.int64)[0])
+                        cut.append(text[first : last + length])
+            at_rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(at_rows), batch.column("digest").take(at_rows), pa.array(starts, pa.int64()),
+                 pa.array(cores, pa.int64()), pa.array(cut, pa.binary())],
+                names=["doc_id", "digest", "start", "core", "bytes"],
+            )
+
+    return run
+
+
+def _window_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for a in range(0, whole.num_rows, 1000):
+                batch = whole.slice(a, 1000)
+                texts = batch.column("bytes").to_pylist()
+                bounds = np.append(0, np.cumsum([len(t) for t in texts]))
+                starts, head, rest = window_keys(np.frombuffer(b"".join(texts), np.uint8), bounds, length)
+                row = np.searchsorted(bounds, starts, side="right") - 1
+                first = batch.column("start").to_numpy()[row] + starts - bounds[row]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row)), batch.column("digest").take(pa.array(row)),
+                     pa.array(first), pa.array(head.view(np.int64)), pa.array(rest.view(np.int64))],
+                    names=["doc_id", "digest", "first", "head", "rest"],
+                )
+
+    return run
+
+
+def common_gram_spans(found: DataFrame, length: int) -> DataFrame:
+    """(doc_id, digest, first, end) of the repeated windows in segments (lead, doc_id, digest, start, bytes) of common grams."""
+    parts = tables.settle(found.mapInArrow(_parted(length), "doc_id long, digest long, start long, core long, bytes binary"))
+    again = parts.groupBy("core").count().where("count > 1").select("core")
+    windows = parts.join(again, "core", "left_semi").select("doc_id", "digest", "start", "bytes").mapInArrow(
+        _window_rows(length), "doc_id long, digest long, first long, head long, rest long"
+    )
+    repeated = windows.groupBy("head", "rest").count().where("count > 1").select("head", "rest")
+    return windows.join(repeated, ["head", "rest"], "left_semi").select(
+        "doc_id", "digest", "first", (F.col("first") + length).alias("end")
+    )
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sizes and the hash of what stays, from (doc_id, text as bytes, spans)."""
     for batch in batches:
@@ -192,15 +267,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # windows of single segments can only equal windows of other segments with their leading gram
     mixed = kinds.groupBy("lead").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
     asked = kinds.join(mixed.select("lead"), "lead", "left_semi").select("lead", "place.*")
+    common = tables.settle(asked.groupBy("lead").agg(F.sum("width").alias("width")).where(F.col("width") > BUCKET).select("lead"))
+
+    def with_bytes(places: DataFrame) -> DataFrame:
+        part = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("width").cast("int"))
+        return docs.join(places, ["doc_id", "digest"]).select("lead", "doc_id", "digest", "start", part.alias("bytes"))
+
     edges = (
-        docs.join(asked, ["doc_id", "digest"])
-        .select("lead", "doc_id", "digest", "start",
-                F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("width").cast("int")).alias("bytes"))
+        with_bytes(asked.join(common, "lead", "left_anti"))
         .repartitionByRange("lead")
         .sortWithinPartitions("lead")
         .mapInArrow(_sorted_buckets(length), "doc_id long, digest long, first long, end long")
     )
-    return copied.unionByName(edges)
+    spans = copied.unionByName(edges)
+    if common.isEmpty():
+        return spans
+    return spans.unionByName(common_gram_spans(with_bytes(asked.join(common, "lead", "left_semi")), length))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

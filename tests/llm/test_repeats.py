@@ -51,6 +51,19 @@ def test_buckets_are_cut_between_leading_grams(spark, monkeypatch):
     check(spark, 60)
 
 
+def test_common_phrases_are_dealt_out(spark, monkeypatch):
+    """Phrases in many texts with other surroundings; no more than a bucket is sorted at once."""
+    rng = random.Random(3)
+    phrases = [" ".join(words(rng, 60))[:n] for n in (40, 70, 95, 130)]
+    all_ = [" ".join(words(rng, 20)) + phrases[k % 4] + " ".join(words(rng, 20)) for k in range(160)]
+    monkeypatch.setattr(repeats, "BUCKET", 4000)
+    dealt, spans = [], repeats.common_gram_spans
+    monkeypatch.setattr(repeats, "common_gram_spans", lambda found, n: dealt.append(found.count()) or spans(found, n))
+    found = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(documents(spark, all_), 100).collect()}
+    assert [found[k] for k in range(len(all_))] == expected(all_, 100)
+    assert dealt and dealt[0] > 40
+
+
 def test_empty_table_and_repeated_rows(spark):
     one = documents(spark, ["z" * 100 + " ".join(words(random.Random(1), 200))])
     assert repeats.remove_repeats(one.where("false")).count() == 0
