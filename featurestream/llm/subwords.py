@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from featurestream.llm import tables
 from featurestream.llm.text_bytes import mix, powers
 
-SPACE, LITERAL, BREAK = "▁", 0x10FFFE, 0x10FFFF
+SPACE = "▁"
+#: A "▁" that the text itself holds, and a word's end. No character has these code points.
+LITERAL, BREAK = 0x110000, 0x110001
 FIRST_BYTE = 3
 #: Code points whose words share one set of lattices, and those walked at once.
 SHARED, CHUNK = 6_000_000, 500_000
@@ -132,7 +134,11 @@ class Lattices:
 
 def build(words: np.ndarray, vocabulary: Vocabulary) -> Lattices:
     """The lattices of distinct words, each after its space and before a slot without arcs where it ends."""
-    points = np.frombuffer((SPACE + (chr(BREAK) + SPACE).join(words) + chr(BREAK)).encode("utf-32-le"), np.uint32)
+    # words are split at spaces, so a space can only be the end of one
+    points = np.frombuffer((SPACE + (" " + SPACE).join(words) + " ").encode("utf-32-le"), np.uint32).copy()
+    ends = points == ord(" ")
+    points[1:][(points[1:] == ord(SPACE)) & ~ends[:-1]] = LITERAL
+    points[ends] = BREAK
     n = len(points)
     hashed, back, table = _string_sums(points), powers(_INVERSE, n), vocabulary.index()
     found, counts, reach = [], np.zeros(n, np.int64), np.arange(1, n + 1)
@@ -272,7 +278,7 @@ def runs(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
 
 def sample_batch(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> Iterator[Sample]:
     """For each text up to k of (piece ids, log-probability, log inclusion probability), best first."""
-    split = [t.replace(SPACE, chr(LITERAL)).split(" ") if t else [] for t in texts]
+    split = [t.split(" ") if t else [] for t in texts]
     firsts = np.append(0, np.cumsum([len(w) for w in split]))
     which, distinct = pd.factorize(np.array([w for words in split for w in words], dtype=object))
     lattices = build(distinct, vocabulary) if len(distinct) else None

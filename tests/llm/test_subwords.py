@@ -77,3 +77,12 @@ def test_round_trip_and_odd_rows(spark):
     key = lambda r: (r.doc_id, r.draw, r.pieces, round(r.log_prob, 3))
     assert sorted(map(key, again)) == sorted(map(key, rows))
     assert subwords.sample_segmentations(docs.where("false"), model).count() == 0
+
+
+def test_last_code_points_are_characters_like_others(spark):
+    texts = ["plain words here", "a\U0010ffffb \U0010fffe", "\U0010ffff", "\U0010fffe▁\U0010ffff ▁", "other plain words"]
+    model = subwords.default_model()
+    found = subwords.sample_segmentations(documents(spark, texts).coalesce(1), model)
+    rows = found.withColumn("text", subwords.decode(F.col("pieces"), model)).collect()
+    assert {r.doc_id for r in rows} == set(range(5))
+    assert all(r.restored and r.text == texts[r.doc_id] for r in rows)
