@@ -15,22 +15,19 @@ from featurestream.llm import language, mixing, secret_ledger, shingle_join, sub
 from featurestream.session import new_run_dir
 
 MASK = "[SECRET]"
-#: A cosine that vectors without anything in common reach by chance in one text of a million.
-CHANCE = 5 / language.DIMENSIONS**0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the table's own labels teach.
 
-    Texts that are null, hold no letters or are no closer to any language than
-    chance go. With no labels at all nothing can be told apart, and every text
+    Texts that are null, hold no letters or are clearly unlike every language
+    for their length go. With no labels at all nothing can be told apart, and every text
     with letters stays.
     """
     langs, prototypes = language.learn(docs.select("doc_id", "text", "lang"))
     if not langs:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    found = language.predict(F.col("text"), langs, prototypes)
-    return docs.where(found["score"] >= CHANCE)
+    return docs.where(language.may_be_known(F.col("text"), prototypes))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

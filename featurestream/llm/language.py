@@ -26,6 +26,10 @@ LETTERS = 4093
 SAMPLE = 2000
 #: Code points of text that are turned into vectors at once.
 CHUNK = 400_000
+#: A cosine that vectors without anything in common reach by chance in one text of a million.
+CHANCE = 5 / DIMENSIONS**0.5
+#: Distinct n-grams up to which even a text in a known language may be no closer to it than chance.
+FEW = 32
 
 _letters: list[np.ndarray] = []
 
@@ -59,18 +63,25 @@ def _is_letter(points: np.ndarray) -> np.ndarray:
     return known[points] > 0
 
 
+def trigrams(text: str) -> np.ndarray:
+    """The codes of a text's n-grams in order, none for a text without letters."""
+    codes = letter_codes(text)
+    if not codes.any():
+        return np.zeros(0, np.int64)
+    codes = np.concatenate([[0], codes, [0]]).astype(np.int64)
+    gram = codes[: -GRAM + 1]
+    for k in range(1, GRAM):
+        gram = gram * LETTERS + codes[k : len(codes) - GRAM + 1 + k]
+    return gram
+
+
 def profiles(texts: list[str]) -> np.ndarray:
     """One bundled vector per text; a text without letters has the zero vector."""
     rows, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for row, text in enumerate(texts):
-        codes = letter_codes(text)
-        if codes.any():
-            codes = np.concatenate([[0], codes, [0]]).astype(np.int64)
-            gram = codes[: -GRAM + 1]
-            for k in range(1, GRAM):
-                gram = gram * LETTERS + codes[k : len(codes) - GRAM + 1 + k]
-            grams.append(gram)
-            rows.append(np.full(len(gram), row))
+        gram = trigrams(text)
+        grams.append(gram)
+        rows.append(np.full(len(gram), row))
     # factorize keeps the order of appearance and needs no sort
     which, distinct = pd.factorize(np.concatenate(grams))
     counts = np.bincount(np.concatenate(rows) * len(distinct) + which, minlength=len(texts) * len(distinct))
@@ -160,6 +171,28 @@ def predict(text: Column, langs: list[str], prototypes: np.ndarray) -> Column:
     return F.pandas_udf(score, "lang_pred string, score double")(text)
 
 
+def may_be_known(text: Column, prototypes: np.ndarray) -> Column:
+    """Whether a text has letters and isn't clearly unlike every language.
+
+    The fewer distinct n-grams a text has, the lower is its cosine with its own
+    language. So the cosine it needs rises from 0 at FEW of them towards CHANCE.
+    """
+
+    def judge(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in parts:
+            texts, out = part.fillna("").tolist(), []
+            for a, b in batches(texts):
+                found = profiles(texts[a:b])
+                norms = np.linalg.norm(found, axis=1)
+                cosines = (found @ prototypes.T).max(axis=1) / np.maximum(norms, 1e-9)
+                for one, norm, cosine in zip(texts[a:b], norms, cosines):
+                    near = cosine >= CHANCE or cosine >= CHANCE * (1 - FEW / max(1, len(np.unique(trigrams(one)))))
+                    out.append(bool(norm > 0 and near))
+            yield pd.Series(out, dtype=bool)
+
+    return F.pandas_udf(judge, "boolean")(text)
+
+
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with a column ``language``: struct(lang_pred, score), learnt from ``labelled``."""
     return docs.withColumn("language", predict(F.col("text").cast("string"), *learn(labelled)))

@@ -26,6 +26,18 @@ def test_stages_take_effect(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 82
 
 
+def test_short_texts_in_known_languages_stay(spark):
+    rng = random.Random(4)
+    known = words(rng, 400)
+    texts = [" ".join(rng.choices(known, k=80)) for _ in range(60)]
+    texts += [" ".join(rng.choices(known, k=1 + k % 3)) for k in range(90)] + ["Osrañ.", "Von."]
+    unlike = ["".join(chr(0x1400 + rng.randrange(500)) for _ in range(300)), "12 34", "", None]
+    n = len(texts)
+    docs = documents(spark, texts + unlike, lang=["en"] * 60 + [None] * (n - 56), source=["a"] * (n + 4))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(n))
+
+
 def test_empty_and_odd_documents(spark):
     odd = documents(spark, [None, "", "x" * 20_000, "x"], lang=[None] * 4, source=[None] * 4)
     for table in (odd, odd.where("false"), odd.unionByName(odd)):
