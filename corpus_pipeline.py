@@ -8,7 +8,7 @@ a lost executor costs one stage's work at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurestream.llm import language, mixing, secret_ledger, shingle_join, subwords, tables
@@ -30,11 +30,26 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(language.may_be_known(F.col("text"), prototypes))
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, written down so that it stays the same."""
+    path = new_run_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates; of a repeated doc_id one row."""
-    kept = shingle_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").withColumn("_row", first).where("_row = 1").select(docs.columns)
+    """One row of each group of near-duplicates, that with the smallest doc_id; null comes last."""
+    rows = numbered(spark, docs)
+    groups = shingle_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(F.min(place).alias("place"))
+        .select("place._row")
+    )
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,15 +79,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Documents of sources above their target may go, those of sources below it
     may come up to three times. Documents without words go.
     """
-    sizes, pieces = mixing.mix(docs)
+    rows = numbered(spark, docs)
+    sizes, pieces = mixing.mix(rows, row="_row")
     taken = pieces.groupBy("row").agg(F.sum(F.col("last_word") - F.col("first_word")).alias("taken"))
     times = (
         sizes.join(taken, "row")
-        .groupBy("doc_id")
-        .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("_times"))
+        .select(F.col("row").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
         .where("_times > 0")
     )
-    return docs.join(times, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    return rows.join(times, "_row").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def sampled_subwords(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -100,19 +100,21 @@ def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
     return ranked.select("slot", "source_no", F.col("before").alias("rank"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents' sizes and targets, and the pieces that fill the mix, from (doc_id, text, source).
 
     First: (row, doc_id, size, source_size, target), ``row`` numbering the
-    rows. Second: (slot, row, first_word, last_word), the words that a slot
+    rows, or taken from the column that the argument names. Second: (slot, row, first_word, last_word), the words that a slot
     takes from a document, from the first up to but without the last. Null
     and blank texts have no words and fill no slot; null is a source like any
     other. Equal rows count separately.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = tables.settle(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"))
-                          .withColumn("row", F.monotonically_increasing_id()))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    sized = tables.settle(
+        docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"), number.alias("row"))
+    )
     targets = tables.settle(source_targets(sized, weights))
     rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     placed = (

@@ -38,6 +38,20 @@ def test_short_texts_in_known_languages_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(n))
 
 
+def test_rows_are_told_apart_without_their_ids(spark):
+    rng = random.Random(6)
+    texts = [" ".join(words(rng, 400)) for _ in range(12)]
+    ids = [0, 1, 1, None, None, None, 2, 3, 4, 5, 6, 7]
+    rows = [(i, t, "en", "a") for i, t in zip(ids, texts)]
+    # a near copy under the id of another text, and one without an id
+    copies = [(1, texts[0] + " more", "en", "a"), (None, texts[3] + " more", "en", "a")]
+    docs = spark.createDataFrame(copies[:1] + rows + copies[1:], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert len(kept) == 12 and set(texts) - {r.text for r in kept} <= {texts[3]}
+    mixed = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, docs.schema), "").collect()
+    assert sorted(r.text for r in mixed) == sorted(texts)
+
+
 def test_empty_and_odd_documents(spark):
     odd = documents(spark, [None, "", "x" * 20_000, "x"], lang=[None] * 4, source=[None] * 4)
     for table in (odd, odd.where("false"), odd.unionByName(odd)):
