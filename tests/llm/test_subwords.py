@@ -80,6 +80,7 @@ def test_round_trip_and_odd_rows(spark):
 
 
 def test_last_code_points_are_characters_like_others(spark):
+    # made up; real texts seldom hold these characters
     texts = ["plain words here", "a\U0010ffffb \U0010fffe", "\U0010ffff", "\U0010fffe▁\U0010ffff ▁", "other plain words"]
     model = subwords.default_model()
     found = subwords.sample_segmentations(documents(spark, texts).coalesce(1), model)
