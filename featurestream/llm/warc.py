@@ -29,7 +29,7 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-diges
 def _written(frame: DataFrame, name: str) -> DataFrame:
     """The frame as a table, whose size Spark knows when it chooses how to join it."""
     path = new_run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.parquet(path)
 
 
