@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurestream.plans import events, features, ingest, lateness, monitor, replay, serving, store
+from featurestream.plans import events, features, ingest, kept_monitor, lateness, monitor, replay, serving, store
 from featurestream.streaming import folds, live, native
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -61,9 +61,9 @@ JOBS: dict[str, Job] = {
     "feature_newest_computed": monitor.feature_newest_computed,
     "freshness_board": monitor.freshness_board,
     "store_health": monitor.store_health,
-    "freshness_history": monitor.freshness_history,
+    "freshness_history": kept_monitor.freshness_history,
     "approx_keys_per_feature": monitor.approx_keys_per_feature,
-    "monitor_refresh": monitor.monitor_refresh,
+    "monitor_refresh": kept_monitor.monitor_refresh,
     # Streaming
     "stream_feature_changelog": live.stream_feature_changelog,
     "stream_feature_store": live.stream_feature_store,

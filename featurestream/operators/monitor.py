@@ -8,6 +8,8 @@ record's ``computed_at`` at a given time ``as_of``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,6 +147,49 @@ def minutes_held(records: DataFrame, first: int, minutes: int) -> DataFrame:
     )
 
 
+def board_minutes(held: DataFrame, first: int, minutes: int) -> DataFrame:
+    """(minute, feature_name, newest_computed_at, records) for each minute and tracked feature.
+
+    ``held`` comes from ``minutes_held``. A minute's row combines the blocks that
+    hold it, one of each size.
+    """
+    levels = F.sequence(F.lit(0), F.lit(minutes.bit_length()))
+    asked = (
+        held.sparkSession.range(minutes)
+        .withColumn("feature_name", F.explode(F.array(*map(F.lit, TRACKED_FEATURES))))
+        .withColumn("level", F.explode(levels))
+        .withColumn("node", F.floor(F.col("id") / F.pow(F.lit(2.0), F.col("level"))))
+    )
+    return (
+        asked.join(held, ["feature_name", "level", "node"], "left")
+        .groupBy((F.col("id") + first).alias("minute"), "feature_name")
+        .agg(F.max("newest_computed_at").alias("newest_computed_at"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
+    )
+
+
+def tally(records: DataFrame, each: int = 1) -> DataFrame:
+    """(feature_name, computed_at, records): how many records there are, ``each`` counting for so many."""
+    return records.groupBy("feature_name", "computed_at").agg((F.count("*") * each).alias("records"))
+
+
+def merge_tallies(*tallies: DataFrame) -> DataFrame:
+    """The sum of tallies, without what comes to nothing."""
+    return (
+        reduce(DataFrame.unionByName, tallies)
+        .groupBy("feature_name", "computed_at")
+        .agg(F.sum("records").alias("records"))
+        .where("records != 0")
+    )
+
+
+def newest_of_tally(tallied: DataFrame) -> DataFrame:
+    """What ``newest_computed`` gives for the tallied records."""
+    well_formed = F.when(F.col("computed_at").rlike(STORE_TIME_SHAPE), F.col("computed_at"))
+    return tallied.where("feature_name is not null").groupBy("feature_name").agg(
+        F.max(well_formed).alias("newest_computed_at"), F.sum("records").alias("records")
+    )
+
+
 def board(newest: DataFrame, as_of: Column) -> DataFrame:
     """One row per tracked feature: newest computed_at, freshness, colour and status.
 

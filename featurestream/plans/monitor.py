@@ -1,24 +1,19 @@
 """Monitoring jobs over the feature changelog.
 
-The read-only reports take ``(spark, tables_dir)`` and an ``as_of`` time.
-``refresh`` is the incremental monitor: it reads only the messages after
-the offsets it folded last time, appends them to a compacted latest view
-and writes new small versions of its offsets and counters; a refresh is
-committed last, so a failed one leaves the previous state intact.
+Each report takes ``(spark, tables_dir)``, and an ``as_of`` time if it tells
+ages, and reads the whole changelog. ``kept_monitor`` keeps the same reports
+current from one refresh to the next.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurestream.functions.keys import TRACKED_FEATURES
-from featurestream.functions.times import whole_seconds_between
 from featurestream.operators import monitor
-from featurestream.plans.compaction import CompactedLog
-from featurestream.session import new_run_dir, prepare
+from featurestream.session import prepare
 from featurestream.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-11 00:00:00"
@@ -69,29 +64,6 @@ def freshness_board(
     return monitor.board(monitor.newest_computed(feature_latest(spark, tables_dir)), _as_of(as_of))
 
 
-def freshness_history(
-    spark: SparkSession, tables_dir: str, start: str = "2026-03-09 00:00:00", end: str = DEFAULT_AS_OF
-) -> DataFrame:
-    """The freshness board of every whole minute after ``start`` up to ``end``, as it stood then."""
-    messages = _messages(spark, tables_dir)
-    minute = lambda at: int(datetime.fromisoformat(at).replace(tzinfo=timezone.utc).timestamp()) // 60
-    first = minute(start) + 1
-    minutes = max(0, minute(end) + 1 - first)
-    held = monitor.minutes_held(messages, first, minutes)
-    levels = F.sequence(F.lit(0), F.lit(minutes.bit_length()))
-    asked = (
-        spark.range(minutes)
-        .withColumn("feature_name", F.explode(F.array(*map(F.lit, TRACKED_FEATURES))))
-        .withColumn("level", F.explode(levels))
-        .withColumn("node", F.floor(F.col("id") / F.pow(F.lit(2.0), F.col("level"))))
-    )
-    rows = asked.join(held, ["feature_name", "level", "node"], "left").groupBy("id", "feature_name").agg(
-        F.max("newest_computed_at").alias("newest_computed_at"), F.coalesce(F.sum("records"), F.lit(0)).alias("records")
-    )
-    as_of = F.timestamp_seconds((F.col("id") + first) * 60)
-    return monitor.with_status(rows.withColumn("as_of", as_of), F.col("as_of"), keep=["as_of"])
-
-
 def store_health(
     spark: SparkSession, tables_dir: str, as_of: str | datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -102,111 +74,3 @@ def store_health(
 def approx_keys_per_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct keys per feature name in the changelog."""
     return monitor.approx_keys(_messages(spark, tables_dir))
-
-
-# ----------------------------------------------------------------------------
-# Incremental refresh
-
-
-def monitor_state(state_dir: str, compact_every: int = 10) -> CompactedLog:
-    """The monitor's latest view: decoded messages compacted to the latest per key."""
-    return CompactedLog(f"{state_dir}/latest", monitor.latest_per_key, compact_every)
-
-
-def refresh(
-    spark: SparkSession,
-    log: DataFrame,
-    state_dir: str,
-    compact_every: int = 10,
-) -> int:
-    """Folds new changelog messages into the monitor state under ``state_dir``.
-
-    Only messages with an offset above the greatest offset already folded
-    for their topic partition are read, and only they are written: the new
-    messages are appended to the compacted latest view, and the folded
-    offsets per partition and the counters (messages, last write) get a new
-    small version. The newest computed_at of each feature, from which the
-    freshness board follows at any time, is kept likewise. Returns the refresh
-    number.
-    """
-    prepare(spark)
-    view = monitor_state(state_dir, compact_every)
-    last = view.last_committed(spark)
-    n = 0 if last is None else last + 1
-    old_offsets = old_counters = None
-    fresh = log
-    if last is not None:
-        old_offsets = spark.read.parquet(f"{state_dir}/offsets/batch_id={last}")
-        old_counters = spark.read.parquet(f"{state_dir}/counters/batch_id={last}")
-        folded = old_offsets.select("topic_partition", F.col("max_offset").alias("_folded"))
-        # a literal bound reaches the Parquet scan; the exact one of each partition follows. A
-        # partition that is new since the last refresh can start below the bound.
-        least = old_offsets.agg(F.min("max_offset")).first()[0]
-        known = [r.topic_partition for r in old_offsets.select("topic_partition").collect()]
-        log = log.where((F.col("log_offset") > least) | ~F.col("topic_partition").isin(known))
-        fresh = log.join(F.broadcast(folded), "topic_partition", "left").filter(
-            F.col("_folded").isNull() | (F.col("log_offset") > F.col("_folded"))
-        ).drop("_folded")
-    fresh = fresh.persist()
-    try:
-        decoded = monitor.decode_messages(fresh)
-        view.append(decoded, n)
-        offsets = fresh.groupBy("topic_partition").agg(F.max("log_offset").alias("max_offset"))
-        if old_offsets is not None:
-            offsets = (
-                old_offsets.unionByName(offsets)
-                .groupBy("topic_partition")
-                .agg(F.max("max_offset").alias("max_offset"))
-            )
-        counters = decoded.agg(
-            F.count(F.lit(1)).alias("total_messages"), F.max("written_at").alias("last_update")
-        )
-        if old_counters is not None:
-            counters = old_counters.unionByName(counters).agg(
-                F.sum("total_messages").alias("total_messages"),
-                F.max("last_update").alias("last_update"),
-            )
-        offsets.write.mode("overwrite").parquet(f"{state_dir}/offsets/batch_id={n}")
-        counters.write.mode("overwrite").parquet(f"{state_dir}/counters/batch_id={n}")
-        monitor.newest_computed(view.view(spark)).write.mode("overwrite").parquet(f"{state_dir}/newest/batch_id={n}")
-        view.commit(spark, n)
-        return n
-    finally:
-        fresh.unpersist()
-
-
-def state_latest(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The folded latest record per key."""
-    return monitor_state(state_dir).view(spark)
-
-
-def state_health(spark: SparkSession, state_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    """store_health from the folded state: no pass over the whole changelog."""
-    view = monitor_state(state_dir)
-    last = view.last_committed(spark)
-    counters = spark.read.parquet(f"{state_dir}/counters/batch_id={last}")
-    keys = view.view(spark).select(F.count(F.lit(1))).scalar()
-    lag = whole_seconds_between(_as_of(as_of), F.col("last_update"))
-    return counters.select(
-        "total_messages",
-        keys.alias("tracked_keys"),
-        "last_update",
-        lag.alias("lag_seconds"),
-        monitor.lag_status(lag).alias("lag_status"),
-    )
-
-
-def state_board(spark: SparkSession, state_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    """freshness_board from what the last refresh kept: a row per feature, no pass over the keys."""
-    last = monitor_state(state_dir).last_committed(spark)
-    return monitor.board(spark.read.parquet(f"{state_dir}/newest/batch_id={last}"), _as_of(as_of))
-
-
-def monitor_refresh(
-    spark: SparkSession, tables_dir: str, as_of: str | datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """One refresh of a new monitor over the whole changelog, reported newest first."""
-    prepare(spark)
-    state_dir = new_run_dir(spark, "monitor")
-    refresh(spark, read_table(spark, tables_dir, "feature_log"), state_dir)
-    return monitor.report(state_latest(spark, state_dir), _as_of(as_of))

@@ -127,7 +127,7 @@ def run_dimension_stream(spark: SparkSession, changes: DataFrame, run_dir: str)
     Running again with the same ``run_dir`` resumes from its checkpoint and
     folds only changes that arrived since.
     """
-    view = CompactedLog(f"{run_dir}/out", latest_change)
+    view = CompactedLog(f"{run_dir}/out", latest_change, key="content_id")
     _run(changes, dimension_step(view), f"{run_dir}/checkpoint")
     return view
 

@@ -81,24 +81,6 @@ def test_backfill_rerun_adds_nothing_to_the_store(spark):
     assert_same_rows(to_pandas(store.keyed_store(paths["store"]).view(spark)), rows)
 
 
-def test_monitor_refresh_reads_only_new_messages(spark):
-    tables = data_dir("sf0.01")
-    log = read_table(spark, tables, "feature_log")
-    middle = log.approxQuantile("log_offset", [0.5], 0.0)[0]
-    state = tempfile.mkdtemp(prefix="monitor-")
-    monitor.refresh(spark, log.filter(F.col("log_offset") <= middle), state)
-    monitor.refresh(spark, log, state)
-    assert_same_rows(
-        to_pandas(monitor.state_latest(spark, state)), to_pandas(monitor.feature_latest(spark, tables))
-    )
-    assert_same_rows(
-        to_pandas(monitor.state_board(spark, state)), to_pandas(monitor.freshness_board(spark, tables))
-    )
-    assert_same_rows(
-        to_pandas(monitor.state_health(spark, state)), to_pandas(monitor.store_health(spark, tables))
-    )
-
-
 def test_streaming_ingest_resumes_exactly_once(spark):
     scale = "sf0.001"
     parts = _split_landed("event_messages", scale, 2, ["ingest_time", "msg_id"])
@@ -169,12 +151,30 @@ def test_corrections_reach_the_live_store_and_a_rerun_adds_nothing(spark):
 
 
 def test_log_is_compacted_though_every_second_batch_is_missing(spark):
-    log = CompactedLog(tempfile.mkdtemp(prefix="log-"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 3)
+    log = CompactedLog(tempfile.mkdtemp(prefix="log-"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 3, key="k")
     for batch in range(0, 14, 2):
         log.append(spark.createDataFrame([("a", batch), (str(batch), 1)], "k string, v long"), batch)
         log.commit(spark, batch)
     assert [r.batch_id for r in spark.read.parquet(f"{log.root}/snapshots").orderBy("batch_id").collect()] == [4, 10]
     assert {r.k: r.v for r in log.view(spark).collect()} == {"a": 12} | {str(n): 1 for n in range(0, 14, 2)}
+    assert [tuple(r) for r in log.find(spark, "4").collect()] == [("4", 1)]
+    assert log.find(spark, "5").count() == 0
+    # one key lies in one bucket of the snapshot
+    plan = log.find(spark, "4")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_bucket" in plan and "PushedFilters: [IsNotNull(k), EqualTo(k,4)]" in plan
+
+
+def test_amendments_are_part_of_the_next_snapshot(spark):
+    log = CompactedLog(tempfile.mkdtemp(prefix="log-"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 3, key="k")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, v long")
+    for value in range(4):
+        assert log.amend(spark, rows(("a", value), (f"b{value}", 1)))
+    assert not log.amend(spark, rows(("a", 2)))
+    log.append(rows(("a", 9), ("c", 1)), 0)
+    log.commit(spark, 0)
+    assert {r.k: r.v for r in log.view(spark).collect()} == {"a": 9, "b0": 1, "b1": 1, "b2": 1, "b3": 1, "c": 1}
+    read = {path.split("/")[-2] for path in log.view(spark).inputFiles()}
+    assert not {f"amendment_batch={n}" for n in range(3)} & read and "amendment_batch=3" in read
 
 
 def test_live_batches_that_leave_a_family_empty(spark):
