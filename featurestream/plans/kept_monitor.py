@@ -35,6 +35,8 @@ from featurestream.sources.tables import read_if_written, read_table
 DEFAULT_START = "2026-03-09 00:00:00"
 DEFAULT_AS_OF = "2026-03-11 00:00:00"
 GRAM = 3
+#: What a refresh can keep besides the latest view, the tally and the counters.
+REPORTS = ("history", "received", "sketches", "grams")
 _MINUTE = 60_000_000
 
 
@@ -67,6 +69,7 @@ def refresh(
     compact_every: int = 10,
     since: str | None = None,
     upto: str | None = None,
+    reports: tuple[str, ...] = REPORTS,
 ) -> int:
     """Folds new changelog messages into the monitor state under ``state_dir``; returns the refresh number.
 
@@ -74,13 +77,14 @@ def refresh(
     the refresh (default: that of the newest message). It begins after ``since``
     (default: the minute of the first message). Messages have to be read in the
     order of their writing: one that is older than a minute already kept does
-    not change that minute.
+    not change that minute. ``reports`` names those of REPORTS that are kept
+    besides the latest view and the board, the same ones in every refresh.
     """
     prepare(spark)
     view = monitor_state(state_dir, compact_every)
     last = view.last_committed(spark)
     n = 0 if last is None else last + 1
-    kept = {} if last is None else {name: _kept(spark, state_dir, name, last) for name in ("offsets", "tally", "sketches", "counters")}
+    kept = {} if last is None else {name: _kept(spark, state_dir, name, last) for name in ("offsets", "tally", "counters")}
 
     def keep(name: str, frame: DataFrame) -> None:
         frame.write.mode("overwrite").parquet(f"{state_dir}/{name}/batch_id={n}")
@@ -108,25 +112,29 @@ def refresh(
         first = _minute(since) + 1 if since else oldest // _MINUTE
     end = _minute(upto) if upto else latest and latest // _MINUTE
     minutes = max(0, end + 1 - first) if first is not None and end is not None else 0
-    if minutes:
+    if minutes and "history" in reports:
         keep("history", _board_history(touched, untouched, first, minutes))
     keep("counters", spark.createDataFrame(
         [(total + messages, latest, None if first is None else first + minutes)],
         "total_messages long, last_update_micros long, next_minute long",
     ))
 
-    # a minute counts what was written up to it
-    minute = F.ceil(at / _MINUTE)
-    well_formed = F.when(F.col("computed_at").rlike(STORE_TIME_SHAPE), F.col("computed_at"))
-    keep("received", new.where("feature_name is not null").groupBy(minute.alias("minute"), "feature_name").agg(
-        F.count("*").alias("messages"), F.max(well_formed).alias("newest_computed_at")
-    ))
-    sketches = new.where("feature_name is not null").groupBy("feature_name").agg(F.hll_sketch_agg("entity_id", 14).alias("keys"))
-    if kept:
-        sketches = kept["sketches"].unionByName(sketches).groupBy("feature_name").agg(F.hll_union_agg("keys").alias("keys"))
-    keep("sketches", sketches)
-    added = new.select("entity_id").distinct().join(old, "entity_id", "left_anti")
-    keep("grams", added.select(F.explode(_grams(F.lower("entity_id"))).alias("gram"), "entity_id").repartitionByRange("gram", "entity_id").sortWithinPartitions("gram"))
+    named = new.where("feature_name is not null")
+    if "received" in reports:
+        # a minute counts what was written up to it
+        well_formed = F.when(F.col("computed_at").rlike(STORE_TIME_SHAPE), F.col("computed_at"))
+        keep("received", named.groupBy(F.ceil(at / _MINUTE).alias("minute"), "feature_name").agg(
+            F.count("*").alias("messages"), F.max(well_formed).alias("newest_computed_at")
+        ))
+    if "sketches" in reports:
+        sketches = named.groupBy("feature_name").agg(F.hll_sketch_agg("entity_id", 14).alias("keys"))
+        if kept:
+            before = _kept(spark, state_dir, "sketches", last)
+            sketches = before.unionByName(sketches).groupBy("feature_name").agg(F.hll_union_agg("keys").alias("keys"))
+        keep("sketches", sketches)
+    if "grams" in reports:
+        added = new.select("entity_id").distinct().join(old, "entity_id", "left_anti")
+        keep("grams", added.select(F.explode(_grams(F.lower("entity_id"))).alias("gram"), "entity_id").sortWithinPartitions("gram"))
     view.commit(spark, n)
     return n
 
@@ -247,7 +255,7 @@ def monitor_refresh(spark: SparkSession, tables_dir: str, as_of: str | datetime
     """One refresh of a new monitor over the whole changelog, reported newest first."""
     prepare(spark)
     state_dir = new_run_dir(spark, "monitor")
-    refresh(spark, read_table(spark, tables_dir, "feature_log"), state_dir)
+    refresh(spark, read_table(spark, tables_dir, "feature_log"), state_dir, reports=())
     return monitor.report(state_latest(spark, state_dir), F.lit(as_of).cast("timestamp"))
 
 
@@ -257,5 +265,5 @@ def freshness_history(
     """The freshness board of every whole minute after ``start`` up to ``end``, as a monitor keeps it."""
     prepare(spark)
     state_dir = new_run_dir(spark, "monitor-history")
-    refresh(spark, read_table(spark, tables_dir, "feature_log"), state_dir, since=start, upto=end)
+    refresh(spark, read_table(spark, tables_dir, "feature_log"), state_dir, since=start, upto=end, reports=("history",))
     return state_history(spark, state_dir)
