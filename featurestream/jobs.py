@@ -70,6 +70,8 @@ JOBS: dict[str, Job] = {
     "publish_feature_messages": live.publish_feature_messages,
     "correction_store_view": live.correction_store_view,
     "topic_feature_store": live.topic_feature_store,
+    "topic_monitor_history": live.topic_monitor_history,
+    "job_metrics_topic": live.job_metrics_topic,
     "stream_user_features": live.stream_user_features,
     "stream_user_features_hourly": live.stream_user_features_hourly,
     "stream_engagement": live.stream_engagement,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurestream.operators.scan import slice_rows, with_earlier_slices
+from featurestream.operators.scan import carry_forward, slice_rows, with_earlier_slices
 
 DEFAULT_DELAY_SECONDS = 30
 
@@ -62,3 +62,14 @@ def lateness_seconds(row_time: Column, front: Column) -> Column:
     """How far an event trails the front, in seconds; 0 when ahead or first."""
     late = (F.unix_micros(front) - F.unix_micros(row_time)) / 1_000_000
     return F.when(front.isNull() | (late < 0), F.lit(0.0)).otherwise(late.cast("double"))
+
+
+def with_emission(windows: DataFrame, valid: DataFrame, delay: Column) -> DataFrame:
+    """``windows`` with ``emitted``: when the first event arrived that closes ``window_end`` after the delay."""
+    reached = valid.groupBy("row_time").agg(F.min("ingest_time").alias("arrived"))
+    closing = F.unix_micros("window_end") + delay * 1_000_000
+    # in falling order of time, the earliest arrival so far is the greatest negative one
+    found = carry_forward(
+        windows, -closing, reached, -F.unix_micros("row_time"), -F.unix_micros("arrived"), [], "_arrived"
+    )
+    return found.where("_arrived is not null").withColumn("emitted", F.timestamp_micros(-F.col("_arrived"))).drop("_arrived")

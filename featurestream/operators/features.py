@@ -18,6 +18,7 @@ aggregate, all inside whole-stage code generation.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +76,25 @@ def in_windows(
     return assigned
 
 
+def user_sums(has_type: bool = True, has_dwell: bool = True) -> list[Column]:
+    """The partial sums behind click rate and dwell time."""
+    none = F.lit(None).cast("bigint")
+    return [
+        F.count(F.lit(1)).alias("events"),
+        (F.count_if(F.col("event_type") == CLICK) if has_type else none).alias("clicks"),
+        (F.sum(F.col("dwell_time_ms").cast("bigint")) if has_dwell else none).alias("dwell_sum"),
+        (F.count("dwell_time_ms") if has_dwell else none).alias("dwell_count"),
+    ]
+
+
+def content_sums() -> list[Column]:
+    """The partial sums behind the engagement rate."""
+    return [
+        F.count_if(F.col("event_type").isin(ENGAGED)).alias("engaged"),
+        F.count_if(F.col("event_type") == VIEW).alias("views"),
+    ]
+
+
 def user_activity(
     events: DataFrame, size: str = ONE_MINUTE, watermark: str | None = None
 ) -> DataFrame:
@@ -86,21 +106,11 @@ def user_activity(
     and its partial is then null. Events with a null user are left out:
     they have no key.
     """
-    has_type = "event_type" in events.columns
-    has_dwell = "dwell_time_ms" in events.columns
-    none = F.lit(None).cast("bigint")
+    sums = user_sums("event_type" in events.columns, "dwell_time_ms" in events.columns)
     return (
         in_windows(events.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
         .groupBy(F.col("user_id"), F.col("w"))
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            (F.count_if(F.col("event_type") == CLICK) if has_type else none).alias("clicks"),
-            (F.sum(F.col("dwell_time_ms").cast("bigint")) if has_dwell else none).alias(
-                "dwell_sum"
-            ),
-            (F.count("dwell_time_ms") if has_dwell else none).alias("dwell_count"),
-            F.max("row_time").alias("computed_at"),
-        )
+        .agg(*sums, F.max("row_time").alias("computed_at"))
         .select(
             "user_id",
             F.col("w.start").alias("window_start"),
@@ -162,23 +172,40 @@ def content_activity(
 ) -> DataFrame:
     """Per content item and sliding window: engaged events, views and the latest event time.
 
-    Spark assigns each event to its size/slide windows with one Expand
-    before the partial aggregate, so no event is copied through a join.
+    Events are first added up in panes as long as the slide, and each pane's
+    sums then go to the windows that hold it, so no event is copied. With a
+    watermark the panes also part events by how many of their windows had
+    closed when they came. A stream, or a size that isn't a multiple of the
+    slide, has each event assigned to its windows instead.
     """
-    return (
-        in_windows(
-            events.filter(F.col("content_id").isNotNull()), size, slide, watermark=watermark
-        )
-        .groupBy(F.col("content_id"), F.col("w"))
-        .agg(
-            F.count_if(F.col("event_type").isin(ENGAGED)).alias("engaged"),
-            F.count_if(F.col("event_type") == VIEW).alias("views"),
-            F.max("row_time").alias("computed_at"),
+    size_s, slide_s = (int(pd.Timedelta(x).total_seconds()) for x in (size, slide))
+    keyed = events.filter(F.col("content_id").isNotNull())
+    if events.isStreaming or size_s % slide_s:
+        assigned = in_windows(keyed, size, slide, watermark=watermark)
+        counted = assigned.groupBy("content_id", "w").agg(*content_sums(), F.max("row_time").alias("computed_at"))
+        return counted.select(
+            "content_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "engaged", "views", "computed_at"
         )
+    pane = F.floor(F.unix_micros("row_time") / (slide_s * 1_000_000))
+    missed = F.lit(0).cast("bigint")
+    if watermark is not None:
+        # the first window that holds a pane ends with it, each further one a slide later
+        ended = F.floor(F.unix_micros(watermark) / (slide_s * 1_000_000)) - pane
+        missed = F.coalesce(F.greatest(ended, missed), missed)
+    panes = (
+        keyed.groupBy("content_id", pane.alias("pane"), missed.alias("missed"))
+        .agg(*content_sums(), F.max("row_time").alias("computed_at"))
+        .where(F.col("missed") < size_s // slide_s)
+    )
+    last = F.explode(F.sequence(F.col("pane") + F.col("missed"), F.col("pane") + size_s // slide_s - 1))
+    return (
+        panes.withColumn("last", last)
+        .groupBy("content_id", "last")
+        .agg(F.sum("engaged").alias("engaged"), F.sum("views").alias("views"), F.max("computed_at").alias("computed_at"))
         .select(
             "content_id",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            F.timestamp_seconds((F.col("last") + 1) * slide_s - size_s).alias("window_start"),
+            F.timestamp_seconds((F.col("last") + 1) * slide_s).alias("window_end"),
             "engaged",
             "views",
             "computed_at",

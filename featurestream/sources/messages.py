@@ -81,3 +81,15 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+
+
+def feature_log(frames: DataFrame) -> DataFrame:
+    """The feature topic's messages as the monitor reads them: its changelog.
+
+    A message without a value, or one that isn't a JSON object, has four null fields.
+    """
+    fields = ["entity_id", "feature_name", "feature_value", "computed_at"]
+    body = F.from_json("msg_value", ", ".join(f"{c} string" for c in fields)).alias("body")
+    return frames.select("topic_partition", F.col("partition_offset").alias("log_offset"), F.col("ingest_time").alias("written_at"), body).select(
+        "log_offset", "topic_partition", *(f"body.{c}" for c in fields), "written_at"
+    )

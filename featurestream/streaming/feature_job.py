@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featurestream.operators import arrival, dimension, events, features, records
 from featurestream.plans import store
-from featurestream.session import prepare
+from featurestream.session import prepare, settle
 from featurestream.sources.tables import read_if_written
 
 USER_KEYS = ["user_id", "window_start", "window_end"]
@@ -64,7 +64,8 @@ CHANGELOG_SCHEMA = (
 )
 LATE_SCHEMA = (
     "event_seq bigint, user_id string, content_id string, row_time timestamp, "
-    "watermark timestamp, window_family string, window_start timestamp, window_end timestamp"
+    "watermark timestamp, window_family string, window_start timestamp, window_end timestamp, "
+    "event_type string, dwell_time_ms int, category string, ingest_time timestamp"
 )
 STORE_SCHEMA = (
     "entity_id string, feature_name string, feature_value string, computed_at string, "
@@ -74,6 +75,10 @@ STORE_SCHEMA = (
 SEEN_SCHEMA = "event_seq bigint, arrival_day date, batch_id bigint"
 
 
+def _names(schema: str) -> list[str]:
+    return [column.split(" ")[0] for column in schema.split(", ")]
+
+
 def _short(interval: str) -> str:
     """An interval as used in a window family's name: '15 minutes' is '15m'."""
     seconds = int(pd.Timedelta(interval).total_seconds())
@@ -163,7 +168,7 @@ class FeatureJob:
         if frame is None or "is_open" not in frame.columns:
             return spark.createDataFrame([], schema)
         kept = frame.filter(F.col("is_open") == F.lit(open_))
-        return kept.select(*[c.split(" ")[0] for c in schema.split(", ")])
+        return kept.select(*_names(schema))
 
     # -- one micro-batch -------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -201,14 +206,16 @@ class FeatureJob:
         front_state = self._read_state(spark, "front", prev)
         initial: Column | None = front_state.select("front").scalar() if front_state else None
 
-        tagged = arrival.with_front(
-            events.with_row_time(batch), cfg.delay_seconds, initial_front=initial
-        ).filter(F.col("row_time").isNotNull())
+        tagged = settle(
+            arrival.with_front(events.with_row_time(batch), cfg.delay_seconds, initial_front=initial).filter(
+                F.col("row_time").isNotNull()
+            )
+        )
 
         dim = spark.read.parquet(self.dim_path)
         enriched = dimension.with_category(tagged, dim)
 
-        self._write_late(tagged, batch_id)
+        self._write_late(tagged, dim, batch_id)
 
         user = features.user_activity(tagged, cfg.user_window, watermark="watermark")
         content = features.content_activity(
@@ -259,27 +266,28 @@ class FeatureJob:
         changelog = records.to_records(closed_rows)
         changelog.write.mode("overwrite").parquet(self._path("changelog", batch_id))
         if self.publish:
-            self.publish(spark.read.parquet(self._path("changelog", batch_id)), batch_id)
+            changelog = spark.read.parquet(self._path("changelog", batch_id))
+            # the windows' ends in a batch are few: one for each minute of event time
+            ends = arrival.with_emission(changelog.select("window_end").distinct(), tagged, F.lit(cfg.delay_seconds))
+            self.publish(changelog.join(F.broadcast(ends), "window_end"), batch_id)
         self.store.commit(spark, batch_id)
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
             "append"
         ).parquet(self._path("state/commits"))
 
-    def _write_late(self, tagged: DataFrame, batch_id: int) -> None:
-        """Side output: every (event, window) pair the watermark kept out."""
+    def _write_late(self, tagged: DataFrame, dim: DataFrame, batch_id: int) -> None:
+        """Side output: every (event, window) pair the watermark kept out, with what corrections need."""
         cfg = self.config
-        wm = F.col("watermark")
-        closed = wm.isNotNull() & (F.col("w.end") <= wm)
-        cols = ["event_seq", "user_id", "content_id", "row_time", "watermark"]
-        tumble = features.in_windows(tagged, cfg.user_window).filter(closed).select(
-            *cols, F.lit(cfg.tumble_family).alias("window_family"),
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        )
-        hop = features.in_windows(tagged, cfg.hop_size, cfg.hop_slide).filter(closed).select(
-            *cols, F.lit(cfg.hop_family).alias("window_family"),
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        )
-        tumble.unionByName(hop).write.mode("overwrite").parquet(self._path("late", batch_id))
+        # a window that has closed ends after all of its events, so only events behind the watermark can miss one
+        behind = dimension.with_category(tagged.where("row_time < watermark"), dim)
+        families = ((cfg.tumble_family, cfg.user_window, None), (cfg.hop_family, cfg.hop_size, cfg.hop_slide))
+        pairs = [
+            features.in_windows(behind, size, slide).where("w.end <= watermark").select(
+                "*", F.lit(family).alias("window_family"), F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")
+            )
+            for family, size, slide in families
+        ]
+        pairs[0].unionByName(pairs[1]).select(*_names(LATE_SCHEMA)).write.mode("overwrite").parquet(self._path("late", batch_id))
 
     # -- outputs ---------------------------------------------------------------
     def _all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
@@ -287,7 +295,7 @@ class FeatureJob:
         frame = read_if_written(spark, self._path(name))
         if frame is None:
             return spark.createDataFrame([], schema)
-        return frame.select(*[c.split(" ")[0] for c in schema.split(", ")])
+        return frame.select(*_names(schema))
 
     def changelog(self, spark: SparkSession) -> DataFrame:
         return self._all(spark, "changelog", CHANGELOG_SCHEMA)
@@ -299,6 +307,40 @@ class FeatureJob:
     def late_pairs(self, spark: SparkSession) -> DataFrame:
         return self._all(spark, "late", LATE_SCHEMA)
 
+    def corrections(self, spark: SparkSession, after: int = -1) -> DataFrame:
+        """Records, revision 2, of all windows that lost an event in a batch later than ``after``.
+
+        What the live job counted is kept as sums for each window. The late
+        events' own sums are added to those of their windows, so the history
+        is not read again.
+        """
+        lost = read_if_written(spark, self._path("late"))
+        if lost is None:
+            return spark.createDataFrame([], STORE_SCHEMA)
+        late = lost.withColumn("computed_at", F.col("row_time"))
+        tumble = late.where(F.col("user_id").isNotNull() & (F.col("window_family") == self.config.tumble_family))
+        hop = late.where(F.col("content_id").isNotNull() & (F.col("window_family") == self.config.hop_family))
+        sums = {
+            "user": (tumble, USER_KEYS, USER_SUMS, features.user_sums()),
+            "content": (hop, CONTENT_KEYS, CONTENT_SUMS, features.content_sums()),
+            "affinity": (tumble, AFFINITY_KEYS, AFFINITY_SUMS, [F.count("*").alias("category_affinity_score")]),
+        }
+        whole = {}
+        for family, (pairs, key, names, own) in sums.items():
+            parts = pairs.groupBy(*key).agg(*own, F.max("computed_at").alias("computed_at"), F.max("batch_id").alias("_batch"))
+            parts = parts.where(F.col("_batch") > after).drop("_batch")
+            counted = self.closed(spark, family).join(parts.select(key), key, "left_semi")
+            whole[family] = _merge(counted.unionByName(parts), key, names)
+        return records.to_records(records.long_rows(*whole.values())).withColumn("revision", F.lit(store.CORRECTION_REVISION))
+
+    def correct(self, spark: SparkSession, after: int = -1) -> bool:
+        """Upserts the corrections into the keyed store; tells whether any key changed.
+
+        On the same window a higher revision wins, and a correction to an older
+        window leaves the record of a newer one. A rerun changes nothing.
+        """
+        return self.store.amend(spark, store.latest_records(self.corrections(spark, after)))
+
     def store_view(self, spark: SparkSession) -> DataFrame:
         view = self.store.view(spark)
         return spark.createDataFrame([], STORE_SCHEMA) if view is None else view
@@ -369,6 +411,7 @@ def start(
     query_name: str | None = None,
     decode: Callable[[DataFrame, int], DataFrame] | None = None,
     publish: Callable[[DataFrame, int], None] | None = None,
+    report: Callable[[SparkSession, int], None] | None = None,
 ) -> tuple[StreamingQuery, FeatureJob]:
     """Starts the live job on a streaming DataFrame of landed events.
 
@@ -377,13 +420,16 @@ def start(
     ``event_ts``, ``ingest_time``). Messages may be delivered in any order and
     any number of times. A stream of another form is given with ``decode``,
     which makes events of each batch. ``publish`` gets the records that each
-    batch emits; a retried batch publishes the same ones again.
+    batch emits, with the time of emission; a retried batch publishes the same
+    ones again. ``report`` is called after each batch, empty ones too.
     """
     prepare(spark)
     job = FeatureJob(out_dir, materialise_dimension(spark, dim, f"{out_dir}/dimension"), config, publish)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         job.process_batch(decode(batch, batch_id) if decode else batch, batch_id)
+        if report:
+            report(batch.sparkSession, batch_id)
 
     writer = (
         landed_events.writeStream.foreachBatch(step)

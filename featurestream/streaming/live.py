@@ -11,18 +11,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurestream.functions.codecs import json_object
 from featurestream.operators import dimension, features, records
-from featurestream.plans import replay, store
+from featurestream.plans import kept_monitor, replay, store
+from featurestream.schemas import TABLE_SCHEMAS
 from featurestream.session import new_run_dir, prepare
 from featurestream.sources import messages
 from featurestream.sources.tables import read_if_written, read_landed_stream, read_table, read_table_stream
 from featurestream.streaming import feature_job
 from featurestream.streaming.feature_job import FeatureJob, FeatureJobConfig
 
+#: Partitions of a topic that is kept as a table.
+TOPIC_PARTITIONS = 8
+
 
 def run_live_job(
     spark: SparkSession,
@@ -73,11 +77,12 @@ def publish_feature_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_feature_messages(stream_feature_changelog(spark, tables_dir))
 
 
-def encode_feature_messages(changelog: DataFrame) -> DataFrame:
-    """Key: {"entity_id"}; value: the four fields as JSON strings, nulls kept."""
+def encode_feature_messages(changelog: DataFrame, *more: Column) -> DataFrame:
+    """Key: {"entity_id"}; value: the four fields as JSON strings, nulls kept. Columns to keep may follow."""
     return changelog.select(
         json_object(F.col("entity_id")).alias("msg_key"),
         json_object(*[F.col(c) for c in records.RECORD_COLUMNS]).alias("msg_value"),
+        *more,
     )
 
 
@@ -227,26 +232,55 @@ def publish_to_topic(changelog: DataFrame, servers: str, topic: str) -> None:
     kafka.write_topic(latest_messages(changelog), servers, topic)
 
 
+def in_topic_order(messages: DataFrame, batch_id: int) -> DataFrame:
+    """A batch's messages with partitions and offsets, as a broker would deal them out.
+
+    A key's messages share a partition, in the order of their windows.
+    """
+    partition = F.pmod(F.xxhash64("msg_key"), F.lit(TOPIC_PARTITIONS)).cast("int")
+    order = Window.partitionBy("topic_partition").orderBy("ingest_time", "place", "msg_key")
+    offset = F.lit(batch_id << 40).cast("long") + F.row_number().over(order)
+    return messages.withColumn("topic_partition", partition).withColumn("partition_offset", offset).drop("place")
+
+
 def run_from_messages(
     spark: SparkSession,
     frames: DataFrame,
     dim: DataFrame,
     run_dir: str,
     config: FeatureJobConfig = FeatureJobConfig(),
-) -> str:
-    """The live job from raw messages to a keyed feature topic kept as a table; returns its folder.
+) -> dict[str, str]:
+    """The live job from raw messages to its topics, kept as tables; returns their folders by name.
 
     For pipelines without a message broker: each batch appends the messages
-    that it would publish. Running again with the same ``run_dir`` resumes.
+    that it would publish, one for each record of ``features`` and one for each
+    arrival minute and window family of ``metrics``. Running again with the same
+    ``run_dir`` resumes.
     """
-    topic = f"{run_dir}/features"
+    topics = {name: f"{run_dir}/{name}" for name in ("features", "metrics")}
+    out = f"{run_dir}/out"
+
+    def decode(batch: DataFrame, batch_id: int) -> DataFrame:
+        found = decode_step(out)(batch, batch_id)
+        arrivals_per_minute(messages.decode(batch)).write.mode("overwrite").parquet(f"{out}/arrivals/batch_id={batch_id}")
+        return found
+
+    def publish(emitted: DataFrame, batch_id: int) -> None:
+        sent = encode_feature_messages(emitted, F.col("emitted").alias("ingest_time"), F.col("window_end").alias("place"))
+        in_topic_order(sent, batch_id).write.mode("overwrite").parquet(f"{topics['features']}/batch_id={batch_id}")
+
+    def report(session: SparkSession, batch_id: int) -> None:
+        arrivals = session.read.parquet(f"{out}/arrivals/batch_id={batch_id}")
+        late = read_if_written(session, f"{out}/late/batch_id={batch_id}")
+        families = [config.tumble_family, config.hop_family]
+        sent = encode_metrics(arrivals, session.createDataFrame([], feature_job.LATE_SCHEMA) if late is None else late, families)
+        sent.write.mode("overwrite").parquet(f"{topics['metrics']}/batch_id={batch_id}")
+
     query, _ = feature_job.start(
-        spark, frames, dim, f"{run_dir}/out", f"{run_dir}/checkpoint", config,
-        decode=decode_step(f"{run_dir}/out"),
-        publish=lambda records, n: latest_messages(records).write.mode("overwrite").parquet(f"{topic}/batch_id={n}"),
+        spark, frames, dim, out, f"{run_dir}/checkpoint", config, decode=decode, publish=publish, report=report
     )
     query.awaitTermination()
-    return topic
+    return topics
 
 
 def compacted_topic(spark: SparkSession, topic: str) -> DataFrame:
@@ -255,20 +289,94 @@ def compacted_topic(spark: SparkSession, topic: str) -> DataFrame:
     fields = ", ".join(f"{c} string" for c in records.RECORD_COLUMNS)
     if sent is None:
         return spark.createDataFrame([], fields)
-    latest = sent.groupBy("msg_key").agg(F.max_by("msg_value", "batch_id").alias("msg_value"))
+    latest = sent.groupBy("msg_key").agg(F.max_by("msg_value", "partition_offset").alias("msg_value"))
     return latest.select(F.from_json("msg_value", fields).alias("record")).select("record.*")
 
 
 def topic_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the keyed feature topic holds after the live job has read all raw event messages."""
+    return compacted_topic(spark, _topics_of(spark, tables_dir, replay.dimension_of(spark, tables_dir))["features"])
+
+
+def _topics_of(spark: SparkSession, tables_dir: str, dim: DataFrame) -> dict[str, str]:
     prepare(spark)
-    dim = replay.dimension_of(spark, tables_dir)
     frames = read_landed_stream(spark, tables_dir, "event_messages")
-    return compacted_topic(spark, run_from_messages(spark, frames, dim, new_run_dir(spark, "topic")))
+    return run_from_messages(spark, frames, dim, new_run_dir(spark, "topic"))
+
+
+def topic_monitor_history(
+    spark: SparkSession, tables_dir: str, start: str = kept_monitor.DEFAULT_START, end: str = kept_monitor.DEFAULT_AS_OF
+) -> DataFrame:
+    """Per minute and feature, what a monitor had read of the live job's feature topic, and how fresh it was."""
+    topic = _topics_of(spark, tables_dir, replay.dimension_of(spark, tables_dir))["features"]
+    state_dir = new_run_dir(spark, "topic-monitor")
+    sent = read_if_written(spark, topic)
+    log = spark.createDataFrame([], TABLE_SCHEMAS["feature_log"]) if sent is None else messages.feature_log(sent)
+    kept_monitor.refresh(spark, log, state_dir, since=start, upto=end, reports=("history", "received"))
+    return kept_monitor.state_received(spark, state_dir, start, end)
+
+
+def arrivals_per_minute(decoded: DataFrame) -> DataFrame:
+    """(metric_minute, messages, rejected, newest): of each minute of arrival, with its greatest event time."""
+    return decoded.groupBy(F.date_trunc("minute", "ingest_time").alias("metric_minute")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.max(F.when(F.col("reason").isNull(), F.col("row_time"))).alias("newest"),
+    )
+
+
+METRICS = "metric_minute timestamp, window_family string, messages bigint, rejected bigint, dropped_pairs bigint, newest timestamp"
+
+
+def encode_metrics(arrivals: DataFrame, late: DataFrame, families: list[str]) -> DataFrame:
+    """A batch's share of each minute's metrics as messages keyed by minute and window family.
+
+    Times are in microseconds since the epoch.
+    """
+    dropped = late.groupBy(F.date_trunc("minute", "ingest_time").alias("metric_minute"), "window_family").agg(
+        F.count("*").alias("dropped_pairs")
+    )
+    rows = (
+        arrivals.withColumn("window_family", F.explode(F.array(*map(F.lit, families))))
+        .join(dropped, ["metric_minute", "window_family"], "left")
+        .withColumn("dropped_pairs", F.coalesce("dropped_pairs", F.lit(0)))
+    )
+    key = [F.unix_micros("metric_minute").alias("metric_minute"), F.col("window_family")]
+    value = [F.col("messages"), F.col("rejected"), F.col("dropped_pairs"), F.unix_micros("newest").alias("newest")]
+    return rows.select(json_object(*key).alias("msg_key"), json_object(*key, *value).alias("msg_value"))
+
+
+def read_metrics(sent: DataFrame, delay_seconds: int) -> DataFrame:
+    """The metrics topic as the monitor's late-event counter reads it: totals per minute and window family.
+
+    A minute whose messages came in several batches has a message from each.
+    """
+    fields = METRICS.replace("timestamp", "bigint")
+    parts = sent.select(F.from_json("msg_value", fields).alias("m")).select("m.*")
+    whole = parts.groupBy("metric_minute", "window_family").agg(
+        *(F.sum(c).alias(c) for c in ("messages", "rejected", "dropped_pairs")), F.max("newest").alias("newest")
+    )
+    sofar = Window.partitionBy("window_family").orderBy("metric_minute")
+    lag = F.col("metric_minute") + 60_000_000 - (F.max("newest").over(sofar) - delay_seconds * 1_000_000)
+    return whole.select(
+        F.timestamp_micros("metric_minute").alias("metric_minute"), "window_family", "messages", "rejected", "dropped_pairs",
+        F.sum("dropped_pairs").over(sofar).alias("total_dropped"),
+        F.floor(lag / 1_000_000).alias("event_time_lag"),
+    )
+
+
+def job_metrics_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival minute and window family: messages, rejected ones, late drops so far and event-time lag."""
+    no_categories = spark.createDataFrame([], "content_id string, category string")
+    topic = _topics_of(spark, tables_dir, no_categories)["metrics"]
+    sent = read_if_written(spark, topic)
+    if sent is None:
+        sent = spark.createDataFrame([], "msg_value string")
+    return read_metrics(sent, FeatureJobConfig().delay_seconds)
 
 
 def correction_store_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job's keyed store after late events are folded back in: one record per key."""
     job = run_live_job(spark, tables_dir)
-    replay.apply_corrections(spark, tables_dir, job.store)
+    job.correct(spark)
     return job.store_view(spark).select(*store.STORE_COLUMNS)

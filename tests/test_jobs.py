@@ -136,11 +136,12 @@ def test_corrections_reach_the_live_store_and_a_rerun_adds_nothing(spark):
     tables = data_dir("sf0.001")
     job = live.run_live_job(spark, tables)
     before = {r.entity_id for r in job.store_view(spark).collect()}
-    assert replay.apply_corrections(spark, tables, job.store)
-    assert not replay.apply_corrections(spark, tables, job.store)
+    assert job.correct(spark)
+    assert not job.correct(spark)
     current = job.store_view(spark)
     assert before <= {r.entity_id for r in current.collect()}
     fixes = replay.late_event_correction(spark, tables)
+    assert_same_rows(to_pandas(job.corrections(spark).select(fixes.columns)), to_pandas(fixes), numeric_text={"feature_value"})
     on_window = current.join(fixes.select("entity_id", "window_start"), ["entity_id", "window_start"])
     assert on_window.count() > 0 and on_window.filter(F.col("revision") != 2).count() == 0
     # the standing records are those of a batch computation over all events
