@@ -7,7 +7,7 @@ copies of one event. An event is valid when its wire event time parses (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurestream.functions.times import parse_event_time
@@ -51,16 +51,19 @@ def valid_events(landed: DataFrame, columns: list[str] | None = None) -> DataFra
     and the event time (default: all of them).
     """
     if columns is None:
-        parsed = with_row_time(distinct_events(landed))
-        return parsed.filter(F.col("row_time").isNotNull()).select(*EVENT_COLUMNS)
+        return valid_of(with_row_time(distinct_events(landed)))
     wanted = [c for c in columns if c not in ("event_seq", "event_ts")]
     parsed = with_row_time(distinct_events(landed, wanted + ["event_ts"]))
     return parsed.filter(F.col("row_time").isNotNull()).select("event_seq", *wanted, "row_time")
 
 
-def invalid_events(landed: DataFrame) -> DataFrame:
-    """Quarantine: distinct events whose event time cannot be read, with a reason."""
-    parsed = with_row_time(distinct_events(landed, ["event_ts"]))
+def valid_of(parsed: DataFrame) -> DataFrame:
+    """The distinct events with a row_time."""
+    return parsed.filter(F.col("row_time").isNotNull()).select(*EVENT_COLUMNS)
+
+
+def invalid_of(parsed: DataFrame) -> DataFrame:
+    """Quarantine: the distinct events without a row_time, with a reason."""
     return parsed.filter(F.col("row_time").isNull()).select(
         "event_seq",
         "event_ts",
@@ -73,12 +76,10 @@ def invalid_events(landed: DataFrame) -> DataFrame:
 def first_events(landed: DataFrame, n: int = 10000) -> DataFrame:
     """The first ``n`` distinct events in arrival order (ingest_time, then event_seq).
 
-    Valid or not, all columns unchanged. Spark plans this as a top-k: each
-    partition keeps its own first ``n`` before a single merge, so the work
-    that reaches one task is bounded by ``n`` times the partition count.
+    Valid or not, all columns unchanged. Copies of an event tie in that order,
+    so they share a dense rank. Spark plans the filter on it as a group limit:
+    each partition keeps only the rows of its own first ``n`` events, and
+    copies are removed from what is left.
     """
-    return (
-        distinct_events(landed)
-        .orderBy(F.col("ingest_time").asc(), F.col("event_seq").asc())
-        .limit(n)
-    )
+    arrived = Window.orderBy("ingest_time", "event_seq")
+    return landed.withColumn("_rank", F.dense_rank().over(arrived)).where(F.col("_rank") <= n).drop("_rank").distinct()

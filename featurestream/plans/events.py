@@ -8,53 +8,34 @@ from pyspark.sql import functions as F
 from featurestream.functions.codecs import json_object
 from featurestream.functions.times import WIRE_TIME_FORMAT
 from featurestream.operators import events
-from featurestream.session import prepare
+from featurestream.session import new_run_dir, prepare, settle
 from featurestream.sources.tables import read_table
 
 
-def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per distinct event with a readable event time."""
-    prepare(spark)
-    return events.valid_events(read_table(spark, tables_dir, "user_events"))
+def valid_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed row per distinct event with a readable event time, read from the table written here."""
+    return spark.read.parquet(write_validated(spark, tables_dir, out_dir)["valid_events"])
 
 
-def invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct events whose event time cannot be read, with the reason."""
-    prepare(spark)
-    return events.invalid_events(read_table(spark, tables_dir, "user_events"))
+def invalid_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct events whose event time cannot be read, with the reason, from the quarantine written here."""
+    return spark.read.parquet(write_validated(spark, tables_dir, out_dir)["invalid_events"])
 
 
-def write_validated(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Writes ``valid_events`` and ``invalid_events`` tables under ``out_dir``.
+def write_validated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
+    """Writes the ``valid_events`` and ``invalid_events`` tables under ``out_dir`` (default: a new folder).
 
     Both writes overwrite, so a rerun over the same input leaves the same
-    rows. The distinct events are computed once and persisted for the two
-    writes. Returns the two table paths.
+    rows. The distinct events are settled once for the two writes. Returns
+    the two table paths.
     """
     prepare(spark)
-    landed = read_table(spark, tables_dir, "user_events")
-    parsed = events.with_row_time(events.distinct_events(landed)).persist()
-    try:
-        paths = {"valid_events": f"{out_dir}/valid_events", "invalid_events": f"{out_dir}/invalid_events"}
-        parsed.filter(F.col("row_time").isNotNull()).select(*events.EVENT_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(paths["valid_events"])
-        parsed.filter(F.col("row_time").isNull()).select(
-            "event_seq",
-            "event_ts",
-            F.when(F.col("event_ts").isNull(), F.lit("missing_timestamp"))
-            .otherwise(F.lit("bad_timestamp"))
-            .alias("reason"),
-        ).write.mode("overwrite").parquet(paths["invalid_events"])
-        return paths
-    finally:
-        parsed.unpersist()
-
-
-def valid_events_table(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Runs ``write_validated`` and reads back the typed events table."""
-    paths = write_validated(spark, tables_dir, out_dir)
-    return spark.read.parquet(paths["valid_events"])
+    parsed = settle(events.with_row_time(events.distinct_events(read_table(spark, tables_dir, "user_events"))))
+    out_dir = out_dir or new_run_dir(spark, "validated")
+    paths = {name: f"{out_dir}/{name}" for name in ("valid_events", "invalid_events")}
+    events.valid_of(parsed).write.mode("overwrite").parquet(paths["valid_events"])
+    events.invalid_of(parsed).write.mode("overwrite").parquet(paths["invalid_events"])
+    return paths
 
 
 def event_snapshot(spark: SparkSession, tables_dir: str, n: int = 10000) -> DataFrame:

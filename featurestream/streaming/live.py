@@ -73,8 +73,15 @@ def stream_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_feature_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live job's records as keyed JSON messages for the feature topic."""
-    return encode_feature_messages(stream_feature_changelog(spark, tables_dir))
+    """The live job's records as keyed JSON messages, written to a feature topic that is kept as a table.
+
+    A key's messages are in the order of their windows, so compaction keeps the latest.
+    """
+    ended = F.col("window_end")
+    sent = encode_feature_messages(stream_feature_changelog(spark, tables_dir), ended.alias("ingest_time"), ended.alias("place"))
+    topic = f"{new_run_dir(spark, 'published')}/features"
+    in_topic_order(sent, 0).write.parquet(f"{topic}/batch_id=0")
+    return spark.read.parquet(topic).select("msg_key", "msg_value")
 
 
 def encode_feature_messages(changelog: DataFrame, *more: Column) -> DataFrame:

@@ -35,7 +35,7 @@ def test_event_time_shapes(spark):
     rows = [(i, "u1", "c1", "view", 1, t, T0) for i, (t, _) in enumerate(texts)]
     got = {r.event_seq for r in events.valid_events(landed(spark, rows)).collect()}
     assert got == {i for i, (_, ok) in enumerate(texts) if ok}
-    bad = {r.event_seq: r.reason for r in events.invalid_events(landed(spark, rows)).collect()}
+    bad = {r.event_seq: r.reason for r in events.invalid_of(events.with_row_time(landed(spark, rows))).collect()}
     assert bad[len(texts) - 1] == "missing_timestamp"
     assert bad[3] == "bad_timestamp"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featurestream.operators.arrival import lateness_seconds
 from featurestream.plans import features as feature_jobs
-from featurestream.plans import ingest, lateness, monitor, replay, sql, store
+from featurestream.plans import events, ingest, lateness, monitor, replay, sql, store
 from featurestream.plans.compaction import CompactedLog
 from featurestream.sources.tables import read_table, read_table_stream
 from featurestream.streaming import folds, live
@@ -151,6 +151,34 @@ def test_corrections_reach_the_live_store_and_a_rerun_adds_nothing(spark):
     assert_same_rows(to_pandas(current.drop("revision")), to_pandas(expected), numeric_text={"feature_value"})
 
 
+def test_jobs_leave_their_tables_and_a_rerun_leaves_the_same(spark):
+    tables, out = data_dir("odd"), tempfile.mkdtemp(prefix="written-")
+    jobs = {
+        "valid_events": lambda: events.valid_events(spark, tables, out),
+        "invalid_events": lambda: events.invalid_events(spark, tables, out),
+        "events": lambda: ingest.ingest_event_messages(spark, tables, out),
+        "quarantine": lambda: ingest.rejected_messages(spark, tables, out),
+        "dimension": lambda: feature_jobs.content_dimension_snapshot(spark, tables, f"{out}/dimension"),
+    }
+    for name, job in jobs.items():
+        first = to_pandas(job())
+        assert len(first)
+        assert_same_rows(to_pandas(spark.read.parquet(f"{out}/{name}")), first)
+        assert_same_rows(to_pandas(job()), first)
+    fixes = replay.late_event_correction(spark, tables, store_dir=f"{out}/store")
+    held = store.keyed_store(f"{out}/store")
+    assert_same_rows(to_pandas(held.view(spark)), to_pandas(store.latest_records(fixes).select(store.STORE_COLUMNS)))
+    files = sorted(os.listdir(f"{out}/store"))
+    replay.late_event_correction(spark, tables, store_dir=f"{out}/store")
+    assert sorted(os.listdir(f"{out}/store")) == files
+
+
+def test_the_snapshot_keeps_few_rows_of_each_partition(spark):
+    plan = events.event_snapshot(spark, data_dir("odd"), 50)
+    assert "WindowGroupLimit" in plan._jdf.queryExecution().executedPlan().toString()
+    assert plan.count() == 50
+
+
 def test_log_is_compacted_though_every_second_batch_is_missing(spark):
     log = CompactedLog(tempfile.mkdtemp(prefix="log-"), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 3, key="k")
     for batch in range(0, 14, 2):
