@@ -24,8 +24,10 @@ GRAM = 3
 LETTERS = 4093
 #: Texts per language that prototypes are learnt from, about.
 SAMPLE = 2000
-#: Code points of text that are turned into vectors at once.
-CHUNK = 400_000
+#: Code points of text, and texts, that are turned into vectors at once.
+CHUNK, ROWS = 400_000, 256
+#: Distinct n-grams whose vectors are held at once.
+BLOCK = 4096
 #: A cosine that vectors without anything in common reach by chance in one text of a million.
 CHANCE = 5 / DIMENSIONS**0.5
 #: Distinct n-grams up to which even a text in a known language may be no closer to it than chance.
@@ -76,7 +78,11 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def profiles(texts: list[str]) -> np.ndarray:
-    """One bundled vector per text; a text without letters has the zero vector."""
+    """One bundled vector per text; a text without letters has the zero vector.
+
+    N-grams are bound and added in blocks, so memory follows the block and the
+    number of n-grams, not texts times distinct n-grams.
+    """
     rows, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for row, text in enumerate(texts):
         gram = trigrams(text)
@@ -84,23 +90,26 @@ def profiles(texts: list[str]) -> np.ndarray:
         rows.append(np.full(len(gram), row))
     # factorize keeps the order of appearance and needs no sort
     which, distinct = pd.factorize(np.concatenate(grams))
-    counts = np.bincount(np.concatenate(rows) * len(distinct) + which, minlength=len(texts) * len(distinct))
-    weights = np.sqrt(counts.reshape(len(texts), -1), dtype=np.float32)
+    found, counts = np.unique(which * len(texts) + np.concatenate(rows), return_counts=True)
+    weights = np.sqrt(counts, dtype=np.float32)
     letters, out = letter_vectors(), np.zeros((len(texts), DIMENSIONS), np.float32)
-    for a in range(0, len(distinct), 4096):
-        bound = np.ones((len(distinct[a : a + 4096]), DIMENSIONS), np.float32)
+    for a in range(0, len(distinct), BLOCK):
+        some = distinct[a : a + BLOCK]
+        bound = np.ones((len(some), DIMENSIONS), np.float32)
         for k in range(GRAM):
-            place = distinct[a : a + 4096] // LETTERS ** (GRAM - 1 - k) % LETTERS
-            bound *= np.roll(letters, k, axis=1)[place]
-        out += weights[:, a : a + 4096] @ bound
+            bound *= np.roll(letters, k, axis=1)[some // LETTERS ** (GRAM - 1 - k) % LETTERS]
+        first, last = np.searchsorted(found, [a * len(texts), (a + len(some)) * len(texts)])
+        block = np.zeros((len(texts), len(some)), np.float32)
+        block[found[first:last] % len(texts), found[first:last] // len(texts) - a] = weights[first:last]
+        out += block @ bound
     return out
 
 
 def batches(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Runs of texts of about CHUNK code points."""
+    """Runs of at most ROWS texts, of about CHUNK code points."""
     first = held = 0
     for k, text in enumerate(texts):
-        if held and held + len(text) > CHUNK:
+        if k > first and (held + len(text) > CHUNK or k - first >= ROWS):
             yield first, k
             first, held = k, 0
         held += len(text)

@@ -51,7 +51,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     stopped = F.coalesce(F.sum("limit").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     open_ = F.sum("weight").over(by_limit.rowsBetween(0, Window.unboundedFollowing))
     everything = Window.partitionBy()
-    level = F.max((F.sum("source_size").over(everything) - stopped) / open_)
     levels = limited.withColumn("stopped", stopped).withColumn("open", open_).withColumn(
         "total", F.sum("source_size").over(everything)
     )

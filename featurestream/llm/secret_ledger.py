@@ -79,12 +79,12 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
-    """``versions`` (with a column text) with its ``findings``, scanning only content that is new to the ledger.
+def scan_versions(versions: DataFrame, ledger: str, name: str = "findings") -> DataFrame:
+    """``versions`` (with a column text) with its findings in column ``name``, scanning only content that is new to the ledger.
 
     ``ledger`` is a folder that every executor reaches; it is made by the first
     scan. A null text counts as empty. Texts that many versions share are
-    scanned once.
+    scanned once. A column that has that name already is replaced.
     """
     spark = versions.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -96,16 +96,13 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     hits = (
         read_ledger(spark, ledger)
         .where((F.col("rules") == RULES_VERSION) & (F.size("findings") > 0))
-        .groupBy("blob")
-        .agg(F.first("findings").alias("_found"))
-        .withColumnRenamed("blob", "_blob")
-    )
-    return (
-        versions.withColumn("_of", blob)
-        .join(hits, F.col("_of") == F.col("_blob"), "left")
-        .withColumn("findings", F.coalesce("_found", F.array().cast(_FINDINGS)))
-        .drop("_of", "_blob", "_found")
+        .groupBy(F.col("blob").alias("scanned"))
+        .agg(F.first("findings").alias("found"))
     )
+    kept = [versions[c] for c in versions.columns if c != name]
+    found = F.coalesce(hits["found"], F.array().cast(_FINDINGS)).alias(name)
+    own = F.sha2(F.coalesce(versions["text"].cast("string"), F.lit("")), 256)
+    return versions.join(hits, own == hits["scanned"], "left").select(*kept, found)
 
 
 def secret_report(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.samples import documents, words
 
@@ -58,3 +60,17 @@ def test_empty_and_odd_documents(spark):
         for _, stage in corpus_pipeline.STAGES:
             table = stage(spark, table, "")
             table = spark.createDataFrame(table.collect(), table.schema)
+
+
+def test_columns_named_like_the_stages_own_stay(spark):
+    names = ["findings", "row", "row_", "times", "time", "language", "scanned", "found", "blob", "group", "size", "place", "_row"]
+    text = " ".join(words(random.Random(9), 90))
+    # the password is made up
+    docs = documents(spark, [text, text[::-1] + " password: abcdefghijkl99", text])
+    docs = docs.select("*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+        rows = docs.collect()
+        assert {r.doc_id for r in rows} == ({0, 1, 2} if name == "language ID" else {0, 1})
+        assert all(r[column] == f"{column} {r.doc_id}" for r in rows for column in names)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from collections import Counter
+
+import numpy as np
 
 from featurestream.llm import language
 from tests.llm.samples import documents
@@ -38,3 +42,25 @@ def test_predictions_do_not_depend_on_the_batch():
     texts = ["der mann und die frau", "el hombre y la mujer", ""]
     together = language.profiles(texts)
     assert all(abs(together[k] - language.profiles([t])[0]).max() < 1e-3 for k, t in enumerate(texts))
+
+
+def test_many_short_texts_need_little_memory():
+    rng = random.Random(3)
+    texts = ["".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(40)) for _ in range(10_000)]
+    language.letter_vectors()
+    tracemalloc.start()
+    found = [language.profiles(texts[a:b]) for a, b in language.batches(texts)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(len, found)) == 10_000 and peak < 500 << 20
+
+
+def test_profiles_are_sums_of_bound_letters():
+    texts, letters = ["aba ba", "", "Éa", "1"], language.letter_vectors()
+    for text, profile in zip(texts, language.profiles(texts)):
+        grams, expected = Counter(language.trigrams(text).tolist()), 0
+        for gram, count in grams.items():
+            codes = gram // language.LETTERS**2, gram // language.LETTERS % language.LETTERS, gram % language.LETTERS
+            bound = letters[codes[0]] * np.roll(letters[codes[1]], 1) * np.roll(letters[codes[2]], 2)
+            expected = expected + count**0.5 * bound
+        assert np.allclose(profile, expected, atol=1e-3)
