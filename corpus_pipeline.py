@@ -30,44 +30,53 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(language.may_be_known(F.col("text"), prototypes))
 
 
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row in ``_row``, written down so that it stays the same."""
-    path = new_run_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, written down so that it stays the same, and that column's name."""
+    path, row = new_run_dir(spark, "numbered"), unused(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), row
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of near-duplicates, that with the smallest doc_id; null comes last."""
-    rows = numbered(spark, docs)
-    groups = shingle_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    rows, row = numbered(spark, docs)
+    groups = shingle_join.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", row)
     kept = (
-        groups.select(F.col("doc_id").alias("_row"), "component_id")
-        .join(rows.select("_row", "doc_id"), "_row")
-        .groupBy("component_id")
+        groups.select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
+        .join(rows.select(row, "doc_id"), row)
+        .groupBy("group")
         .agg(F.min(place).alias("place"))
-        .select("place._row")
+        .select(f"place.{row}")
     )
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mask in place of each secret, and n_chars counted again."""
-    found = secret_ledger.scan_versions(docs, new_run_dir(spark, "secret-ledger"))
+    name = unused(docs, "findings")
+    found = secret_ledger.scan_versions(docs, new_run_dir(spark, "secret-ledger"), name)
     before = F.transform(
-        "findings", lambda x, i: F.greatest(F.lit(0), F.array_max(F.transform(F.slice("findings", F.lit(1), i), lambda y: y["end"])))
+        name, lambda x, i: F.greatest(F.lit(0), F.array_max(F.transform(F.slice(name, F.lit(1), i), lambda y: y["end"])))
     )
     parts = F.zip_with(
-        "findings", before,
+        name, before,
         lambda x, upto: F.concat(
             F.substring(F.col("text"), (upto + 1).cast("int"), F.greatest(F.lit(0), x["start"] - upto).cast("int")),
             F.when(x["start"] >= upto, MASK).otherwise(""),
         ),
     )
-    last = F.array_max(F.transform("findings", lambda x: x["end"]))
+    last = F.array_max(F.transform(name, lambda x: x["end"]))
     rest = F.substring(F.col("text"), (last + 1).cast("int"), F.length("text"))
-    masked = found.withColumn("text", F.when(F.size("findings") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col("text")))
+    masked = found.withColumn("text", F.when(F.size(name) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)
@@ -79,15 +88,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Documents of sources above their target may go, those of sources below it
     may come up to three times. Documents without words go.
     """
-    rows = numbered(spark, docs)
-    sizes, pieces = mixing.mix(rows, row="_row")
+    rows, row = numbered(spark, docs)
+    sizes, pieces = mixing.mix(rows, row=row)
     taken = pieces.groupBy("row").agg(F.sum(F.col("last_word") - F.col("first_word")).alias("taken"))
-    times = (
-        sizes.join(taken, "row")
-        .select(F.col("row").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-        .where("_times > 0")
+    times, time = unused(rows, "times"), unused(rows, "time")
+    repeats = sizes.join(taken, "row").select(
+        F.col("row").alias(row), F.round(F.col("taken") / F.col("size")).cast("int").alias(times)
     )
-    return rows.join(times, "_row").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    copies = rows.join(repeats.where(F.col(times) > 0), row)
+    return copies.withColumn(time, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns)
 
 
 def sampled_subwords(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
