@@ -269,20 +269,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     asked = kinds.join(mixed.select("lead"), "lead", "left_semi").select("lead", "place.*")
     common = tables.settle(asked.groupBy("lead").agg(F.sum("width").alias("width")).where(F.col("width") > BUCKET).select("lead"))
 
-    def with_bytes(places: DataFrame) -> DataFrame:
-        part = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("width").cast("int"))
-        return docs.join(places, ["doc_id", "digest"]).select("lead", "doc_id", "digest", "start", part.alias("bytes"))
-
+    # texts are shuffled once, for both kinds of grams
+    part = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("width").cast("int"))
+    marked = asked.join(common.withColumn("common", F.lit(True)), "lead", "left")
+    cut = tables.written(
+        docs.join(marked, ["doc_id", "digest"]).select(
+            "lead", "doc_id", "digest", "start", part.alias("bytes"), F.coalesce("common", F.lit(False)).alias("common")
+        ),
+        "repeat-edges",
+    )
     edges = (
-        with_bytes(asked.join(common, "lead", "left_anti"))
+        cut.where("not common")
+        .drop("common")
         .repartitionByRange("lead")
         .sortWithinPartitions("lead")
         .mapInArrow(_sorted_buckets(length), "doc_id long, digest long, first long, end long")
     )
-    spans = copied.unionByName(edges)
-    if common.isEmpty():
-        return spans
-    return spans.unionByName(common_gram_spans(with_bytes(asked.join(common, "lead", "left_semi")), length))
+    return copied.unionByName(edges).unionByName(common_gram_spans(cut.where("common").drop("common"), length))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

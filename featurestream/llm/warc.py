@@ -26,13 +26,6 @@ SHARED_BYTES = 1000
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
-def _written(frame: DataFrame, name: str) -> DataFrame:
-    """The frame as a table, whose size Spark knows when it chooses how to join it."""
-    path = new_run_dir(frame.sparkSession, name)
-    frame.write.parquet(path, compression="zstd")
-    return frame.sparkSession.read.parquet(path)
-
-
 def _record_uri(record: Column) -> Column:
     return F.concat(F.lit("<urn:record:"), record.cast("string"), F.lit(">"))
 
@@ -57,7 +50,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     )
     same = ["digest", "check", "size"]
     shared = rows.where(F.col("size") >= SHARED_BYTES).groupBy(*same).agg(F.max("record_id").alias("holder"), F.count("*").alias("n"))
-    rows = rows.join(_written(shared.where("n > 1").drop("n"), "shared-payloads"), same, "left")
+    rows = rows.join(tables.written(shared.where("n > 1").drop("n"), "shared-payloads"), same, "left")
     revisit = F.coalesce(F.col("holder") != F.col("record_id"), F.col("holder").isNotNull())
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END)
@@ -146,7 +139,7 @@ def _record_texts(pieces: DataFrame) -> DataFrame:
         .where(F.col("gap").isNotNull() & (inside | ~F.col("gap.onward")))
         .select("part", F.when(inside, F.col("gap.at")).alias("record"), F.when(inside, F.col("gap.upto") - F.col("gap.at")).alias("leap"))
     )
-    special = _written(special, "split-records")
+    special = tables.written(special, "split-records")
     alone = pieces.join(special, "part", "left_anti").select("file", F.col("value").alias("text"))
     parts = pieces.join(special.where("record is not null"), "part").groupBy("file", "record").agg(
         F.array_sort(F.collect_list(F.struct("slice", "part", "value"))).alias("parts"), F.first("leap").alias("leap")
@@ -167,7 +160,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     breaks; a record that the end of its file cuts off isn't returned.
     """
     lines = spark.read.option("lineSep", MARK).text(folder)
-    pieces = _written(
+    pieces = tables.written(
         lines.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("slice"),
