@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "event_log_profile": lateness.event_log_profile,
     "watermark_timeline": lateness.watermark_timeline,
     "lateness_quantiles": lateness.lateness_quantiles,
+    "lateness_by_hour": lateness.lateness_by_hour,
     "watermark_lag": lateness.watermark_lag,
     "replay_training_features": replay.replay_training_features,
     "closed_windows": replay.closed_windows,
@@ -53,6 +54,7 @@ JOBS: dict[str, Job] = {
     "features_at_event": serving.features_at_event,
     "live_feature_lag": serving.live_feature_lag,
     "delay_tradeoff": serving.delay_tradeoff,
+    "live_state_size": serving.live_state_size,
     # Monitor
     "decode_feature_messages": monitor.decode_feature_messages,
     "feature_latest": monitor.feature_latest,

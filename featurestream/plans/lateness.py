@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from featurestream.functions.times import whole_seconds_between
 from featurestream.operators import arrival, events
-from featurestream.session import prepare
+from featurestream.session import new_run_dir, prepare
 from featurestream.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-11 00:00:00"
@@ -230,6 +230,43 @@ def lateness_quantiles(
     )
 
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
+
+
+def lateness_sketches(tagged: DataFrame) -> DataFrame:
+    """(arrival_minute, events, max_lateness, sketch): each minute's lateness as a mergeable sketch.
+
+    The rank error of a quantile is about 0.2%, however many sketches are merged.
+    """
+    late = arrival.lateness_seconds(F.col("row_time"), F.col("front"))
+    return tagged.groupBy(F.date_trunc("minute", "ingest_time").alias("arrival_minute")).agg(
+        F.count("*").alias("events"), F.max(late).alias("max_lateness"), F.kll_sketch_agg_double(late, F.lit(1600)).alias("sketch")
+    )
+
+
+def merged_quantiles(sketches: DataFrame, *span: Column) -> DataFrame:
+    """Events and lateness quantiles per span of minutes (none: over all of them), from their sketches alone."""
+    whole = sketches.groupBy(*span).agg(
+        F.sum("events").alias("events"), F.max("max_lateness").alias("max_lateness"),
+        F.kll_merge_agg_double("sketch", F.lit(1600)).alias("sketch"),
+    )
+    found = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES.items()]
+    return whole.where("events > 0").select(*(c for c in whole.columns if c not in ("sketch", "max_lateness")), *found, "max_lateness")
+
+
+def lateness_by_hour(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per arrival hour: valid events and quantiles of their lateness, to see when the delay would have to grow.
+
+    The minutes' sketches are written to ``out_path`` (default: a new folder),
+    where ``merged_quantiles`` finds the quantiles of any other span without
+    another pass over the events.
+    """
+    out_path = out_path or new_run_dir(spark, "lateness-sketches")
+    valid = tagged_events(spark, tables_dir, columns=[]).where("row_time is not null")
+    lateness_sketches(valid).write.mode("overwrite").parquet(out_path)
+    return merged_quantiles(spark.read.parquet(out_path), F.date_trunc("hour", "arrival_minute").alias("arrival_hour"))
+
+
 def watermark_lag(
     spark: SparkSession, tables_dir: str, as_of: str | datetime = DEFAULT_AS_OF
 ) -> DataFrame:
