@@ -99,10 +99,12 @@ def scan_versions(versions: DataFrame, ledger: str, name: str = "findings") -> D
         .groupBy(F.col("blob").alias("scanned"))
         .agg(F.first("findings").alias("found"))
     )
-    kept = [versions[c] for c in versions.columns if c != name]
+    # hashed before the join, so that a caller who drops the text has only hashes shuffled
+    key = tables.unused(versions, "blob")
+    keyed = versions.withColumn(key, blob)
     found = F.coalesce(hits["found"], F.array().cast(_FINDINGS)).alias(name)
-    own = F.sha2(F.coalesce(versions["text"].cast("string"), F.lit("")), 256)
-    return versions.join(hits, own == hits["scanned"], "left").select(*kept, found)
+    kept = [keyed[c] for c in versions.columns if c != name]
+    return keyed.join(hits, keyed[key] == hits["scanned"], "left").select(*kept, found)
 
 
 def secret_report(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:

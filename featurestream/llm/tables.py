@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurestream.session import new_run_dir, settle
 
-__all__ = ["read", "settle", "written"]
+__all__ = ["read", "settle", "unused", "written"]
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,11 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, name)
     frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.parquet(path)
+
+
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
