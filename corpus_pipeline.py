@@ -30,17 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(language.may_be_known(F.col("text"), prototypes))
 
 
-def unused(docs: DataFrame, name: str) -> str:
-    """``name``, or a longer one if the table has such a column."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number for each row, written down so that it stays the same, and that column's name."""
-    path, row = new_run_dir(spark, "numbered"), unused(docs, "row")
+    path, row = new_run_dir(spark, "numbered"), tables.unused(docs, "row")
     docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path), row
 
@@ -62,7 +54,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mask in place of each secret, and n_chars counted again."""
-    name = unused(docs, "findings")
+    name = tables.unused(docs, "findings")
     found = secret_ledger.scan_versions(docs, new_run_dir(spark, "secret-ledger"), name)
     before = F.transform(
         name, lambda x, i: F.greatest(F.lit(0), F.array_max(F.transform(F.slice(name, F.lit(1), i), lambda y: y["end"])))
@@ -91,7 +83,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     rows, row = numbered(spark, docs)
     sizes, pieces = mixing.mix(rows, row=row)
     taken = pieces.groupBy("row").agg(F.sum(F.col("last_word") - F.col("first_word")).alias("taken"))
-    times, time = unused(rows, "times"), unused(rows, "time")
+    times, time = tables.unused(rows, "times"), tables.unused(rows, "time")
     repeats = sizes.join(taken, "row").select(
         F.col("row").alias(row), F.round(F.col("taken") / F.col("size")).cast("int").alias(times)
     )
