@@ -1,93 +1,188 @@
-"""Toxicity scores from two class-conditional Kneser-Ney word models.
-
-One model is fitted to texts marked toxic, one to the others. As usual with
-this smoothing, a word counts by the different contexts it occurs in, at most
-once a text, so bursts and copies of a text weigh no more than one use. Each
-class takes a discount off its counts and gives the freed mass to a back-off
-distribution that both share. The discount is what the word's overall count
-lets expect in the class, plus a few standard errors: expressions that are rare
-or that both classes use alike are left to the shared counts and say nothing.
-A text's score compares its length-normalised log-likelihoods under the two
-models.
-
-Words are hashed to a fixed number of cells, so the model has the same size
-for every corpus while its counts cover all labelled texts. Contexts are
-hashed to 32 groups, one bit each.
+"""Toxicity scores from two class-conditional Kneser-Ney models of words and word pairs.
+
+One model is learnt from texts marked toxic, one from the others. As usual with
+this smoothing, a word or pair counts once for each text that has it, so bursts
+within a text weigh no more than one use. A pair's chance is its own count less
+a discount, plus the freed mass times the chance of its second word; a word's is
+its own count less the discount, plus the freed mass times a back-off that both
+classes share. A text's score compares its log-likelihoods under the two models,
+divided by its number of words.
+
+Words and pairs found in at least two toxic texts, and in more of them than
+chance explains, have counts of their own. All else is left to the shared
+back-off and says nothing about the class. Counts are
+exact, stand in Spark tables and grow with the labelled texts. Tasks that read
+texts know the most common expressions, of which there can be no more than
+``COMMON``; the weights of all others are joined to the texts that hold them.
+Bitmaps only spare the shuffle expressions that no table lists.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurestream.llm import tables
-from featurestream.llm.text_bytes import LOWER, chunks, range_hash, range_sums, words
-
-CELLS = 1 << 20
-#: Standard errors by which a class must exceed a word's expected count.
-ERRORS = 4
+from featurestream.llm.text_bytes import LOWER, chunks, mix, range_hash, range_sums, words
+
+#: What each count gives to the back-off.
+DISCOUNT = 0.75
+#: Toxic texts that a word or pair must occur in to have counts of its own.
+LEAST_TEXTS = 2
+#: Likelihood ratio statistic from which toxic texts use an expression more than others do (p = 0.0001).
+TELLING = 15.13
+#: Most expressions whose weights are sent to every task.
+COMMON = 1 << 21
 #: Score from which a text counts as toxic.
 LIMIT = 0.7
 
+CELL_BITS = 27
+CHUNK = 4 << 20
+COUNTS = "key long, before long, word long, texts long, followers long"
+
 _letters = np.zeros(256, dtype=bool)
 _letters[97:123] = _letters[65:91] = _letters[128:] = True
 NOT_LETTERS = ~_letters
 
 
-def word_cells(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, cells, context bits, firsts) of each chunk of texts; text k has the words firsts[k]:firsts[k + 1]."""
-    for row, data, bounds in chunks(column):
+def expression_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of each word after another; a word by itself follows 0, and 0 by itself has the key 0."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+
+
+def expressions(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, firsts, text, before, word) of each chunk of texts: all its words, then all its pairs.
+
+    Text k of the chunk has the words firsts[k]:firsts[k + 1].
+    """
+    for row, data, bounds in chunks(column, CHUNK):
         data = LOWER[data]
         starts, ends, firsts = words(data, bounds, NOT_LETTERS)
-        coded = range_hash(range_sums(data), starts, ends)
-        before = np.zeros(len(coded), np.uint64)
-        before[1:] = coded[:-1]
-        before[firsts[:-1][firsts[:-1] < len(coded)]] = 0
-        bits = np.uint32(1) << (before >> np.uint64(59)).astype(np.uint32)
-        yield row, (coded & np.uint64(CELLS - 1)).astype(np.int64), bits, firsts
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with each word and context bits, by class, over one task's rows (text, toxic)."""
-    texts, contexts = np.zeros((2, CELLS), np.int64), np.zeros((2, CELLS), np.uint32)
-    for batch in batches:
-        toxic = np.asarray(batch.column(1)).astype(np.int64)
-        for row, cells, bits, firsts in word_cells(batch.column(0)):
-            text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-            distinct = np.unique(text * CELLS + cells)
-            marks = toxic[row : row + len(firsts) - 1]
-            texts += np.bincount(marks[distinct // CELLS] * CELLS + distinct % CELLS, minlength=2 * CELLS).reshape(2, CELLS)
-            np.bitwise_or.at(contexts, (marks[text], cells), bits)
-    seen = np.flatnonzero(texts.any(axis=0))
-    for a in range(0, len(seen), 50_000):
-        some = seen[a : a + 50_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(some.astype(np.int32)), *(pa.array(t[some]) for t in texts),
-             *(pa.array(c[some].astype(np.int64)) for c in contexts)],
-            names=["cell", "texts_0", "texts_1", "contexts_0", "contexts_1"],
-        )
+        word = range_hash(range_sums(data), starts, ends)
+        text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        second = np.flatnonzero(text[1:] == text[:-1]) + 1
+        before = np.concatenate([np.zeros(len(word), np.uint64), word[second - 1]])
+        yield row, firsts, np.concatenate([text, text[second]]), before, np.concatenate([word, word[second]])
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's cell is marked."""
+    cells = keys >> np.uint64(64 - CELL_BITS)
+    return (bitmap[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def bitmap_of(vocabulary: DataFrame) -> np.ndarray:
+    """A bit for each of 2 ** CELL_BITS ranges of keys, set where the table has one."""
+    cell = F.shiftrightunsigned("key", 64 - CELL_BITS)
+    parts = vocabulary.groupBy(F.shiftright(cell, 15).alias("part")).agg(
+        F.bitmap_construct_agg(cell.bitwiseAND(F.lit(32767))).alias("bits")
+    )
+    bitmap = np.zeros((1 << (CELL_BITS - 15), 4096), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def counter(bitmap: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the expressions of texts, of those in the bitmap if there is one.
+
+    ``texts`` is the number of texts with an expression, ``followers`` how often
+    a text has another word after it. The followers of the key 0 are all words.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, text, before, word in expressions(batch.column(0)):
+                keys = expression_keys(before, word)
+                order = np.lexsort((keys, text))
+                new = np.ones(len(order), bool)
+                new[1:] = (keys[order[1:]] != keys[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
+                once = order[new]
+                nothing = np.zeros(len(once), np.uint64)
+                keys = np.concatenate([keys[once], expression_keys(nothing, before[once])])
+                before, word = np.concatenate([before[once], nothing]), np.concatenate([word[once], before[once]])
+                follows = np.arange(len(keys)) >= len(once)
+                if bitmap is not None:
+                    kept = np.flatnonzero(in_bitmap(bitmap, keys))
+                    keys, before, word, follows = keys[kept], before[kept], word[kept], follows[kept]
+                found, at, group = np.unique(keys, return_index=True, return_inverse=True)
+                both = np.bincount(group * 2 + follows, minlength=2 * len(found)).reshape(-1, 2)
+                columns = [found.view(np.int64), before[at].view(np.int64), word[at].view(np.int64), both[:, 0], both[:, 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c.astype(np.int64)) for c in columns], names=["key", "before", "word", "texts", "followers"]
+                )
+
+    return run
+
+
+def count_expressions(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
+    """(key, before, word, texts, followers) over all rows of a table of one column of texts."""
+    return texts.mapInArrow(counter(bitmap), COUNTS).groupBy("key").agg(
+        F.min("before").alias("before"), F.min("word").alias("word"),
+        F.sum("texts").alias("texts"), F.sum("followers").alias("followers"),
+    )
 
 
-def log_ratios(texts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """log P(word | toxic) - log P(word | ordinary) for every cell.
+def expression_weights(counts: DataFrame) -> DataFrame:
+    """(key, texts, weight) for a table (key, before, word, texts_0, texts_1, followers_0, followers_1).
 
-    Both arrays have a row per class, ordinary first: the number of texts with
-    a word, and the number of context groups that it follows.
+    A text's log-likelihood ratio, toxic to ordinary, is the sum of the weights
+    of its words and pairs. A word's weight holds what the change to the back-off
+    after it costs, a pair's only what it adds to its two words. An unknown word
+    weighs 0.
     """
-    with np.errstate(divide="ignore"):
-        counts = np.minimum(texts, -32 * np.log(1 - contexts / 32))
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    expected = counts.sum(axis=0) * totals / totals.sum()
-    kept = np.maximum(counts - expected - ERRORS * np.sqrt(expected + 1), 0) / totals
-    shared = contexts.sum(axis=0) + 0.5
-    shared *= (1 - kept.sum(axis=1).max()) / shared.sum()
-    return (np.log(kept[1] + shared) - np.log(kept[0] + shared)).astype(np.float32)
+
+    def own(label: int) -> Column:
+        return F.when(F.col("telling"), F.greatest(F.col(f"texts_{label}") - DISCOUNT, F.lit(0.0))).otherwise(0.0)
+
+    def ratio(name: str) -> Column:
+        return F.ln(F.col(f"{name}_1") / F.col(f"{name}_0"))
+
+    total = counts.where("key = 0").agg(*(F.sum(f"followers_{c}") for c in (0, 1))).first()
+    if not all(total):
+        return counts.select("key", F.lit(0).cast("long").alias("texts"), F.lit(0.0).alias("weight")).where("false")
+    expected = [(F.col("texts_0") + F.col("texts_1")) * (n / sum(total)) for n in total]
+    gain = [F.when(F.col(f"texts_{c}") > 0, F.col(f"texts_{c}") * F.ln(F.col(f"texts_{c}") / expected[c])).otherwise(0.0) for c in (0, 1)]
+    counts = counts.withColumn("telling", (F.col("texts_1") > expected[1]) & (2 * (gain[0] + gain[1]) >= TELLING))
+    alone = counts.where("before = 0 and key != 0")
+    kept = alone.agg(*(F.coalesce(F.sum(own(c)), F.lit(0.0)) for c in (0, 1))).first()
+    freed = [1 - k / n for k, n in zip(kept, total)]
+    shared = (F.col("texts_0") + F.col("texts_1")) / sum(total)
+    single = alone.select(
+        "key", "word", "followers_0", "followers_1", (F.col("texts_0") + F.col("texts_1")).alias("texts"),
+        *((own(c) / total[c] + freed[c] * shared).alias(f"chance_{c}") for c in (0, 1)),
+    )
+    pairs = counts.where("before != 0 and telling").select("key", "before", "word", "texts_0", "texts_1", "telling")
+    after = pairs.groupBy(F.col("before").alias("word")).agg(*(F.sum(own(c)).alias(f"kept_{c}") for c in (0, 1)))
+    single = tables.written(
+        single.join(after, "word", "left").select(
+            *single.columns,
+            *(F.coalesce(1 - F.try_divide(f"kept_{c}", f"followers_{c}"), F.lit(1.0)).alias(f"freed_{c}") for c in (0, 1)),
+        ),
+        "toxicity-words",
+    )
+    context = single.select(F.col("word").alias("before"), "followers_0", "followers_1", "freed_0", "freed_1")
+    joined = pairs.join(context, "before").join(single.select("word", "chance_0", "chance_1"), "word").select(
+        "*",
+        *(
+            (F.coalesce(F.try_divide(own(c), F.col(f"followers_{c}")), F.lit(0.0)) + F.col(f"freed_{c}") * F.col(f"chance_{c}"))
+            .alias(f"pair_{c}")
+            for c in (0, 1)
+        ),
+    )
+    return single.select(
+        "key", "texts", (ratio("chance") - float(np.log(freed[1] / freed[0])) + ratio("freed")).alias("weight")
+    ).unionByName(
+        joined.select(
+            "key", (F.col("texts_0") + F.col("texts_1")).alias("texts"),
+            (ratio("pair") - ratio("chance") - ratio("freed")).alias("weight"),
+        )
+    )
 
 
 def logistic(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -105,64 +200,98 @@ def logistic(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tup
     return max(0.0, float(weights[0] / scale)), float(weights[1])
 
 
-def mean_ratio(text: Column, ratios: np.ndarray) -> Column:
-    """The mean log ratio of a text's words, 0 for a text without words."""
-
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for part in parts:
-            out = np.zeros(len(part))
-            for row, cells, _, firsts in word_cells(pa.array(part, pa.string())):
-                sums = np.append(0, np.cumsum(ratios[cells], dtype=np.float64))[firsts]
-                out[row : row + len(firsts) - 1] = np.diff(sums) / np.maximum(np.diff(firsts), 1)
-            yield pd.Series(out)
-
-    return F.pandas_udf(score, "double")(text)
-
-
 @dataclass
 class Model:
-    """Log ratios by cell, and the logistic curve from mean ratio to score."""
-
-    ratios: np.ndarray
-    slope: float
-    offset: float
+    """The weights of all expressions, those of the common ones by sorted key, and the curve from mean weight to score."""
+
+    weights: DataFrame
+    bitmap: np.ndarray
+    keys: np.ndarray
+    common: np.ndarray
+    slope: float = 0.0
+    offset: float = 0.0
+
+    def _known(self, text: Column) -> Column:
+        """(total, words, others): the weight of a text's common expressions, its length, and the keys of the others."""
+        bitmap, keys, common = self.bitmap, self.keys, self.common
+
+        def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for part in parts:
+                total, length = np.zeros(len(part)), np.zeros(len(part), np.int64)
+                others, ends = [np.zeros(0, np.int64)], np.zeros(len(part) + 1, np.int64)
+                for row, firsts, text, before, word in expressions(part):
+                    found = expression_keys(before, word)
+                    listed = np.flatnonzero(in_bitmap(bitmap, found))
+                    found, text = found[listed], text[listed] + row
+                    at = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
+                    here = keys[at] == found if len(keys) else np.zeros(len(found), bool)
+                    total += np.bincount(text[here], common[at[here]], minlength=len(part))
+                    length[row : row + len(firsts) - 1] = np.diff(firsts)
+                    order = np.flatnonzero(~here)[np.argsort(text[~here], kind="stable")]
+                    others.append(found[order].view(np.int64))
+                    ends[1:] += np.bincount(text[order], minlength=len(part))
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum(ends).astype(np.int32)), pa.array(np.concatenate(others)))
+                yield pa.StructArray.from_arrays([pa.array(total), pa.array(length), lists], ["total", "words", "others"])
+
+        return F.arrow_udf(run, "total double, words long, others array<long>")(text)
+
+    def mean_weights(self, docs: DataFrame, name: str) -> DataFrame:
+        """The table with the mean weight of each text's words in place of the text; 0 without words."""
+        row, known, key, more = (tables.unused(docs, n) for n in ("row", "known", "key", "more"))
+        texts = docs.withColumn(row, F.monotonically_increasing_id()).withColumn(known, self._known(F.col("text").cast("string")))
+        texts = tables.written(texts.drop("text"), "toxicity-texts")
+        others = (
+            texts.select(row, F.explode(f"{known}.others").alias(key))
+            .join(self.weights.select(F.col("key").alias(key), "weight"), key)
+            .groupBy(row)
+            .agg(F.sum("weight").alias(more))
+        )
+        total = F.col(f"{known}.total") + F.coalesce(more, F.lit(0.0))
+        mean = total / F.greatest(F.col(f"{known}.words"), F.lit(1))
+        return texts.join(others, row, "left").withColumn(name, mean).drop(row, known, more)
 
-    def score(self, text: Column) -> Column:
-        return 1 / (1 + F.exp(-(self.slope * mean_ratio(text, self.ratios) + self.offset)))
+    def scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
+        """The table with a score from 0 to 1 in place of the column text; any other columns stay."""
+        return self.mean_weights(docs, name).withColumn(name, 1 / (1 + F.exp(-(self.slope * F.col(name) + self.offset))))
 
 
-def fit(labelled: DataFrame) -> Model:
+def fit(labelled: DataFrame, common: int = COMMON) -> Model:
     """The model for (doc_id, text, toxic), toxic 0 or 1; rows with nulls teach nothing.
 
     Four fifths of the texts, chosen by a hash of doc_id, are counted. The
     others, which the counts don't know, set the logistic curve that turns
-    mean ratios into scores. Without labels every score is one half.
+    mean weights into scores. Without labels every score is one half. At most
+    ``common`` expressions are sent to every task, which changes no result.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select(
-        "doc_id", F.col("text").cast("string").alias("text"), F.col("toxic").cast("long").alias("toxic")
-    )
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    names = ["texts_0", "texts_1", "contexts_0", "contexts_1"]
-    cells = (
-        labelled.where(~apart)
-        .select("text", "toxic")
-        .mapInArrow(_counts, "cell int, texts_0 long, texts_1 long, contexts_0 long, contexts_1 long")
-        .groupBy("cell")
-        .agg(*(F.sum(n).alias(n) for n in names[:2]), *(F.bit_count(F.bit_or(n)).alias(n) for n in names[2:]))
-        .toArrow()
+    labelled = tables.written(
+        labelled.where("text is not null and toxic in (0, 1)").select(
+            F.col("text").cast("string").alias("text"), F.col("toxic").cast("long").alias("toxic"), apart.alias("apart")
+        ),
+        "toxicity-labelled",
     )
-    counted = np.zeros((4, CELLS))
-    counted[:, cells.column("cell").to_numpy()] = [cells.column(n).to_numpy() for n in names]
-    ratios = log_ratios(counted[:2], counted[2:])
+    toxic, ordinary = (labelled.where(~F.col("apart") & (F.col("toxic") == c)).select("text") for c in (1, 0))
+    listed = tables.written(count_expressions(toxic).where((F.col("texts") >= LEAST_TEXTS) | (F.col("key") == 0)), "toxicity-listed")
+    bitmap = bitmap_of(listed)
+    others = count_expressions(ordinary, bitmap).select("key", F.col("texts").alias("texts_0"), F.col("followers").alias("followers_0"))
+    counts = listed.withColumnsRenamed({"texts": "texts_1", "followers": "followers_1"}).join(others, "key", "left")
+    counts = tables.written(counts.fillna(0, ["texts_0", "followers_0"]), "toxicity-counts")
+    weights = tables.written(expression_weights(counts).where("abs(weight) > 1e-9"), "toxicity-weights")
+    # no more than ``common`` expressions can each hold that part of all uses
+    uses = weights.agg(F.sum("texts")).first()[0] or 0
+    sent = weights.where(F.col("texts") * common >= uses).select("key", "weight").toArrow()
+    keys = sent.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    model = Model(weights, bitmap_of(weights), keys[order], sent.column("weight").to_numpy()[order])
     found = (
-        labelled.where(apart)
-        .groupBy(F.round(mean_ratio(F.col("text"), ratios), 4).alias("ratio"))
+        model.mean_weights(labelled.where("apart").select("text", "toxic"), "mean")
+        .groupBy(F.round("mean", 4).alias("mean"))
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
         .toArrow()
     )
-    if not found.num_rows:
-        return Model(ratios, 0.0, 0.0)
-    return Model(ratios, *logistic(*(found.column(n).to_numpy().astype(float) for n in ("ratio", "toxic", "ordinary"))))
+    if found.num_rows:
+        model.slope, model.offset = logistic(*(found.column(n).to_numpy().astype(float) for n in ("mean", "toxic", "ordinary")))
+    return model
 
 
 def held_out() -> Column:
@@ -179,6 +308,6 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = tables.read(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out())
     # labels grow with the documents, so they are hashed by partition and never sent out whole
     model = fit(docs.where(~held_out()).join(labels.hint("shuffle_hash"), "doc_id"))
-    return docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
-        "predicted", (F.col("score") >= LIMIT).cast("int")
+    return model.scores(docs).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LIMIT).cast("int").alias("predicted")
     )
