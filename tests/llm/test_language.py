@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -32,6 +33,20 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_report_learns_nothing_from_held_out_labels(spark, tmp_path):
+    rng = random.Random(4)
+    langs = [rng.choice(list(WORDS)) for _ in range(120)]
+    texts = [" ".join(rng.choices(WORDS[lang], k=20)) for lang in langs]
+    apart = [zlib.crc32(str(k).encode()) % 4 == 2 for k in range(120)]
+    wrong = ["xx" if out else lang for lang, out in zip(langs, apart)]
+    reports = []
+    for name, given in (("right", langs), ("wrong", wrong)):
+        documents(spark, texts, lang=given).coalesce(1).write.parquet(str(tmp_path / name / "documents.parquet"))
+        reports.append({r.doc_id: r for r in language.language_report(spark, str(tmp_path / name)).collect()})
+    assert [reports[0][k].held_out for k in range(120)] == apart and any(apart)
+    assert [reports[0][k].lang_pred for k in range(120)] == [reports[1][k].lang_pred for k in range(120)] == langs
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["some text"])
     assert language.identify(docs, docs.where("false")).first().language.lang_pred == "und"

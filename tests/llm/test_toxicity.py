@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -32,6 +33,24 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(scores[k] < toxicity.LIMIT for k in range(600, 604))
 
 
+def test_report_learns_nothing_from_held_out_labels(spark, tmp_path):
+    rng = random.Random(6)
+    common = words(rng, 100)
+    marks = [int(k % 4 == 0) for k in range(300)]
+    texts = [" ".join(rng.choices(common, k=30) + ["vile", "nasty"] * mark) for mark in marks]
+    apart = [zlib.crc32(str(k).encode()) % 3 == 1 for k in range(300)]
+    reports = []
+    for name in ("right", "wrong"):
+        rows = [(k, 0, 1 - mark if out and name == "wrong" else mark) for k, (mark, out) in enumerate(zip(marks, apart))]
+        documents(spark, texts).coalesce(1).write.parquet(str(tmp_path / name / "documents.parquet"))
+        labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+        labels.coalesce(1).write.parquet(str(tmp_path / name / "labels.parquet"))
+        reports.append({r.doc_id: r for r in toxicity.toxicity_report(spark, str(tmp_path / name)).collect()})
+    assert [reports[0][k].held_out for k in range(300)] == apart and any(apart)
+    assert [reports[0][k].predicted for k in range(300)] == marks
+    assert [reports[1][k].score for k in range(300)] == pytest.approx([reports[0][k].score for k in range(300)])
+
+
 def test_without_labels(spark):
     docs = documents(spark, ["some text", None])
     model = toxicity.fit(docs.where("false").withColumn("toxic", F.lit(1)))

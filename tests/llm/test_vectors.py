@@ -93,6 +93,19 @@ def test_top_scores_equal_those_of_all_pairs(spark):
         assert sorted(found.get(k, [])) == [(n + 1, j, -s) for n, (s, j) in enumerate(scores[:5])]
 
 
+def test_report_asks_for_every_fiftieth_vector(spark, tmp_path):
+    rows = np.random.default_rng(8).standard_normal((160, 12)).astype(np.float32)
+    table = spark.createDataFrame([(k - 10, v.tolist(), "x") for k, v in enumerate(rows)], SCHEMA)
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in top_scores.top_neighbours(spark, str(tmp_path)).collect())
+    whole, expected = np.floor(rows.astype(np.float64) * 256).astype(np.int64), []
+    for query in (0, 50, 100):
+        scores = whole @ whole[query + 10]
+        order = sorted((-int(s), k - 10) for k, s in enumerate(scores) if k != query + 10)
+        expected += [(query, n + 1, j, -s) for n, (s, j) in enumerate(order[:5])]
+    assert found == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_codes.near_vectors(none).count() == 0
