@@ -251,7 +251,11 @@ class Model:
         return texts.join(others, row, "left").withColumn(name, mean).drop(row, known, more)
 
     def scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """The table with a score from 0 to 1 in place of the column text; any other columns stay."""
+        """The table with a score from 0 to 1 in place of the column text.
+
+        Texts that are null, empty or without letters say nothing either way and
+        get the score of a mean weight of 0. Other columns stay, except one called ``name``.
+        """
         return self.mean_weights(docs, name).withColumn(name, 1 / (1 + F.exp(-(self.slope * F.col(name) + self.offset))))
 
 
