@@ -51,3 +51,12 @@ def test_front_equals_sequential_running_max(spark, seed, slices):
         for r in arrival.with_front(df, slices=slices).select("event_seq", "front", "watermark").collect()
     }
     assert got == _brute_force(rows)
+
+
+def test_front_needs_no_copy_of_the_events_on_disk(spark, monkeypatch):
+    from featurestream.operators.events import with_row_time
+
+    rows = with_row_time(spark.createDataFrame(_random_events(5, 300), USER_EVENTS))
+    monkeypatch.delattr(type(rows), "checkpoint")
+    tagged = arrival.with_front(rows)
+    assert {r.event_seq: (r.front, r.watermark) for r in tagged.select("event_seq", "front", "watermark").collect()} == _brute_force(_random_events(5, 300))
