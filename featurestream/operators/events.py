@@ -7,10 +7,11 @@ copies of one event. An event is valid when its wire event time parses (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurestream.functions.times import parse_event_time
+from featurestream.operators.scan import default_slices
 
 EVENT_COLUMNS = [
     "event_seq",
@@ -29,14 +30,14 @@ def distinct_events(landed: DataFrame, columns: list[str] | None = None) -> Data
     Rows that share an event_seq are copies of one message, equal in every
     column and so in any subset of columns: projecting ``event_seq`` and the
     ``columns`` a job needs, then removing repeated rows, keeps exactly one
-    row per event_seq. The scan reads only those columns, and the distinct
-    plans as a hash aggregate (partial per input partition, one exchange,
-    final) with no sort of the event log; the hash of the row spreads evenly
-    however skewed the ids are.
+    row per event_seq. The scan reads only those columns. Rows are dealt out by
+    event_seq first, so there is one exchange and no sort: as copies are few,
+    comparing rows before it would remove next to nothing, yet hold all rows of
+    an input split in memory.
     """
     if columns is not None:
         landed = landed.select("event_seq", *[c for c in columns if c != "event_seq"])
-    return landed.distinct()
+    return landed.repartition(default_slices(landed), "event_seq").distinct()
 
 
 def with_row_time(events: DataFrame) -> DataFrame:
@@ -76,10 +77,7 @@ def invalid_of(parsed: DataFrame) -> DataFrame:
 def first_events(landed: DataFrame, n: int = 10000) -> DataFrame:
     """The first ``n`` distinct events in arrival order (ingest_time, then event_seq).
 
-    Valid or not, all columns unchanged. Copies of an event tie in that order,
-    so they share a dense rank. Spark plans the filter on it as a group limit:
-    each partition keeps only the rows of its own first ``n`` events, and
-    copies are removed from what is left.
+    Valid or not, all columns unchanged. Once copies are gone, each partition
+    keeps its own first ``n`` events, and only those meet in one task.
     """
-    arrived = Window.orderBy("ingest_time", "event_seq")
-    return landed.withColumn("_rank", F.dense_rank().over(arrived)).where(F.col("_rank") <= n).drop("_rank").distinct()
+    return distinct_events(landed).orderBy("ingest_time", "event_seq").limit(n)

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from featurestream.session import settle
 
 SMALLEST_SLICE = 4 << 20
+#: Event tables are compressed about tenfold, so a slice is a few hundred MB in a task's memory at most.
+LARGEST_SLICE = 8 << 20
 
 
 def default_slices(rows: DataFrame) -> int:
-    """As many slices as Spark would cut the tables behind ``rows`` into; runs no job."""
+    """How many slices to cut ``rows`` into, by the size of the tables behind them; runs no job."""
     spark = rows.sparkSession
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     leaves = [leaves.apply(k) for k in range(leaves.size())]
     # frames that were written in between have partitions already, but no size to go by
     ready = [leaf for leaf in leaves if leaf.getClass().getSimpleName() == "LogicalRDD"]
     size = sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves if leaf not in ready)
-    largest = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    each = max(SMALLEST_SLICE, min(largest, size // spark.sparkContext.defaultParallelism))
+    each = max(SMALLEST_SLICE, min(LARGEST_SLICE, size // spark.sparkContext.defaultParallelism))
     return max(1, -(-size // each) + sum(leaf.rdd().getNumPartitions() for leaf in ready))
 
 

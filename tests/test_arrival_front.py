@@ -60,3 +60,14 @@ def test_front_needs_no_copy_of_the_events_on_disk(spark, monkeypatch):
     monkeypatch.delattr(type(rows), "checkpoint")
     tagged = arrival.with_front(rows)
     assert {r.event_seq: (r.front, r.watermark) for r in tagged.select("event_seq", "front", "watermark").collect()} == _brute_force(_random_events(5, 300))
+
+
+def test_long_snapshot_keeps_events_apart_until_the_last_step(spark):
+    from featurestream.operators.events import first_events
+
+    rows = _random_events(6, 3000)
+    first = first_events(spark.createDataFrame(rows, USER_EVENTS), 2000)
+    expected = sorted({r[0]: r for r in rows}.values(), key=lambda r: (r[6], r[0]))[:2000]
+    assert sorted(r.event_seq for r in first.collect()) == sorted(r[0] for r in expected)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrdered" in plan and "Window" not in plan
