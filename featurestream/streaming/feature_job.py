@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featurestream.operators import arrival, dimension, events, features, records
 from featurestream.plans import store
-from featurestream.session import prepare, settle
+from featurestream.session import keep_table, prepare
 from featurestream.sources.tables import read_if_written
 
 USER_KEYS = ["user_id", "window_start", "window_end"]
@@ -110,6 +110,11 @@ def _merge(parts: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
     )
 
 
+def _carried_on(open_windows: DataFrame | None, new: DataFrame, key: list[str], sums: list[str]) -> DataFrame:
+    """A batch's windows with those carried over; the first batch has only its own, which are whole already."""
+    return new if open_windows is None else _merge(open_windows.unionByName(new), key, sums)
+
+
 class FeatureJob:
     """State layout and per-batch logic of the live job under ``out_dir``."""
 
@@ -188,7 +193,7 @@ class FeatureJob:
                 (F.col("batch_id") < batch_id) & F.col("arrival_day").between(first_day, last_day)
             )
             dated = dated.join(seen, ["event_seq", "arrival_day"], "left_anti")
-        dated.select("event_seq", "arrival_day").distinct().write.mode("overwrite").partitionBy(
+        dated.select("event_seq", "arrival_day").write.mode("overwrite").partitionBy(
             "arrival_day"
         ).parquet(self._path("state/seen", batch_id))
         return dated.drop("arrival_day")
@@ -206,10 +211,9 @@ class FeatureJob:
         front_state = self._read_state(spark, "front", prev)
         initial: Column | None = front_state.select("front").scalar() if front_state else None
 
-        tagged = settle(
-            arrival.with_front(events.with_row_time(batch), cfg.delay_seconds, initial_front=initial).filter(
-                F.col("row_time").isNotNull()
-            )
+        parsed = events.with_row_time(batch).drop("event_ts")
+        tagged = keep_table(
+            arrival.with_front(parsed, cfg.delay_seconds, initial_front=initial).filter(F.col("row_time").isNotNull())
         )
 
         dim = spark.read.parquet(self.dim_path)
@@ -227,19 +231,9 @@ class FeatureJob:
         open_content = self._windows(spark, "content", prev, open_=True)
         open_affinity = self._windows(spark, "affinity", prev, open_=True)
         merged = {
-            "user": _merge(
-                user if open_user is None else open_user.unionByName(user), USER_KEYS, USER_SUMS
-            ),
-            "content": _merge(
-                content if open_content is None else open_content.unionByName(content),
-                CONTENT_KEYS,
-                CONTENT_SUMS,
-            ),
-            "affinity": _merge(
-                affinity if open_affinity is None else open_affinity.unionByName(affinity),
-                AFFINITY_KEYS,
-                AFFINITY_SUMS,
-            ),
+            "user": _carried_on(open_user, user, USER_KEYS, USER_SUMS),
+            "content": _carried_on(open_content, content, CONTENT_KEYS, CONTENT_SUMS),
+            "affinity": _carried_on(open_affinity, affinity, AFFINITY_KEYS, AFFINITY_SUMS),
         }
 
         batch_top = tagged.agg(F.max("row_time").alias("front"))
@@ -339,7 +333,7 @@ class FeatureJob:
         On the same window a higher revision wins, and a correction to an older
         window leaves the record of a newer one. A rerun changes nothing.
         """
-        return self.store.amend(spark, store.latest_records(self.corrections(spark, after)))
+        return self.store.amend(spark, keep_table(store.latest_records(self.corrections(spark, after))))
 
     def store_view(self, spark: SparkSession) -> DataFrame:
         view = self.store.view(spark)
