@@ -7,7 +7,7 @@ copies of one event. An event is valid when its wire event time parses (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurestream.functions.times import parse_event_time
@@ -80,4 +80,8 @@ def first_events(landed: DataFrame, n: int = 10000) -> DataFrame:
     Valid or not, all columns unchanged. Once copies are gone, each partition
     keeps its own first ``n`` events, and only those meet in one task.
     """
+    if n <= int(landed.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")):
+        # Spark cuts each partition by so low a rank itself, before anything is shuffled
+        arrived = Window.orderBy("ingest_time", "event_seq")
+        return landed.withColumn("_rank", F.dense_rank().over(arrived)).where(F.col("_rank") <= n).drop("_rank").distinct()
     return distinct_events(landed).orderBy("ingest_time", "event_seq").limit(n)
