@@ -44,3 +44,14 @@ def test_native_watermark_stream_equals_batch_on_closed_windows(spark):
     cutoff = valid.select(F.max("row_time") - F.expr("INTERVAL 30 SECONDS")).first()[0]
     batch = features.feature_records(spark, tables).filter(F.col("window_end") <= F.lit(cutoff))
     assert_same_rows(to_pandas(out.select(*batch.columns)), to_pandas(batch), numeric_text={"feature_value"})
+
+
+def test_native_watermark_stream_keeps_its_state_on_disk(spark, tmp_path):
+    from featurestream.streaming import native
+
+    provider = f"{native.STATE}.providerClass"
+    before = spark.conf.get(provider)
+    native.run_native_job(spark, data_dir("sf0.001"), str(tmp_path))
+    # RocksDB saves its files in zip archives
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.zip"))
+    assert spark.conf.get(provider) == before
