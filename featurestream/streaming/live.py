@@ -77,14 +77,13 @@ def publish_feature_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A key's messages are in the order of their windows, so compaction keeps the latest.
     """
-    ended = F.col("window_end")
-    sent = encode_feature_messages(stream_feature_changelog(spark, tables_dir), ended.alias("ingest_time"), ended.alias("place"))
     topic = f"{new_run_dir(spark, 'published')}/features"
-    in_topic_order(sent, 0).write.parquet(f"{topic}/batch_id=0")
+    sent = topic_messages(stream_feature_changelog(spark, tables_dir), F.col("window_end"), 0)
+    sent.write.parquet(f"{topic}/batch_id=0", compression="zstd")
     return spark.read.parquet(topic).select("msg_key", "msg_value")
 
 
-def encode_feature_messages(changelog: DataFrame, *more: Column) -> DataFrame:
+def encode_feature_messages(changelog: DataFrame, *more: Column | str) -> DataFrame:
     """Key: {"entity_id"}; value: the four fields as JSON strings, nulls kept. Columns to keep may follow."""
     return changelog.select(
         json_object(F.col("entity_id")).alias("msg_key"),
@@ -239,15 +238,26 @@ def publish_to_topic(changelog: DataFrame, servers: str, topic: str) -> None:
     kafka.write_topic(latest_messages(changelog), servers, topic)
 
 
-def in_topic_order(messages: DataFrame, batch_id: int) -> DataFrame:
-    """A batch's messages with partitions and offsets, as a broker would deal them out.
+def topic_messages(changelog: DataFrame, sent: Column, batch_id: int) -> DataFrame:
+    """A batch's records as messages with partitions and offsets, as a broker would deal them out at the time ``sent``.
 
-    A key's messages share a partition, in the order of their windows.
+    A key's messages share a partition, in the order of their windows. Offsets
+    are counted within each time and window end, and go on from the number of
+    earlier messages, so no task has to order a whole partition. Records are
+    encoded last, as their messages are much longer.
     """
-    partition = F.pmod(F.xxhash64("msg_key"), F.lit(TOPIC_PARTITIONS)).cast("int")
-    order = Window.partitionBy("topic_partition").orderBy("ingest_time", "place", "msg_key")
-    offset = F.lit(batch_id << 40).cast("long") + F.row_number().over(order)
-    return messages.withColumn("topic_partition", partition).withColumn("partition_offset", offset).drop("place")
+    partition = F.pmod(F.xxhash64(json_object(F.col("entity_id"))), F.lit(TOPIC_PARTITIONS)).cast("int")
+    dealt = changelog.withColumns({"topic_partition": partition, "ingest_time": sent})
+    place = ["topic_partition", "ingest_time", "window_end"]
+    upto = Window.partitionBy("topic_partition").orderBy("ingest_time", "window_end").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = dealt.groupBy(*place).count().select(*place, F.coalesce(F.sum("count").over(upto), F.lit(0)).alias("_earlier"))
+    earlier = earlier.withColumnsRenamed({c: f"_{c}" for c in place})
+    numbered = dealt.withColumn("_number", F.row_number().over(Window.partitionBy(*place).orderBy("entity_id")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]
+    offset = F.lit(batch_id << 40).cast("long") + F.col("_earlier") + F.col("_number")
+    return encode_feature_messages(
+        numbered.join(F.broadcast(earlier), same), "ingest_time", "topic_partition", offset.alias("partition_offset")
+    )
 
 
 def run_from_messages(
@@ -273,8 +283,8 @@ def run_from_messages(
         return found
 
     def publish(emitted: DataFrame, batch_id: int) -> None:
-        sent = encode_feature_messages(emitted, F.col("emitted").alias("ingest_time"), F.col("window_end").alias("place"))
-        in_topic_order(sent, batch_id).write.mode("overwrite").parquet(f"{topics['features']}/batch_id={batch_id}")
+        sent = topic_messages(emitted, F.col("emitted"), batch_id)
+        sent.write.mode("overwrite").parquet(f"{topics['features']}/batch_id={batch_id}", compression="zstd")
 
     def report(session: SparkSession, batch_id: int) -> None:
         arrivals = session.read.parquet(f"{out}/arrivals/batch_id={batch_id}")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from featurestream.operators import monitor as operators
 from featurestream.plans import ingest, lateness, replay
+from featurestream.session import settings
 from featurestream.sources.tables import read_table_stream
 from featurestream.streaming import live
 
@@ -102,3 +103,16 @@ def test_monitor_reads_the_feature_topic(spark, landed):
         board = operators.board(newest, F.lit(at).cast("timestamp"))
         assert_same_rows(to_pandas(history.where(F.col("as_of") == at).drop("as_of", "messages")), to_pandas(board))
     history.unpersist()
+
+
+def test_messages_of_one_partition_are_numbered_by_many_tasks(spark):
+    ends = F.timestamp_seconds(F.lit(1_800_000_000) + 60 * F.col("id"))
+    changelog = spark.range(40).select(
+        F.lit("u1:click_rate").alias("entity_id"), F.lit("click_rate").alias("feature_name"),
+        F.col("id").cast("string").alias("feature_value"), ends.cast("string").alias("computed_at"), ends.alias("window_end"),
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sent = live.topic_messages(changelog, F.col("window_end"), 0)
+        rows = sent.withColumn("task", F.spark_partition_id()).orderBy("ingest_time").collect()
+    assert [r.partition_offset for r in rows] == list(range(1, 41))
+    assert len({r.topic_partition for r in rows}) == 1 < len({r.task for r in rows})
