@@ -195,7 +195,7 @@ class FeatureJob:
             dated = dated.join(seen, ["event_seq", "arrival_day"], "left_anti")
         dated.select("event_seq", "arrival_day").write.mode("overwrite").partitionBy(
             "arrival_day"
-        ).parquet(self._path("state/seen", batch_id))
+        ).parquet(self._path("state/seen", batch_id), compression="zstd")
         return dated.drop("arrival_day")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
@@ -250,7 +250,7 @@ class FeatureJob:
         for name, frame in merged.items():
             frame.withColumn("is_open", F.coalesce(~closes, F.lit(True))).write.mode(
                 "overwrite"
-            ).partitionBy("is_open").parquet(self._path(f"windows_{name}", batch_id))
+            ).partitionBy("is_open").parquet(self._path(f"windows_{name}", batch_id), compression="zstd")
 
         closed_rows = records.long_rows(
             self._windows(spark, "user", batch_id, open_=False),
@@ -258,7 +258,7 @@ class FeatureJob:
             self._windows(spark, "affinity", batch_id, open_=False),
         )
         changelog = records.to_records(closed_rows)
-        changelog.write.mode("overwrite").parquet(self._path("changelog", batch_id))
+        changelog.write.mode("overwrite").parquet(self._path("changelog", batch_id), compression="zstd")
         if self.publish:
             changelog = spark.read.parquet(self._path("changelog", batch_id))
             # the windows' ends in a batch are few: one for each minute of event time
@@ -281,7 +281,9 @@ class FeatureJob:
             )
             for family, size, slide in families
         ]
-        pairs[0].unionByName(pairs[1]).select(*_names(LATE_SCHEMA)).write.mode("overwrite").parquet(self._path("late", batch_id))
+        pairs[0].unionByName(pairs[1]).select(*_names(LATE_SCHEMA)).write.mode("overwrite").parquet(
+            self._path("late", batch_id), compression="zstd"
+        )
 
     # -- outputs ---------------------------------------------------------------
     def _all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:

@@ -55,3 +55,16 @@ def test_native_watermark_stream_keeps_its_state_on_disk(spark, tmp_path):
     # RocksDB saves its files in zip archives
     assert list((tmp_path / "checkpoint" / "state").rglob("*.zip"))
     assert spark.conf.get(provider) == before
+
+
+def test_live_job_compresses_its_tables(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    job = live.run_live_job(spark, data_dir("sf0.001"))
+    for name in ("changelog", "windows_user", "late"):
+        files = glob.glob(f"{job.out_dir.removeprefix('file:')}/{name}/**/*.parquet", recursive=True)
+        assert files
+        groups = [pq.ParquetFile(f).metadata for f in files]
+        assert {g.row_group(0).column(0).compression for g in groups if g.num_row_groups} == {"ZSTD"}
