@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurestream.operators.scan import default_slices
+
 ONE_MINUTE = "1 minute"
 ONE_HOUR = "1 hour"
 HOP_SIZE = "15 minutes"
@@ -164,6 +166,36 @@ def avg_dwell_time_exact(events: DataFrame, size: str = ONE_MINUTE) -> DataFrame
     )
 
 
+def content_panes(events: DataFrame, slide_s: int, sums: list[Column], watermark: str | None = None) -> DataFrame:
+    """``sums`` and the latest event time (``computed_at``) per content item and pane as long as the slide.
+
+    ``missed`` parts a pane's events by how many of the windows that hold it
+    had closed when they came; it is 0 without a watermark.
+    """
+    pane = F.floor(F.unix_micros("row_time") / (slide_s * 1_000_000))
+    missed = F.lit(0).cast("bigint")
+    if watermark is not None:
+        # the first window that holds a pane ends with it, each further one a slide later
+        ended = F.floor(F.unix_micros(watermark) / (slide_s * 1_000_000)) - pane
+        missed = F.coalesce(F.greatest(ended, missed), missed)
+    keyed = events.filter(F.col("content_id").isNotNull())
+    return keyed.groupBy("content_id", pane.alias("pane"), missed.alias("missed")).agg(
+        *sums, F.max("row_time").alias("computed_at")
+    )
+
+
+def windows_of_panes(panes: DataFrame, first: Column, events: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    """Each pane once for each window that holds it, from that ending with pane ``first`` on (column ``last``).
+
+    The rows are dealt out by window into slices that follow the size of
+    ``events``. Panes of one window seldom share a task before, so adding them
+    up there would save nothing, yet hold every window of every pane in memory.
+    """
+    each = size_s // slide_s
+    last = F.explode(F.sequence(first, F.col("pane") + each - 1))
+    return panes.withColumn("last", last).repartition(default_slices(events) * each, "content_id", "last")
+
+
 def content_activity(
     events: DataFrame,
     size: str = HOP_SIZE,
@@ -186,20 +218,9 @@ def content_activity(
         return counted.select(
             "content_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "engaged", "views", "computed_at"
         )
-    pane = F.floor(F.unix_micros("row_time") / (slide_s * 1_000_000))
-    missed = F.lit(0).cast("bigint")
-    if watermark is not None:
-        # the first window that holds a pane ends with it, each further one a slide later
-        ended = F.floor(F.unix_micros(watermark) / (slide_s * 1_000_000)) - pane
-        missed = F.coalesce(F.greatest(ended, missed), missed)
-    panes = (
-        keyed.groupBy("content_id", pane.alias("pane"), missed.alias("missed"))
-        .agg(*content_sums(), F.max("row_time").alias("computed_at"))
-        .where(F.col("missed") < size_s // slide_s)
-    )
-    last = F.explode(F.sequence(F.col("pane") + F.col("missed"), F.col("pane") + size_s // slide_s - 1))
+    panes = content_panes(events, slide_s, content_sums(), watermark).where(F.col("missed") < size_s // slide_s)
     return (
-        panes.withColumn("last", last)
+        windows_of_panes(panes, F.col("pane") + F.col("missed"), events, size_s, slide_s)
         .groupBy("content_id", "last")
         .agg(F.sum("engaged").alias("engaged"), F.sum("views").alias("views"), F.max("computed_at").alias("computed_at"))
         .select(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
-from featurestream.operators import dimension, scan
+from featurestream.operators import dimension, features, scan
 
 BASE = datetime(2026, 3, 9)
 
@@ -51,3 +52,13 @@ def test_busy_content_is_enriched_as_of_arrival(spark):
     for seq, content, arrived in events:
         known = [(n, category) for n, c, category, logged in changes if c == content and c is not None and logged <= arrived]
         assert got[seq] == ((max(known, key=lambda k: k[0])[1] or "Unknown") if known else None)
+
+
+def test_windows_are_dealt_out_before_they_are_added_up(spark):
+    columns = "event_seq long, user_id string, content_id string, event_type string, dwell_time_ms int"
+    tagged = spark.createDataFrame([], f"{columns}, row_time timestamp, watermark timestamp")
+    tagged = spark.createDataFrame([("c", BASE)], "content_id string, row_time timestamp").unionByName(tagged, True)
+    found = features.content_activity(tagged)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"HashAggregate|Exchange|Generate explode", plan)
+    assert steps[steps.index("Generate explode") - 1] == "Exchange"
