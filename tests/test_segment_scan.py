@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from featurestream.operators import dimension, features, scan
+from featurestream.plans import replay
 
 BASE = datetime(2026, 3, 9)
 
@@ -54,11 +55,16 @@ def test_busy_content_is_enriched_as_of_arrival(spark):
         assert got[seq] == ((max(known, key=lambda k: k[0])[1] or "Unknown") if known else None)
 
 
-def test_windows_are_dealt_out_before_they_are_added_up(spark):
+@pytest.mark.parametrize("job", ["content_activity", "window_sides"])
+def test_windows_are_dealt_out_before_they_are_added_up(spark, job):
     columns = "event_seq long, user_id string, content_id string, event_type string, dwell_time_ms int"
     tagged = spark.createDataFrame([], f"{columns}, row_time timestamp, watermark timestamp")
     tagged = spark.createDataFrame([("c", BASE)], "content_id string, row_time timestamp").unionByName(tagged, True)
-    found = features.content_activity(tagged)
+    if job == "window_sides":
+        found = replay.window_sides(tagged, spark.createDataFrame([("c", "x")], "content_id string, category string"))
+        found = found.where("feature_name = 'engagement_rate'")
+    else:
+        found = features.content_activity(tagged)
     plan = found._jdf.queryExecution().executedPlan().toString()
     steps = re.findall(r"HashAggregate|Exchange|Generate explode", plan)
     assert steps[steps.index("Generate explode") - 1] == "Exchange"
