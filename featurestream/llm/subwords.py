@@ -26,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ SPACE = "▁"
 #: A "▁" that the text itself holds, and a word's end. No character has these code points.
 LITERAL, BREAK = 0x110000, 0x110001
 FIRST_BYTE = 3
-#: Code points whose words share one set of lattices, and those walked at once.
-SHARED, CHUNK = 6_000_000, 500_000
+#: Code points whose words share one set of lattices, and those walked at once. A task's memory follows the first.
+SHARED, CHUNK = 1_000_000, 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -397,11 +398,12 @@ def _sampler(vocabulary: Vocabulary, k: int) -> Callable[[Iterator[pa.RecordBatc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = np.asarray(batch.column(1)).view(np.uint64)
-            texts = batch.column(2).fill_null("").to_pylist()
-            for first, last in runs([len(t) for t in texts], SHARED):
-                found = sample_batch(texts[first:last], seeds[first:last], vocabulary, k)
-                for a, b in runs([len(t) for t in texts[first:last]], CHUNK):
-                    yield _rows(batch.column(0), texts, first + a, list(itertools.islice(found, b - a)), vocabulary.content)
+            column = batch.column(2).fill_null("")
+            for first, last in runs(pc.utf8_length(column).to_pylist(), SHARED):
+                texts, keys = column[first:last].to_pylist(), batch.column(0)[first:last]
+                found = sample_batch(texts, seeds[first:last], vocabulary, k)
+                for a, b in runs([len(t) for t in texts], CHUNK):
+                    yield _rows(keys, texts, a, list(itertools.islice(found, b - a)), vocabulary.content)
 
     return run
 

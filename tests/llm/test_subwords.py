@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,18 @@ def test_last_code_points_are_characters_like_others(spark):
     rows = found.withColumn("text", subwords.decode(F.col("pieces"), model)).collect()
     assert {r.doc_id for r in rows} == set(range(5))
     assert all(r.restored and r.text == texts[r.doc_id] for r in rows)
+
+
+def test_memory_does_not_follow_the_size_of_a_batch(vocabulary):
+    # made-up words, nearly all different, so that lattices are as large as they get
+    letters = np.random.default_rng(3).integers(97, 123, (150, 2500, 8), dtype=np.uint8)
+    letters[:, :, -1] = ord(" ")
+    texts = [text.tobytes().decode() for text in letters]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(150)), pa.array(range(150)), pa.array(texts)], names=["key", "seed", "text"])
+    sampler, most = subwords._sampler(vocabulary, 1), []
+    for rows in (50, 150):
+        tracemalloc.start()
+        assert sum(len(out) for out in sampler(iter([batch[:rows]]))) == rows
+        most.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert most[1] < 1.3 * most[0]
