@@ -78,6 +78,16 @@ def in_windows(
     return assigned
 
 
+def dealt_out(assigned: DataFrame, events: DataFrame, *keys: str) -> DataFrame:
+    """Events with their windows (column ``w``), dealt out by key and window into slices that follow the size of ``events``.
+
+    A user has few events in a window, so adding them up where they were read
+    would save little, yet hold a row for nearly every event of a task's input
+    in memory. Streams keep their own partitions.
+    """
+    return assigned if events.isStreaming else assigned.repartition(default_slices(events), *keys, "w")
+
+
 def user_sums(has_type: bool = True, has_dwell: bool = True) -> list[Column]:
     """The partial sums behind click rate and dwell time."""
     none = F.lit(None).cast("bigint")
@@ -109,8 +119,9 @@ def user_activity(
     they have no key.
     """
     sums = user_sums("event_type" in events.columns, "dwell_time_ms" in events.columns)
+    assigned = in_windows(events.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
     return (
-        in_windows(events.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
+        dealt_out(assigned, events, "user_id")
         .groupBy(F.col("user_id"), F.col("w"))
         .agg(*sums, F.max("row_time").alias("computed_at"))
         .select(
@@ -255,8 +266,9 @@ def category_affinity(
     ``enriched`` carries a non-null ``category`` per event (see
     ``dimension.with_category``).
     """
+    assigned = in_windows(enriched.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
     return (
-        in_windows(enriched.filter(F.col("user_id").isNotNull()), size, watermark=watermark)
+        dealt_out(assigned, enriched, "user_id", "category")
         .groupBy(F.col("user_id"), F.col("category"), F.col("w"))
         .agg(
             F.count(F.lit(1)).alias("category_affinity_score"),

@@ -7,6 +7,7 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurestream.operators import dimension, features, scan
 from featurestream.plans import replay
@@ -68,3 +69,20 @@ def test_windows_are_dealt_out_before_they_are_added_up(spark, job):
     plan = found._jdf.queryExecution().executedPlan().toString()
     steps = re.findall(r"HashAggregate|Exchange|Generate explode", plan)
     assert steps[steps.index("Generate explode") - 1] == "Exchange"
+
+
+@pytest.mark.parametrize("job", ["user_activity", "affinity"])
+def test_user_events_are_dealt_out_before_they_are_added_up(spark, job):
+    schema = "user_id string, content_id string, event_type string, dwell_time_ms int, row_time timestamp, watermark timestamp"
+    tagged = spark.createDataFrame([("u", "c", "click", 5, BASE, None), ("u", "c", "view", None, BASE, None)], schema)
+    if job == "user_activity":
+        found = features.user_activity(tagged)
+    elif job == "affinity":
+        found = features.category_affinity(tagged.withColumn("category", F.lit("x")))
+    else:
+        sides = replay.window_sides(tagged, spark.createDataFrame([("c", "x")], "content_id string, category string"))
+        found = sides.where(F.col("feature_name") == job)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"HashAggregate|Exchange hashpartitioning", plan)
+    assert steps[-1] == "Exchange hashpartitioning" and "HashAggregate" in steps
+    assert found.count() == 1
