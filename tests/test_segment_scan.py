@@ -71,7 +71,7 @@ def test_windows_are_dealt_out_before_they_are_added_up(spark, job):
     assert steps[steps.index("Generate explode") - 1] == "Exchange"
 
 
-@pytest.mark.parametrize("job", ["user_activity", "affinity"])
+@pytest.mark.parametrize("job", ["click_rate", "category_affinity_score", "user_activity", "affinity"])
 def test_user_events_are_dealt_out_before_they_are_added_up(spark, job):
     schema = "user_id string, content_id string, event_type string, dwell_time_ms int, row_time timestamp, watermark timestamp"
     tagged = spark.createDataFrame([("u", "c", "click", 5, BASE, None), ("u", "c", "view", None, BASE, None)], schema)
